@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 from quotehouse.functions.columns import log_return, rank_bucket, utc_date, week_start
 
-BY_COIN = Window.partitionBy("coin_id").orderBy("snapshot_date")
+
+
+def by_coin() -> Window:
+    """Each coin's rows in date order."""
+    return Window.partitionBy("coin_id").orderBy("snapshot_date")
 
 
 def _day_number(col: str = "snapshot_date") -> Column:
@@ -27,8 +31,8 @@ def with_log_return(fact: DataFrame) -> DataFrame:
     """Adds ``log_return``: ln of the price ratio to the coin's previous calendar day."""
     return fact.withColumn(
         "log_return",
-        log_return(F.col("price_usd"), F.lag("price_usd").over(BY_COIN),
-                   F.col("snapshot_date"), F.lag("snapshot_date").over(BY_COIN)))
+        log_return(F.col("price_usd"), F.lag("price_usd").over(by_coin()),
+                   F.col("snapshot_date"), F.lag("snapshot_date").over(by_coin())))
 
 
 def _category_rows(pit: DataFrame) -> DataFrame:
@@ -113,7 +117,7 @@ def anomaly_flags(fact: DataFrame, days: int = 14, z: float = 3.0, min_obs: int
 
 def supply_events(fact: DataFrame, history: DataFrame, min_pct: float = 0.0) -> DataFrame:
     """Circulating-supply increases/decreases and max-supply changes between versions."""
-    prev = F.lag("circulating_supply").over(BY_COIN)
+    prev = F.lag("circulating_supply").over(by_coin())
     supply = fact.select("coin_id", "snapshot_date", "circulating_supply",
                          prev.alias("_old"))
     moved = supply.where(F.col("_old").isNotNull() & F.col("circulating_supply").isNotNull()
@@ -165,8 +169,8 @@ def rank_bucket_transitions(fact: DataFrame) -> DataFrame:
     b = rank_bucket("market_cap_rank")
     moved = fact.select(
         "snapshot_date", b.alias("to_bucket"),
-        F.lag(b).over(BY_COIN).alias("from_bucket"),
-        F.lag("snapshot_date").over(BY_COIN).alias("_prev"))
+        F.lag(b).over(by_coin()).alias("from_bucket"),
+        F.lag("snapshot_date").over(by_coin()).alias("_prev"))
     return (moved.where((F.col("_prev") == F.date_sub("snapshot_date", 1))
                         & (F.col("from_bucket") != F.col("to_bucket")))
             .groupBy("snapshot_date", "from_bucket", "to_bucket")
@@ -177,8 +181,8 @@ def listings_and_departures(fact: DataFrame) -> DataFrame:
     """Per day (but the first): coins entering, first seen and departing the fact."""
     rows = fact.select(
         "coin_id", "snapshot_date",
-        F.lag("snapshot_date").over(BY_COIN).alias("_prev"),
-        F.lead("snapshot_date").over(BY_COIN).alias("_next"))
+        F.lag("snapshot_date").over(by_coin()).alias("_prev"),
+        F.lead("snapshot_date").over(by_coin()).alias("_next"))
     arrivals = rows.groupBy("snapshot_date").agg(
         F.count_if(F.col("_prev").isNull() | (F.col("_prev") != F.date_sub("snapshot_date", 1)))
         .alias("entered"),
@@ -197,7 +201,7 @@ def listings_and_departures(fact: DataFrame) -> DataFrame:
 def coverage_gaps(fact: DataFrame) -> DataFrame:
     """Per coin: span of days, days present, days missing and the longest gap."""
     gaps = fact.select("coin_id", "snapshot_date",
-                       (F.datediff("snapshot_date", F.lag("snapshot_date").over(BY_COIN)) - 1)
+                       (F.datediff("snapshot_date", F.lag("snapshot_date").over(by_coin())) - 1)
                        .alias("_gap"))
     per = gaps.groupBy("coin_id").agg(
         F.min("snapshot_date").alias("first_date"), F.max("snapshot_date").alias("last_date"),
@@ -212,7 +216,7 @@ def coverage_gaps(fact: DataFrame) -> DataFrame:
 def drawdown_from_peak(fact: DataFrame) -> DataFrame:
     """Running peak price per coin and the drawdown from it."""
     rows = fact.where(F.col("price_usd") > 0)
-    peak = F.max("price_usd").over(BY_COIN.rowsBetween(Window.unboundedPreceding, 0))
+    peak = F.max("price_usd").over(by_coin().rowsBetween(Window.unboundedPreceding, 0))
     out = rows.select("coin_id", "snapshot_date", "price_usd", peak.alias("peak"))
     return out.withColumn("drawdown", F.col("price_usd") / F.col("peak") - 1)
 
@@ -324,3 +328,237 @@ SELECT snapshot_date,
 FROM market_daily
 GROUP BY snapshot_date
 """
+
+MARKET_BREADTH_SQL = """
+SELECT snapshot_date,
+       count(*) FILTER (WHERE price_change_pct_24h > 0) AS advancers,
+       count(*) FILTER (WHERE price_change_pct_24h < 0) AS decliners,
+       count(*) FILTER (WHERE price_change_pct_24h = 0) AS unchanged,
+       count(*) FILTER (WHERE price_change_pct_24h IS NULL) AS no_data,
+       CASE WHEN count(*) FILTER (WHERE price_change_pct_24h < 0) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE price_change_pct_24h > 0)::DOUBLE
+                 / count(*) FILTER (WHERE price_change_pct_24h < 0) END AS ad_ratio
+FROM market_daily
+GROUP BY snapshot_date
+"""
+
+MARKET_CONCENTRATION_SQL = """
+WITH pos AS (
+    SELECT snapshot_date, coin_id, market_cap,
+           row_number() OVER (PARTITION BY snapshot_date ORDER BY market_cap DESC, coin_id) AS n,
+           sum(market_cap) OVER (PARTITION BY snapshot_date) AS total_cap
+    FROM market_daily WHERE market_cap > 0)
+SELECT snapshot_date, count(*) AS assets, any_value(total_cap) AS total_cap,
+       max(market_cap) / any_value(total_cap) AS top1_share,
+       sum(market_cap) FILTER (WHERE n <= 10) / any_value(total_cap) AS topk_share,
+       sum((market_cap / total_cap) * (market_cap / total_cap)) AS hhi
+FROM pos GROUP BY snapshot_date
+"""
+
+_RETURNS_CTE = """
+WITH r AS (
+    SELECT m.*,
+           CASE WHEN p.price_usd > 0 AND m.price_usd > 0 THEN ln(m.price_usd / p.price_usd) END
+               AS log_return
+    FROM market_daily m
+    LEFT JOIN market_daily p ON p.coin_id = m.coin_id AND p.snapshot_date = m.snapshot_date - 1)
+"""
+
+ROLLING_VOLATILITY_SQL = _RETURNS_CTE + """
+SELECT coin_id, snapshot_date, log_return,
+       CASE WHEN count(log_return) OVER w >= 3 THEN stddev_samp(log_return) OVER w END AS volatility
+FROM r
+WINDOW w AS (PARTITION BY coin_id ORDER BY snapshot_date
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+ANOMALY_FLAGS_SQL = _RETURNS_CTE + """
+, z AS (
+    SELECT coin_id, snapshot_date,
+           CASE WHEN log_return IS NOT NULL AND count(log_return) OVER w >= 5
+                     AND stddev_samp(log_return) OVER w <> 0
+                THEN (log_return - avg(log_return) OVER w) / stddev_samp(log_return) OVER w END
+               AS z_return,
+           CASE WHEN total_volume IS NOT NULL AND count(total_volume) OVER w >= 5
+                     AND stddev_samp(total_volume) OVER w <> 0
+                THEN (total_volume - avg(total_volume) OVER w) / stddev_samp(total_volume) OVER w END
+               AS z_volume
+    FROM r
+    WINDOW w AS (PARTITION BY coin_id ORDER BY snapshot_date
+                 RANGE BETWEEN INTERVAL 14 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING))
+SELECT coin_id, snapshot_date, z_return, z_volume,
+       CASE WHEN abs(z_return) > 3 AND abs(z_volume) > 3 THEN 'both'
+            WHEN abs(z_return) > 3 THEN 'return' ELSE 'volume' END AS kind
+FROM z WHERE abs(z_return) > 3 OR abs(z_volume) > 3
+"""
+
+RANK_BUCKET_COUNTS_SQL = """
+SELECT snapshot_date,
+       CASE WHEN market_cap_rank IS NULL THEN 'Unranked' WHEN market_cap_rank <= 10 THEN 'Top 10'
+            WHEN market_cap_rank <= 50 THEN 'Top 50' WHEN market_cap_rank <= 100 THEN 'Top 100'
+            ELSE 'Other' END AS bucket,
+       count(*) AS coins
+FROM market_daily GROUP BY ALL
+"""
+
+RANK_BUCKET_TRANSITIONS_SQL = """
+WITH b AS (
+    SELECT coin_id, snapshot_date,
+           CASE WHEN market_cap_rank IS NULL THEN 'Unranked' WHEN market_cap_rank <= 10 THEN 'Top 10'
+                WHEN market_cap_rank <= 50 THEN 'Top 50' WHEN market_cap_rank <= 100 THEN 'Top 100'
+                ELSE 'Other' END AS bucket
+    FROM market_daily)
+SELECT t.snapshot_date, f.bucket AS from_bucket, t.bucket AS to_bucket, count(*) AS moves
+FROM b t JOIN b f ON f.coin_id = t.coin_id AND f.snapshot_date = t.snapshot_date - 1
+WHERE f.bucket <> t.bucket
+GROUP BY ALL
+"""
+
+LISTINGS_AND_DEPARTURES_SQL = """
+WITH days AS (SELECT DISTINCT snapshot_date AS d FROM market_daily),
+first_seen AS (SELECT coin_id, min(snapshot_date) AS d FROM market_daily GROUP BY coin_id)
+SELECT d AS snapshot_date,
+       (SELECT count(*) FROM market_daily m WHERE m.snapshot_date = d AND NOT EXISTS (
+            SELECT 1 FROM market_daily p WHERE p.coin_id = m.coin_id AND p.snapshot_date = d - 1))
+           AS entered,
+       (SELECT count(*) FROM first_seen f WHERE f.d = days.d) AS first_seen,
+       (SELECT count(*) FROM market_daily p WHERE p.snapshot_date = d - 1 AND NOT EXISTS (
+            SELECT 1 FROM market_daily m WHERE m.coin_id = p.coin_id AND m.snapshot_date = d))
+           AS departed
+FROM days WHERE d > (SELECT min(d) FROM days)
+"""
+
+COVERAGE_GAPS_SQL = """
+WITH g AS (
+    SELECT coin_id, snapshot_date,
+           snapshot_date - lag(snapshot_date) OVER (PARTITION BY coin_id ORDER BY snapshot_date) - 1
+               AS gap
+    FROM market_daily)
+SELECT coin_id, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date,
+       count(DISTINCT snapshot_date) AS days_present,
+       (max(snapshot_date) - min(snapshot_date) + 1) - count(DISTINCT snapshot_date) AS missing_days,
+       coalesce(max(gap), 0)::BIGINT AS longest_gap
+FROM g GROUP BY coin_id
+"""
+
+DRAWDOWN_FROM_PEAK_SQL = """
+SELECT coin_id, snapshot_date, price_usd,
+       max(price_usd) OVER (PARTITION BY coin_id ORDER BY snapshot_date) AS peak,
+       price_usd / max(price_usd) OVER (PARTITION BY coin_id ORDER BY snapshot_date) - 1 AS drawdown
+FROM market_daily WHERE price_usd > 0
+"""
+
+WEEKLY_ROLLUP_SQL = """
+SELECT coin_id, date_trunc('week', snapshot_date)::DATE AS week_start, count(*) AS days,
+       arg_min(price_usd, snapshot_date) FILTER (WHERE price_usd IS NOT NULL) AS open,
+       arg_max(price_usd, snapshot_date) FILTER (WHERE price_usd IS NOT NULL) AS close,
+       max(price_usd) AS high, min(price_usd) AS low, avg(total_volume) AS avg_volume
+FROM market_daily GROUP BY ALL
+"""
+
+MONTHLY_RETURNS_SQL = """
+WITH c AS (
+    SELECT coin_id, date_trunc('month', snapshot_date)::DATE AS month,
+           arg_max(price_usd, snapshot_date) AS close
+    FROM market_daily WHERE price_usd > 0 GROUP BY ALL)
+SELECT c.coin_id, c.month, c.close, c.close / p.close - 1 AS month_return
+FROM c JOIN c p ON p.coin_id = c.coin_id AND p.month = (c.month - INTERVAL 1 MONTH)::DATE
+"""
+
+TOP_MOVERS_SQL = """
+WITH r AS (SELECT * FROM market_daily
+           WHERE market_cap_rank IS NOT NULL AND price_change_pct_24h IS NOT NULL),
+g AS (SELECT snapshot_date, 'gainer' AS direction,
+             row_number() OVER (PARTITION BY snapshot_date ORDER BY price_change_pct_24h DESC, coin_id)
+                 AS position, coin_id, price_change_pct_24h AS change FROM r),
+l AS (SELECT snapshot_date, 'loser' AS direction,
+             row_number() OVER (PARTITION BY snapshot_date ORDER BY price_change_pct_24h ASC, coin_id)
+                 AS position, coin_id, price_change_pct_24h AS change FROM r)
+SELECT snapshot_date, direction, position::INTEGER AS position, coin_id, change FROM g WHERE position <= 5
+UNION ALL
+SELECT snapshot_date, direction, position::INTEGER AS position, coin_id, change FROM l WHERE position <= 5
+"""
+
+SUPPLY_INFLATION_SQL = """
+WITH e AS (
+    SELECT coin_id, arg_min(circulating_supply, snapshot_date) AS first_supply,
+           arg_max(circulating_supply, snapshot_date) AS last_supply,
+           (max(snapshot_date) - min(snapshot_date))::INTEGER AS span_days
+    FROM market_daily WHERE circulating_supply IS NOT NULL GROUP BY coin_id)
+SELECT coin_id, first_supply, last_supply, span_days,
+       CASE WHEN span_days >= 30 AND first_supply > 0
+            THEN pow(last_supply / first_supply, 365.0 / span_days) - 1 END AS annual_growth
+FROM e
+"""
+
+SUPPLY_EVENTS_SQL = """
+WITH s AS (
+    SELECT coin_id, snapshot_date, circulating_supply AS new_value,
+           lag(circulating_supply) OVER (PARTITION BY coin_id ORDER BY snapshot_date) AS old_value
+    FROM market_daily),
+v AS (
+    SELECT coin_id, valid_from, max_supply AS new_value,
+           lag(max_supply) OVER (PARTITION BY coin_id ORDER BY valid_from) AS old_value,
+           lag(valid_from) OVER (PARTITION BY coin_id ORDER BY valid_from) AS prev_from
+    FROM coin_versions)
+SELECT coin_id, snapshot_date AS event_date,
+       CASE WHEN new_value > old_value THEN 'increase' ELSE 'decrease' END AS kind,
+       old_value, new_value
+FROM s
+WHERE old_value IS NOT NULL AND new_value IS NOT NULL AND old_value <> new_value
+  AND (old_value = 0 OR abs(new_value / old_value - 1) * 100 > 0)
+UNION ALL
+SELECT coin_id, (valid_from AT TIME ZONE 'UTC')::DATE AS event_date, 'cap_change' AS kind,
+       old_value, new_value
+FROM v WHERE prev_from IS NOT NULL AND old_value IS DISTINCT FROM new_value
+"""
+
+_PIT_CTE = """
+WITH pit AS (
+    SELECT f.*, m.v.symbol AS symbol, m.v.name AS name, m.v.categories AS categories,
+           m.v.market_cap_rank_bucket AS market_cap_rank_bucket
+    FROM market_daily f
+    LEFT JOIN (
+        SELECT f2.coin_id, f2.snapshot_date, arg_max(v2, v2.valid_from) AS v
+        FROM market_daily f2 JOIN coin_versions v2
+          ON v2.coin_id = f2.coin_id
+         AND v2.valid_from < (f2.snapshot_date + 1)::TIMESTAMP AT TIME ZONE 'UTC'
+         AND (v2.valid_to IS NULL OR v2.valid_to >= (f2.snapshot_date + 1)::TIMESTAMP AT TIME ZONE 'UTC')
+        GROUP BY ALL) m ON m.coin_id = f.coin_id AND m.snapshot_date = f.snapshot_date)
+"""
+
+POINT_IN_TIME_JOIN_SQL = _PIT_CTE + """
+SELECT coin_id, snapshot_date, price_usd, market_cap, total_volume, price_change_pct_24h,
+       market_cap_rank, circulating_supply, last_updated, symbol, name, categories,
+       market_cap_rank_bucket
+FROM pit
+"""
+
+CATEGORY_MARKET_SHARE_SQL = _PIT_CTE + """
+, rows AS (SELECT * FROM pit WHERE market_cap > 0),
+totals AS (SELECT snapshot_date, sum(market_cap) AS day_total FROM rows GROUP BY ALL),
+cats AS (SELECT DISTINCT coin_id, snapshot_date, market_cap, unnest(categories) AS category FROM rows)
+SELECT c.snapshot_date, c.category, count(*) AS coins, sum(c.market_cap) AS category_cap,
+       sum(c.market_cap) / any_value(t.day_total) AS share
+FROM cats c JOIN totals t USING (snapshot_date)
+GROUP BY c.snapshot_date, c.category
+"""
+
+CATEGORY_MOMENTUM_SQL = _PIT_CTE + """
+, cats AS (SELECT DISTINCT coin_id, snapshot_date, market_cap, price_change_pct_24h,
+                  unnest(categories) AS category
+           FROM pit WHERE market_cap > 0 AND price_change_pct_24h IS NOT NULL),
+w AS (SELECT category, snapshot_date,
+             sum(market_cap * price_change_pct_24h) / sum(market_cap) AS weighted_change
+      FROM cats GROUP BY ALL),
+m AS (SELECT a.category, a.snapshot_date, a.weighted_change,
+             (SELECT avg(b.weighted_change) FROM w b WHERE b.category = a.category
+                AND b.snapshot_date BETWEEN a.snapshot_date - 6 AND a.snapshot_date)
+           - (SELECT avg(b.weighted_change) FROM w b WHERE b.category = a.category
+                AND b.snapshot_date BETWEEN a.snapshot_date - 13 AND a.snapshot_date - 7) AS momentum
+      FROM w a)
+SELECT category, snapshot_date, weighted_change, momentum,
+       CASE WHEN momentum > 0 THEN 'gaining' WHEN momentum < 0 THEN 'losing'
+            WHEN momentum = 0 THEN 'flat' END AS trend
+FROM m
+"""

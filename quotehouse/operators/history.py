@@ -245,3 +245,79 @@ def symbol_collisions(current: DataFrame) -> DataFrame:
                     F.array_sort(F.collect_set("coin_id")).alias("coin_ids")))
     return grouped.where(F.col("coins") >= 2).select(
         "symbol", F.col("coins").cast("bigint"), "coin_ids")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return; the tests compare each job with its statement.
+
+DIM_COIN_PUBLISH_SQL = """
+SELECT coin_id, symbol, name, categories, max_supply, market_cap_rank_bucket,
+       CASE WHEN valid_to IS NULL THEN 'active' ELSE 'inactive' END AS status,
+       valid_from, valid_to
+FROM coin_versions
+"""
+
+DIM_COIN_CURRENT_SQL = """
+SELECT coin_id, symbol, name, categories, max_supply, market_cap_rank_bucket, valid_from
+FROM (SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY valid_from DESC) AS n
+      FROM coin_versions WHERE valid_to IS NULL)
+WHERE n = 1
+"""
+
+HISTORY_INTEGRITY_CHECK_SQL = """
+WITH v AS (SELECT row_number() OVER () AS k, * FROM coin_versions),
+pairs AS (
+    SELECT a.coin_id, a.k AS ka, b.k AS kb FROM v a JOIN v b
+      ON a.coin_id = b.coin_id AND a.k <> b.k
+     AND (a.valid_to IS NULL OR a.valid_to > a.valid_from)
+     AND (b.valid_to IS NULL OR b.valid_to > b.valid_from)
+     AND a.valid_from < coalesce(b.valid_to, 'infinity'::TIMESTAMPTZ)
+     AND b.valid_from < coalesce(a.valid_to, 'infinity'::TIMESTAMPTZ))
+SELECT coin_id, 'many_open' AS problem, count(*) AS versions FROM coin_versions
+WHERE valid_to IS NULL GROUP BY coin_id HAVING count(*) >= 2
+UNION ALL
+SELECT coin_id, 'overlap', count(DISTINCT ka) FROM pairs GROUP BY coin_id
+UNION ALL
+SELECT coin_id, 'empty_range', count(*) FROM coin_versions WHERE valid_to <= valid_from GROUP BY coin_id
+UNION ALL
+SELECT coin_id, 'same_start', sum(n)::BIGINT FROM (
+    SELECT coin_id, valid_from, count(*) AS n FROM coin_versions GROUP BY ALL HAVING count(*) >= 2)
+GROUP BY coin_id
+"""
+
+SYMBOL_COLLISIONS_SQL = """
+WITH cur AS (
+    SELECT coin_id, symbol FROM (
+        SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY valid_from DESC) AS n
+        FROM coin_versions WHERE valid_to IS NULL) WHERE n = 1 AND symbol IS NOT NULL)
+SELECT lower(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol,
+       count(DISTINCT coin_id) AS coins, list_sort(list(DISTINCT coin_id)) AS coin_ids
+FROM cur GROUP BY 1 HAVING count(DISTINCT coin_id) >= 2
+"""
+
+DIMENSION_CHURN_SQL = """
+WITH cutoff AS (SELECT max(valid_from) AS t FROM coin_versions),
+top AS (SELECT DISTINCT coin_id FROM coin_versions
+        WHERE valid_to IS NULL AND market_cap_rank_bucket IN ('Top 10', 'Top 50', 'Top 100')),
+recent AS (SELECT v.* FROM coin_versions v, cutoff
+           WHERE v.coin_id IN (SELECT coin_id FROM top)
+             AND v.valid_from > cutoff.t - INTERVAL 14 DAYS AND v.valid_from <= cutoff.t),
+ch AS (
+    SELECT r.coin_id, r.valid_from, c.column_name
+    FROM recent r JOIN coin_versions p ON p.coin_id = r.coin_id AND p.valid_to = r.valid_from,
+         (VALUES ('symbol'), ('name'), ('categories'), ('max_supply'), ('market_cap_rank_bucket'))
+             c(column_name)
+    WHERE (c.column_name = 'symbol' AND r.symbol IS DISTINCT FROM p.symbol)
+       OR (c.column_name = 'name' AND r.name IS DISTINCT FROM p.name)
+       OR (c.column_name = 'categories' AND r.categories IS DISTINCT FROM p.categories)
+       OR (c.column_name = 'max_supply' AND r.max_supply IS DISTINCT FROM p.max_supply)
+       OR (c.column_name = 'market_cap_rank_bucket'
+           AND r.market_cap_rank_bucket IS DISTINCT FROM p.market_cap_rank_bucket))
+SELECT c.column_name,
+       count(DISTINCT CASE WHEN ch.coin_id IS NOT NULL THEN (ch.coin_id, ch.valid_from) END) AS changes,
+       count(DISTINCT ch.coin_id) AS coins
+FROM (VALUES ('symbol'), ('name'), ('categories'), ('max_supply'), ('market_cap_rank_bucket'))
+         c(column_name)
+LEFT JOIN ch USING (column_name)
+GROUP BY c.column_name
+"""

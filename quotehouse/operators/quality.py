@@ -278,3 +278,41 @@ def source_freshness(markets_newest: DataFrame, metadata_newest: DataFrame, as_o
                              status.alias("status"))
 
     return grade(MARKETS, markets_newest).unionByName(grade(METADATA, metadata_newest))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the audits above return; the tests compare each job with its statement.
+
+LABEL_DRIFT_AUDIT_SQL = """
+SELECT pull_id, mode, snapshot_date::DATE AS snapshot_date,
+       (started_at AT TIME ZONE 'UTC')::DATE AS run_date,
+       (snapshot_date::DATE - (started_at AT TIME ZONE 'UTC')::DATE)::INTEGER AS days_off
+FROM pulls
+WHERE snapshot_date::DATE <> (started_at AT TIME ZONE 'UTC')::DATE
+"""
+
+LOAD_COUNTS_SQL = """
+WITH landed AS (
+    SELECT pull_id, 'coins_markets' AS resource, count(*) AS n,
+           count(DISTINCT (page, position)) AS d FROM market_rows GROUP BY pull_id
+    UNION ALL
+    SELECT pull_id, 'coin_metadata', count(*), count(DISTINCT doc_id) FROM coin_docs GROUP BY pull_id)
+SELECT p.pull_id, p.resource, coalesce(l.n, 0) AS rows_landed, coalesce(l.d, 0) AS distinct_landed,
+       p.rows_reported, coalesce(l.d, 0) = p.rows_reported AS matches
+FROM pulls p LEFT JOIN landed l ON l.pull_id = p.pull_id AND l.resource = p.resource
+"""
+
+INCOMPLETE_PULLS_SQL = """
+WITH landed AS (
+    SELECT pull_id, count(DISTINCT (page, position)) AS d FROM market_rows GROUP BY pull_id
+    UNION ALL
+    SELECT pull_id, count(DISTINCT doc_id) FROM coin_docs GROUP BY pull_id),
+r AS (
+    SELECT p.pull_id, p.resource, p.snapshot_date::DATE AS snapshot_date,
+           CASE WHEN p.finished_at IS NULL THEN 'crashed'
+                WHEN p.http_status = 429 THEN 'throttled'
+                WHEN p.rows_reported = 0 THEN 'empty'
+                WHEN coalesce(l.d, 0) <> p.rows_reported THEN 'short' END AS reason
+    FROM pulls p LEFT JOIN (SELECT pull_id, sum(d) AS d FROM landed GROUP BY pull_id) l USING (pull_id))
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

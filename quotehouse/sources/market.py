@@ -49,13 +49,23 @@ def json_text(variant: Column) -> Column:
                   F.variant_get(variant, "$", "string"))
 
 
+def parse_once(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add ``parsed`` as column ``name`` so that it is evaluated once per row.
+
+    The value goes through a one-element ``explode`` (a Generate node). Without
+    it the optimizer pushes later filters below the projection and substitutes
+    the parse into every reference, parsing the same JSON many times per row.
+    Row count is unchanged: the array always holds exactly one element.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def parse_market_rows(rows: DataFrame) -> DataFrame:
     """Typed view of landed market rows; keeps every landed column as well.
 
     ``snapshot_date`` becomes a date (the label); ``label`` keeps the text.
     """
-    body = F.from_json(F.col("body"), market_body_schema(), JSON_OPTIONS)
-    parsed = rows.withColumn("_j", body)
+    parsed = parse_once(rows, "_j", F.from_json(F.col("body"), market_body_schema(), JSON_OPTIONS))
 
     def j(name: str) -> Column:
         return F.col("_j").getField(name)
