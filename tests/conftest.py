@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 import time
 from pathlib import Path
 
 import pytest
 
+from quotehouse.session import build_session
+
 os.environ["TZ"] = "UTC"
 time.tzset()
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from quotehouse.session import build_session  # noqa: E402
 
 
 def data_root() -> Path:
