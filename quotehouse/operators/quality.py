@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from quotehouse.functions.columns import label_date, utc_date
 from quotehouse.operators.pulls import METADATA, MARKETS, market_pull_outcomes
-from quotehouse.sources.docs import parse_docs
-from quotehouse.sources.market import parse_market_rows
+from quotehouse.sources.docs import DOCS_CTES, parse_docs
+from quotehouse.sources.market import LANDED_MARKET_ROWS_SQL, parse_market_rows
 from quotehouse.sources.schemas import MARKET_DECLARED_FIELDS
 from quotehouse.sources.tables import Warehouse
 
@@ -316,3 +316,110 @@ r AS (
     FROM pulls p LEFT JOIN (SELECT pull_id, sum(d) AS d FROM landed GROUP BY pull_id) l USING (pull_id))
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+QUARANTINE_BAD_ROWS_SQL = LANDED_MARKET_ROWS_SQL + """
+SELECT j.pull_id, j.page, j.position,
+       CASE WHEN o.outcome = 'crashed' THEN 'crashed_pull'
+            WHEN NOT j.is_object THEN 'unparsable'
+            WHEN j.id IS NULL THEN 'missing_id'
+            WHEN j.bad_values > 0 THEN 'bad_type'
+            ELSE 'pull_rejected' END AS reason,
+       j.body
+FROM judged j LEFT JOIN outcomes o USING (pull_id)
+WHERE o.outcome IS NULL OR o.outcome <> 'loaded'
+"""
+
+DUPLICATE_LANDING_AUDIT_SQL = LANDED_MARKET_ROWS_SQL + """
+, copies AS (SELECT pull_id, count(*) - count(DISTINCT (page, position)) AS relanded_rows
+             FROM market_rows GROUP BY pull_id),
+spots AS (SELECT pull_id, id FROM (SELECT DISTINCT pull_id, page, position, id FROM judged
+                                   WHERE id IS NOT NULL)
+          GROUP BY pull_id, id HAVING count(*) >= 2),
+rep AS (SELECT pull_id, count(*) AS repeated_ids FROM spots GROUP BY pull_id)
+SELECT c.pull_id, c.relanded_rows, coalesce(r.repeated_ids, 0) AS repeated_ids
+FROM copies c LEFT JOIN rep r USING (pull_id)
+WHERE c.relanded_rows > 0 OR coalesce(r.repeated_ids, 0) > 0
+"""
+
+PRICE_SANITY_CHECKS_SQL = LANDED_MARKET_ROWS_SQL + """
+SELECT pull_id, page, position, id, check_name FROM (
+    SELECT *, unnest([
+        CASE WHEN current_price < 0 THEN 'negative_price' END,
+        CASE WHEN current_price = 0 THEN 'zero_price' END,
+        CASE WHEN high_24h < low_24h THEN 'high_below_low' END,
+        CASE WHEN current_price > high_24h OR current_price < low_24h THEN 'price_outside_range' END,
+        CASE WHEN circulating_supply > max_supply THEN 'supply_over_max' END,
+        CASE WHEN abs(market_cap - current_price * circulating_supply) > abs(market_cap) * 0.01
+             THEN 'cap_mismatch' END]) AS check_name
+    FROM loadable WHERE ok)
+WHERE check_name IS NOT NULL
+"""
+
+EVOLVED_COLUMN_PROBE_SQL = LANDED_MARKET_ROWS_SQL + """
+SELECT snapshot_date, id, pull_id, page, position,
+       json_extract(b, '$.price_change_percentage_1h_in_currency')::DOUBLE AS value
+FROM loadable
+WHERE json_type(b, '$.price_change_percentage_1h_in_currency')
+      IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+ORDER BY snapshot_date, id, pull_id, page, position
+LIMIT 5
+"""
+
+EVOLVE_CHILD_TABLES_SQL = LANDED_MARKET_ROWS_SQL + """
+SELECT pull_id, page, position, (i - 1)::INTEGER AS idx,
+       json_extract_string(b, '$.tags[' || (i - 1) || ']') AS value
+FROM (SELECT *, generate_series(1, json_array_length(b, '$.tags')::BIGINT) AS s FROM loadable
+      WHERE json_type(b, '$.tags') = 'ARRAY' AND json_array_length(b, '$.tags') > 0),
+     unnest(s) t(i)
+"""
+
+SOURCE_FRESHNESS_SQL = LANDED_MARKET_ROWS_SQL + ", " + DOCS_CTES + """
+, cutoff AS (SELECT max(finished_at) AS t FROM pulls),
+newest AS (
+    SELECT 'coins_markets' AS table_name, max(last_updated) AS newest FROM loadable
+    WHERE last_updated <= (SELECT t FROM cutoff)
+    UNION ALL
+    SELECT 'coin_metadata', max(last_updated) FROM docs
+    WHERE http_status = 200 AND is_object AND last_updated <= (SELECT t FROM cutoff))
+SELECT table_name, newest,
+       floor((epoch_us((SELECT t FROM cutoff)) - epoch_us(newest)) / 1000000)::BIGINT AS age_seconds,
+       CASE WHEN newest IS NULL THEN 'error'
+            WHEN epoch_us((SELECT t FROM cutoff)) - epoch_us(newest) <= 30 * 3600000000 THEN 'pass'
+            WHEN epoch_us((SELECT t FROM cutoff)) - epoch_us(newest) <= 48 * 3600000000 THEN 'warn'
+            ELSE 'error' END AS status
+FROM newest
+"""
+
+NONEMPTY_GUARD_SQL = LANDED_MARKET_ROWS_SQL + ", " + DOCS_CTES + """
+, labels AS (SELECT DISTINCT snapshot_date::DATE AS d FROM pulls),
+m AS (SELECT label_date AS d, sum(rows_landed) AS n FROM outcomes WHERE outcome = 'loaded' GROUP BY 1),
+k AS (SELECT p.label_date AS d, count(DISTINCT docs.doc_id) AS n FROM docs JOIN meta_pulls p USING (pull_id)
+      WHERE docs.doc_ok GROUP BY 1)
+SELECT labels.d AS snapshot_date, coalesce(m.n, 0)::BIGINT AS market_rows_loaded,
+       coalesce(k.n, 0)::BIGINT AS metadata_docs,
+       list_filter(['coin_metadata', 'coins_markets'],
+                   lambda x: (x = 'coin_metadata' AND coalesce(k.n, 0) = 0)
+                     OR (x = 'coins_markets' AND coalesce(m.n, 0) = 0)) AS empty_feeds
+FROM labels LEFT JOIN m USING (d) LEFT JOIN k USING (d)
+"""
+
+METADATA_FANOUT_SQL = LANDED_MARKET_ROWS_SQL + ", " + DOCS_CTES + """
+, batches AS (SELECT pull_id AS batch_pull, started_at AS bs, label_date FROM outcomes
+              WHERE outcome = 'loaded' AND mode <> 'watch'),
+chosen AS (
+    SELECT mp.pull_id,
+           (SELECT b.batch_pull FROM batches b WHERE b.label_date = mp.label_date AND b.bs < mp.started_at
+            ORDER BY b.bs DESC, b.batch_pull DESC LIMIT 1) AS batch_pull
+    FROM meta_pulls mp),
+wanted AS (SELECT DISTINCT c.pull_id, j.id FROM chosen c JOIN judged j ON j.pull_id = c.batch_pull
+           WHERE j.id IS NOT NULL),
+fetched AS (SELECT DISTINCT pull_id, requested_id AS id FROM docs WHERE http_status = 200 AND is_object)
+SELECT c.pull_id,
+       (SELECT count(*) FROM wanted w WHERE w.pull_id = c.pull_id) AS batch_ids,
+       (SELECT count(DISTINCT requested_id) FROM docs d WHERE d.pull_id = c.pull_id) AS requested,
+       (SELECT count(*) FROM fetched f WHERE f.pull_id = c.pull_id) AS fetched_ok,
+       coalesce((SELECT list_sort(list(w.id)) FROM wanted w WHERE w.pull_id = c.pull_id
+                 AND NOT EXISTS (SELECT 1 FROM fetched f WHERE f.pull_id = w.pull_id AND f.id = w.id)),
+                []::VARCHAR[]) AS missing
+FROM chosen c
+"""

@@ -23,8 +23,8 @@ from quotehouse.operators.pulls import (
     loaded_market_pulls,
     market_pull_outcomes,
 )
-from quotehouse.sources.docs import SLIM_COLUMNS, parse_docs
-from quotehouse.sources.market import parse_market_rows
+from quotehouse.sources.docs import DOCS_CTES, SLIM_COLUMNS, parse_docs
+from quotehouse.sources.market import LANDED_MARKET_ROWS_SQL, parse_market_rows
 from quotehouse.sources.schemas import ENRICHED_COLUMNS, FACT_COLUMNS, STAGED_METADATA_COLUMNS
 from quotehouse.sources.tables import Warehouse
 
@@ -158,3 +158,33 @@ def metadata_change_feed(batches: DataFrame) -> DataFrame:
             .select("id", F.col("run_day").alias("snapshot_date"), "previous_date",
                     F.explode(changed).alias("column_name"))
             .where(F.col("column_name").isNotNull()))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+LATEST_SNAPSHOT_SQL = LANDED_MARKET_ROWS_SQL + """
+SELECT id AS coin_id, snapshot_date, market_cap_rank FROM raw
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM raw)
+"""
+
+ENRICH_METADATA_SQL = LANDED_MARKET_ROWS_SQL + ", " + DOCS_CTES + """
+, run AS (SELECT (SELECT d FROM newest_meta)::TIMESTAMP AT TIME ZONE 'UTC' + INTERVAL 2 HOURS AS r),
+early AS (SELECT * FROM loadable WHERE started_at < (SELECT r FROM run)),
+ranks AS (
+    SELECT id AS coin_id, arg_max_null(market_cap_rank, (started_at, pull_id, last_updated, body)) AS rank
+    FROM early WHERE snapshot_date = (SELECT max(snapshot_date) FROM early) GROUP BY id),
+batch AS (
+    SELECT DISTINCT ON (docs.doc_id) docs.*
+    FROM docs JOIN meta_pulls p USING (pull_id)
+    WHERE docs.doc_ok AND p.label_date = (SELECT d FROM newest_meta)
+      AND (p.started_at, p.pull_id) = (
+          SELECT max((p2.started_at, p2.pull_id)) FROM docs d2 JOIN meta_pulls p2 USING (pull_id)
+          WHERE d2.doc_ok AND p2.label_date = (SELECT d FROM newest_meta)
+            AND p2.started_at < (SELECT r FROM run)))
+SELECT b.id AS coin_id, b.symbol, b.name, b.categories, b.max_supply, b.last_updated,
+       r.rank AS market_cap_rank,
+       CASE WHEN r.rank IS NULL THEN 'Unranked' WHEN r.rank <= 10 THEN 'Top 10'
+            WHEN r.rank <= 50 THEN 'Top 50' WHEN r.rank <= 100 THEN 'Top 100' ELSE 'Other' END
+           AS market_cap_rank_bucket
+FROM batch b LEFT JOIN ranks r ON r.coin_id = b.id
+"""

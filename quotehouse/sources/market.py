@@ -154,7 +154,7 @@ WITH typed AS (
            CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS b
     FROM market_rows),
 scan AS (
-    SELECT pull_id, page, position, landed_at, label, snapshot_date, body,
+    SELECT pull_id, page, position, landed_at, label, snapshot_date, body, b,
            b IS NOT NULL AS is_object,
            {_sql_text('b', 'id')} AS id, {_sql_text('b', 'symbol')} AS symbol,
            {_sql_text('b', 'name')} AS name,
