@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotehouse.functions.columns import label_date
+from quotehouse.session import ensure_checkpoint_dir
 from quotehouse.sources.docs import parse_docs
 from quotehouse.sources.market import parse_market_rows
 from quotehouse.sources.tables import Warehouse
@@ -76,16 +77,30 @@ def metadata_pull_outcomes(pulls: DataFrame, parsed_docs: DataFrame) -> DataFram
     )
 
 
+def market_outcomes(wh: Warehouse) -> DataFrame:
+    """Outcome of every market pull of a warehouse, computed once per handle.
+
+    Deciding outcomes parses every landed body; the result has one row per
+    pull, so it is checkpointed (to the shared folder) and reused by every
+    later step of the same job instead of parsing the landing again.
+    """
+    if "market_outcomes" not in wh.memo:
+        ensure_checkpoint_dir(wh.spark)
+        outcomes = market_pull_outcomes(wh.pulls, parse_market_rows(wh.market_rows))
+        wh.memo["market_outcomes"] = outcomes.checkpoint(eager=True)
+    return wh.memo["market_outcomes"]
+
+
 def loaded_market_pulls(wh: Warehouse) -> DataFrame:
-    """``(pull_id, started_at, mode)`` of every loadable market pull."""
-    outcomes = market_pull_outcomes(wh.pulls, parse_market_rows(wh.market_rows))
-    return outcomes.where(F.col("outcome") == "loaded").select("pull_id", "started_at", "mode")
+    """``(pull_id, started_at, mode, snapshot_date)`` of every loadable market pull."""
+    return (market_outcomes(wh).where(F.col("outcome") == "loaded")
+            .select("pull_id", "started_at", "mode", F.col("snapshot_date").alias("pull_label")))
 
 
 def loadable_market_rows(wh: Warehouse) -> DataFrame:
     """Parsed rows of loadable market pulls (copies kept) with the pull's start time."""
     rows = parse_market_rows(wh.market_rows)
-    return rows.join(loaded_market_pulls(wh), "pull_id")
+    return rows.join(loaded_market_pulls(wh).drop("pull_label"), "pull_id")
 
 
 def usable_docs(wh: Warehouse) -> DataFrame:

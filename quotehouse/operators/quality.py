@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotehouse.functions.columns import label_date, utc_date
-from quotehouse.operators.pulls import METADATA, MARKETS, market_pull_outcomes
+from quotehouse.operators.pulls import METADATA, MARKETS, market_outcomes
 from quotehouse.sources.docs import DOCS_CTES, parse_docs
 from quotehouse.sources.market import LANDED_MARKET_ROWS_SQL, parse_market_rows
 from quotehouse.sources.schemas import MARKET_DECLARED_FIELDS
@@ -36,8 +36,7 @@ def type_contract_check(rows: DataFrame) -> DataFrame:
 def quarantine_reasons(wh: Warehouse) -> DataFrame:
     """Every landed row of a pull that is not loadable, with the first matching reason."""
     parsed = parse_market_rows(wh.market_rows)
-    outcomes = market_pull_outcomes(wh.pulls, parsed).select(
-        "pull_id", F.col("outcome"), F.col("finished_at"))
+    outcomes = market_outcomes(wh).select("pull_id", "outcome", "finished_at")
     rows = parsed.join(outcomes, "pull_id", "left")
     reason = (F.when(F.col("outcome") == "crashed", "crashed_pull")
               .when(~F.col("is_object"), "unparsable")
@@ -192,7 +191,7 @@ def detail_fetch_failures(docs: DataFrame) -> DataFrame:
 def metadata_fanout(wh: Warehouse) -> DataFrame:
     """Did each detail pull fetch every asset of the market batch it looked up?"""
     parsed = parse_market_rows(wh.market_rows)
-    outcomes = market_pull_outcomes(wh.pulls, parsed)
+    outcomes = market_outcomes(wh)
     batches = outcomes.where((F.col("outcome") == "loaded") & (F.col("mode") != "watch")).select(
         F.col("pull_id").alias("batch_pull"), F.col("started_at").alias("_bs"),
         F.col("snapshot_date").alias("_label"))
@@ -230,8 +229,7 @@ def metadata_fanout(wh: Warehouse) -> DataFrame:
 
 def nonempty_guard(wh: Warehouse) -> DataFrame:
     """Per label date, the expected feeds that received nothing loadable."""
-    parsed = parse_market_rows(wh.market_rows)
-    outcomes = market_pull_outcomes(wh.pulls, parsed)
+    outcomes = market_outcomes(wh)
     markets = (outcomes.where(F.col("outcome") == "loaded").groupBy("snapshot_date")
                .agg(F.sum("rows_landed").alias("market_rows_loaded")))
     docs = parse_docs(wh.coin_docs).where(F.col("doc_ok")).select("pull_id", "doc_id")

@@ -21,7 +21,7 @@ from quotehouse.operators.merge import merge_market_rows
 from quotehouse.operators.pulls import (
     METADATA,
     loaded_market_pulls,
-    market_pull_outcomes,
+    market_outcomes,
 )
 from quotehouse.sources.docs import DOCS_CTES, SLIM_COLUMNS, parse_docs
 from quotehouse.sources.market import LANDED_MARKET_ROWS_SQL, parse_market_rows
@@ -47,7 +47,7 @@ def raw_markets(wh: Warehouse, before: dt.datetime | None = None,
     rows = wh.market_rows
     if label is not None:
         rows = rows.where(F.col("snapshot_date") == F.lit(label))
-    pulls = loaded_market_pulls(wh)
+    pulls = loaded_market_pulls(wh).drop("pull_label")
     if before is not None:
         pulls = pulls.where(F.col("started_at") < _ts(before))
     return merge_market_rows(parse_market_rows(rows).join(pulls, "pull_id"))
@@ -74,8 +74,7 @@ def newest_label(wh: Warehouse, before: dt.datetime | None = None) -> str | None
     Every loadable pull contributes at least one key under its label, so this
     equals the raw table's newest ``snapshot_date`` without merging anything.
     """
-    outcomes = market_pull_outcomes(wh.pulls, parse_market_rows(wh.market_rows))
-    loaded = outcomes.where(F.col("outcome") == "loaded")
+    loaded = market_outcomes(wh).where(F.col("outcome") == "loaded")
     if before is not None:
         loaded = loaded.where(F.col("started_at") < _ts(before))
     value = loaded.agg(F.max("snapshot_date")).first()[0]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotehouse.operators import analytics, fact, history, quality, quotes
 from quotehouse.operators.merge import merge_market_rows, upsert_partitions
-from quotehouse.operators.pulls import METADATA, loadable_market_rows, market_pull_outcomes
+from quotehouse.operators.pulls import METADATA, loadable_market_rows, market_outcomes
 from quotehouse.operators.runs import metadata_batches, run_days
 from quotehouse.operators.staging import (
     EmptyBatchError,
@@ -294,7 +294,7 @@ def total_rows(spark, root):
 
 def max_snapshot_date(spark, root):
     wh = _wh(spark, root)
-    outcomes = market_pull_outcomes(wh.pulls, parse_market_rows(wh.market_rows))
+    outcomes = market_outcomes(wh)
     raw = (outcomes.where(F.col("outcome") == "loaded").agg(F.max("snapshot_date").alias("max_date"))
            .select(F.lit("raw_markets").alias("table_name"), "max_date"))
     stored = wh.market_daily.agg(F.max("snapshot_date").alias("max_date")).select(

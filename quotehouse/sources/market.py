@@ -74,36 +74,39 @@ def parse_market_rows(rows: DataFrame) -> DataFrame:
     rank = strict_whole(j(MARKET_RANK_FIELD))
     bad = [F.when(rejected(j(name), doubles[name]), F.lit(name)) for name in MARKET_DOUBLE_FIELDS]
     bad.append(F.when(rejected(j(MARKET_RANK_FIELD), rank), F.lit(MARKET_RANK_FIELD)))
+    bad_columns = F.array_compact(F.array(*bad))
 
+    # A body that is not a JSON object parses to all-null fields, so the typed
+    # columns need no extra guard; leaving them unconditional lets Spark
+    # evaluate each shared subexpression once per row.
     roi = F.from_json(j("roi"), ROI_SCHEMA)
     is_object = F.col("body").isNotNull() & j(CORRUPT).isNull()
     ident = json_text(j("id"))
+    id_ok = is_object & ident.isNotNull()
 
     cols = [F.col(c) for c in rows.columns if c != "snapshot_date"]
     cols += [
         F.col("snapshot_date").alias("label"),
         label_date(F.col("snapshot_date")).alias("snapshot_date"),
-        F.when(is_object, ident).alias("id"),
-        F.when(is_object, json_text(j("symbol"))).alias("symbol"),
-        F.when(is_object, json_text(j("name"))).alias("name"),
+        ident.alias("id"),
+        json_text(j("symbol")).alias("symbol"),
+        json_text(j("name")).alias("name"),
     ]
-    cols += [F.when(is_object, v).alias(k) for k, v in doubles.items()]
+    cols += [v.alias(k) for k, v in doubles.items()]
     cols += [
-        F.when(is_object, rank).alias("market_cap_rank"),
-        F.when(is_object, strict_double(roi.getField("times"))).alias("roi_times"),
-        F.when(is_object, json_text(roi.getField("currency"))).alias("roi_currency"),
-        F.when(is_object, strict_double(roi.getField("percentage"))).alias("roi_percentage"),
-        F.when(is_object, iso_instant(j("last_updated"))).alias("last_updated"),
-        F.when(is_object, j("tags")).alias("tags"),
-        F.when(is_object, j("price_change_percentage_1h_in_currency")).alias("change_1h_raw"),
+        rank.alias("market_cap_rank"),
+        strict_double(roi.getField("times")).alias("roi_times"),
+        json_text(roi.getField("currency")).alias("roi_currency"),
+        strict_double(roi.getField("percentage")).alias("roi_percentage"),
+        iso_instant(j("last_updated")).alias("last_updated"),
+        j("tags").alias("tags"),
+        j("price_change_percentage_1h_in_currency").alias("change_1h_raw"),
         is_object.alias("is_object"),
-        (is_object & ident.isNotNull()).alias("id_ok"),
-        F.when(is_object, F.array_compact(F.array(*bad)))
-         .otherwise(F.array().cast("array<string>")).alias("bad_columns"),
+        id_ok.alias("id_ok"),
+        bad_columns.alias("bad_columns"),
+        (id_ok & (F.size(bad_columns) == 0)).alias("ok"),
     ]
-    out = parsed.select(*cols)
-    ok = F.col("is_object") & F.col("id_ok") & (F.size("bad_columns") == 0)
-    return out.withColumn("ok", ok)
+    return parsed.select(*cols)
 
 
 def market_snapshot_scan(rows: DataFrame) -> DataFrame:

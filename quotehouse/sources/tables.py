@@ -13,7 +13,7 @@ Reads are lazy; Catalyst prunes columns and pushes filters into the scans.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +27,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    memo: dict = field(default_factory=dict, compare=False, hash=False, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
