@@ -103,3 +103,15 @@ def test_publish_status(spark):
     history = _replay(spark, GOLDEN_RUNS)
     statuses = {(r["coin_id"], r["valid_to"] is None, r["status"]) for r in publish(history).collect()}
     assert all((status == "active") == is_open for _, is_open, status in statuses)
+
+
+def test_replay_equals_whole_history_loop(spark, sf0001, scratch):
+    wh = Warehouse(spark, sf0001)
+    replayed = history_runs.replay_daily(spark, wh, f"{scratch}/state")
+    history = wh.coin_versions.select(*HISTORY_COLUMNS)
+    newest = history.agg(F.max("valid_from")).first()[0]
+    sources = run_sources(wh, run_days(wh, after=newest.date())).checkpoint(eager=True)
+    for run in valid_runs(sources).orderBy("run_idx").collect():
+        src = sources.where(F.col("run_day") == F.lit(run["run_day"])).select(*ENRICHED_COLUMNS)
+        history = apply_snapshot_run(history, src, run["run_ts"]).checkpoint(eager=True)
+    assert_same(replayed.collect(), history.collect())
