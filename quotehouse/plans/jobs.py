@@ -29,7 +29,7 @@ from quotehouse.operators.staging import (
     stg_markets as stg_markets_op,
     stg_metadata as stg_metadata_op,
 )
-from quotehouse.plans import daily_load, history_runs
+from quotehouse.plans import daily_load, fact_table, history_runs
 from quotehouse.session import ensure_checkpoint_dir, new_output_path
 from quotehouse.sources.docs import parse_docs
 from quotehouse.sources.market import market_snapshot_scan as scan_op, parse_market_rows
@@ -338,22 +338,38 @@ def enrich_metadata_job(spark, root, day: str | None = None, run_ts: dt.datetime
     return out
 
 
-def fct_market_daily_incremental(spark, root):
+def fct_market_daily_incremental(spark, root, fact_path: str | None = None):
+    """Bring a date-partitioned fact forward with staged days after its newest date.
+
+    ``fact_path`` is the fact table to advance; by default the stored fact of
+    the folder is first laid out as a new partitioned table.
+    """
+    ensure_checkpoint_dir(spark)
     wh = _wh(spark, root)
-    mark = fact.high_water_mark(wh.market_daily)
-    return fact.fact_incremental(wh.market_daily, stg_markets_op(raw_markets(wh)), mark)
+    if fact_path is None:
+        fact_path = new_output_path(spark, "market_daily")
+        fact_table.adopt_fact(wh.market_daily, fact_path)
+    fact_table.advance_fact(spark, fact_path, stg_markets_op(raw_markets(wh)))
+    return fact_table.read_fact(spark, fact_path)
 
 
-def fact_backfill(spark, root, start: dt.date | None = None, end: dt.date | None = None):
+def fact_backfill(spark, root, start: dt.date | None = None, end: dt.date | None = None,
+                  fact_path: str | None = None):
+    """Reload ``[start, end]`` (default: the first to the last date shared by the fact
+    and staging) into a date-partitioned fact, rewriting only those partitions."""
+    ensure_checkpoint_dir(spark)
     wh = _wh(spark, root)
     staged = stg_markets_op(raw_markets(wh))
     if start is None or end is None:
         span = fact.shared_dates(wh.market_daily, staged).agg(
             F.min("snapshot_date"), F.max("snapshot_date")).first()
         start, end = start or span[0], end or span[1]
-    if start is None:
-        return wh.market_daily
-    return fact.fact_backfill(wh.market_daily, staged, start, end)
+    if fact_path is None:
+        fact_path = new_output_path(spark, "market_daily")
+        fact_table.adopt_fact(wh.market_daily, fact_path)
+    if start is not None:
+        fact_table.backfill_fact(spark, fact_path, staged, start, end)
+    return fact_table.read_fact(spark, fact_path)
 
 
 def fact_raw_reconciliation(spark, root):
