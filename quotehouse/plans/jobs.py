@@ -377,8 +377,13 @@ def fact_raw_reconciliation(spark, root):
     return fact.fact_raw_reconciliation(wh.market_daily, stg_markets_op(raw_markets(wh)))
 
 
-def snapshot_reconcile(spark, root, pull_id: int | None = None):
-    """Reconcile a loadable market pull (default the newest) against the stored date."""
+def snapshot_reconcile(spark, root, pull_id: int | None = None, prune: bool = False,
+                       raw_path: str | None = None):
+    """Reconcile a loadable market pull (default the newest) against the stored date.
+
+    With ``prune`` the raw table at ``raw_path`` has that date rewritten from the
+    batch alone, so ids the batch lacks disappear; the returned labels are the same.
+    """
     wh = _wh(spark, root)
     rows = loadable_market_rows(wh)
     pulls = rows.select("pull_id", "started_at", "snapshot_date").distinct()
@@ -393,7 +398,13 @@ def snapshot_reconcile(spark, root, pull_id: int | None = None):
     before = F.struct(F.lit(target["started_at"]).cast("timestamp"), F.lit(target["pull_id"]).cast("bigint"))
     stored = same_day.where(order < before)
     batch = same_day.where(F.col("pull_id") == F.lit(target["pull_id"]))
-    return fact.snapshot_reconcile(stored, batch)
+    labels = fact.snapshot_reconcile(stored, batch)
+    if prune:
+        if raw_path is None:
+            raise ValueError("prune needs the raw table's path")
+        labels = labels.checkpoint(eager=True)
+        fact.prune_date(batch, raw_path)
+    return labels
 
 
 def rekey_dedupe(spark, root):
