@@ -63,7 +63,8 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str,
     if not dates:
         return 0
     if path_exists(spark, target):
-        stored = spark.read.parquet(target).where(F.col(partition_col).isin(dates))
+        stored = (spark.read.option("mergeSchema", "true").parquet(target)
+                  .where(F.col(partition_col).isin(dates)))
         survivors = stored.join(batch.select(*keys), keys, "left_anti")
         out = survivors.unionByName(batch, allowMissingColumns=True)
     else:

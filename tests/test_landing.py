@@ -195,3 +195,30 @@ def test_daily_load_fails_on_empty_feed_and_writes_nothing(spark, scratch):
         daily_market_load(spark, wh, targets, "2024-12-02")
     import os
     assert not os.path.exists(f"{scratch}/lake")
+
+
+def test_daily_load_evolves_the_raw_schema(spark, scratch):
+    root = f"{scratch}/landing"
+    start = dt.datetime(2024, 12, 2, 0, 5, tzinfo=dt.timezone.utc)
+    day2 = start + dt.timedelta(days=1)
+    pulls = [(1, "coins_markets", "scheduled", "2024-12-02", start, start, 200, 1),
+             (2, "coin_metadata", "detail", "2024-12-02", start, start, 200, 1),
+             (3, "coins_markets", "scheduled", "2024-12-03", day2, day2, 200, 1),
+             (4, "coin_metadata", "detail", "2024-12-03", day2, day2, 200, 1)]
+    rows = [(1, 1, 1, start, "2024-12-02", body(id="a")),
+            (3, 1, 1, day2, "2024-12-03", body(id="a", test_field="test_value", links={"site": "s"}))]
+    docs = [(10, 2, "a", start, "2024-12-02", 200, json.dumps({"id": "a"})),
+            (11, 4, "a", day2, "2024-12-03", 200, json.dumps({"id": "a"}))]
+    spark.createDataFrame(pulls, PULLS_SCHEMA).write.parquet(f"{root}/pulls.parquet")
+    spark.createDataFrame(rows, ROWS_SCHEMA).write.parquet(f"{root}/market_rows.parquet")
+    spark.createDataFrame(docs, DOCS_SCHEMA).write.parquet(f"{root}/coin_docs.parquet")
+    wh = Warehouse(spark, root)
+    targets = LoadTargets.under(f"{scratch}/lake")
+    daily_market_load(spark, wh, targets, "2024-12-02").collect()
+    assert spark.read.parquet(targets.schema_log).count() == 0
+    daily_market_load(spark, wh, targets, "2024-12-03").collect()
+    log = {(r["column_name"], r["data_type"]) for r in spark.read.parquet(targets.schema_log).collect()}
+    assert log == {("test_field", "string"), ("links__site", "string")}
+    raw = spark.read.option("mergeSchema", "true").parquet(targets.raw_markets)
+    got = {str(r["snapshot_date"]): (r["test_field"], r["links__site"]) for r in raw.collect()}
+    assert got == {"2024-12-02": (None, None), "2024-12-03": ("test_value", "s")}
