@@ -51,17 +51,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str,
-                      keys: list[str], partition_col: str = "snapshot_date") -> int:
+                      keys: list[str], partition_col: str = "snapshot_date") -> None:
     """Merge ``batch`` into the table at ``target``, touching only its partitions.
 
-    Returns the number of batch rows written. An empty batch changes nothing.
+    An empty batch changes nothing.
     The batch is checkpointed to the shared folder first, so it is computed
     once and the write does not depend on a lineage that reads ``target``.
     """
     batch = batch.checkpoint(eager=True)
     dates = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not dates:
-        return 0
+        return
     if path_exists(spark, target):
         stored = (spark.read.option("mergeSchema", "true").parquet(target)
                   .where(F.col(partition_col).isin(dates)))
@@ -74,7 +74,6 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str,
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(target))
-    return batch.count()
 
 
 def replace_table(df: DataFrame, target: str) -> None:

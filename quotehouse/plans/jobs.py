@@ -29,7 +29,7 @@ from quotehouse.operators.staging import (
     stg_markets as stg_markets_op,
     stg_metadata as stg_metadata_op,
 )
-from quotehouse.plans import daily_load, fact_table, history_runs
+from quotehouse.plans import daily_load, end_to_end, fact_table, history_runs
 from quotehouse.session import ensure_checkpoint_dir, new_output_path
 from quotehouse.sources.docs import parse_docs
 from quotehouse.sources.market import market_snapshot_scan as scan_op, parse_market_rows
@@ -455,3 +455,10 @@ def daily_market_load(spark, root, day: str | None = None, target_root: str | No
     targets = daily_load.LoadTargets.under(target_root or new_output_path(spark, "warehouse"))
     report = daily_load.daily_market_load(spark, wh, targets, day)
     return report.checkpoint(eager=True)
+
+
+def end_to_end_daily_run(spark, root, lake: str | None = None):
+    """Every landed day through load, fact, snapshot and publish; one report row per day."""
+    ensure_checkpoint_dir(spark)
+    lake = lake or new_output_path(spark, "lake")
+    return end_to_end.run_all_days(spark, _wh(spark, root), lake)
