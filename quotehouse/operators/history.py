@@ -183,7 +183,7 @@ def dimension_churn(history: DataFrame, as_of: dt.datetime | None = None, days:
                          & F.col("market_cap_rank_bucket").isin(TOP_BUCKETS))
            .select("coin_id").distinct())
     hi = F.lit(as_of).cast("timestamp")
-    lo = hi - F.expr(f"INTERVAL {int(days)} DAYS")
+    lo = F.timestamp_micros(F.unix_micros(hi) - F.lit(int(days) * 86_400_000_000))
     recent = (history.join(top, "coin_id", "left_semi")
               .where((F.col("valid_from") > lo) & (F.col("valid_from") <= hi)).alias("v"))
     pred = history.alias("p")
@@ -301,7 +301,8 @@ top AS (SELECT DISTINCT coin_id FROM coin_versions
         WHERE valid_to IS NULL AND market_cap_rank_bucket IN ('Top 10', 'Top 50', 'Top 100')),
 recent AS (SELECT v.* FROM coin_versions v, cutoff
            WHERE v.coin_id IN (SELECT coin_id FROM top)
-             AND v.valid_from > cutoff.t - INTERVAL 14 DAYS AND v.valid_from <= cutoff.t),
+             AND epoch_us(v.valid_from) > epoch_us(cutoff.t) - 14 * 86400000000
+             AND v.valid_from <= cutoff.t),
 ch AS (
     SELECT r.coin_id, r.valid_from, c.column_name
     FROM recent r JOIN coin_versions p ON p.coin_id = r.coin_id AND p.valid_to = r.valid_from,
