@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotehouse.sources.schemas import RAW_MARKET_COLUMNS
+from quotehouse.sources.tables import read_evolving
 
 _PAYLOAD = [c for c in RAW_MARKET_COLUMNS if c not in ("id", "snapshot_date", "pull_id")]
 
@@ -63,8 +64,7 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str,
     if not dates:
         return
     if path_exists(spark, target):
-        stored = (spark.read.option("mergeSchema", "true").parquet(target)
-                  .where(F.col(partition_col).isin(dates)))
+        stored = read_evolving(spark, target).where(F.col(partition_col).isin(dates))
         survivors = stored.join(batch.select(*keys), keys, "left_anti")
         out = survivors.unionByName(batch, allowMissingColumns=True)
     else:

@@ -58,3 +58,8 @@ class Warehouse:
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
+
+
+def read_evolving(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table whose schema grew over time; older files read null in new columns."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
