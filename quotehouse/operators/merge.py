@@ -52,15 +52,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str,
-                      keys: list[str], partition_col: str = "snapshot_date") -> None:
+                      keys: list[str], partition_col: str = "snapshot_date",
+                      dates: list | None = None) -> None:
     """Merge ``batch`` into the table at ``target``, touching only its partitions.
 
     An empty batch changes nothing.
-    The batch is checkpointed to the shared folder first, so it is computed
-    once and the write does not depend on a lineage that reads ``target``.
+    Unless the caller names the batch's ``dates``, the batch is checkpointed to
+    the shared folder first, so it is computed once while its dates are found.
     """
-    batch = batch.checkpoint(eager=True)
-    dates = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if dates is None:
+        batch = batch.checkpoint(eager=True)
+        dates = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not dates:
         return
     if path_exists(spark, target):
