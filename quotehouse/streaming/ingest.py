@@ -25,8 +25,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from quotehouse.operators.merge import merge_market_rows, path_exists
 from quotehouse.operators.pulls import market_pull_outcomes
 from quotehouse.session import ensure_checkpoint_dir, new_output_path
-from quotehouse.sources.docs import parse_docs
-from quotehouse.sources.market import parse_market_rows
+from quotehouse.sources.docs import DOCS_CTES, parse_docs
+from quotehouse.sources.market import MERGE_UPSERT_SQL, parse_market_rows
 from quotehouse.sources.schemas import RAW_MARKET_COLUMNS
 from quotehouse.sources.tables import Warehouse
 
@@ -170,3 +170,23 @@ def stream_detail_latest_job(spark: SparkSession, root: str) -> DataFrame:
     target = new_output_path(spark, "stream_detail_latest")
     start_detail_latest(spark, wh.path("coin_docs"), target).awaitTermination()
     return spark.read.parquet(f"{target}/latest").select(*LATEST_DOC_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the
+# final state of each stream, whatever the micro-batch split.
+
+def _stream_sql() -> tuple[str, str]:
+    latest = "WITH " + DOCS_CTES + """
+SELECT id, arg_max_null(symbol, (fetched_at, doc_id)) AS symbol,
+       arg_max_null(name, (fetched_at, doc_id)) AS name,
+       arg_max_null(categories, (fetched_at, doc_id)) AS categories,
+       arg_max_null(max_supply, (fetched_at, doc_id)) AS max_supply,
+       arg_max_null(last_updated, (fetched_at, doc_id)) AS last_updated,
+       max(fetched_at) AS fetched_at,
+       arg_max_null(doc_id, (fetched_at, doc_id)) AS doc_id
+FROM docs WHERE doc_ok GROUP BY id
+"""
+    return MERGE_UPSERT_SQL, latest
+
+
+STREAM_INGEST_SQL, STREAM_DETAIL_LATEST_SQL = _stream_sql()
