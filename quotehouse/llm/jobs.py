@@ -13,6 +13,8 @@ from quotehouse.llm.language_id import fit_language_model, identify_languages
 from quotehouse.llm.line_dedup import drop_frequent_lines
 from quotehouse.llm.nearest import nearest_vectors
 from quotehouse.llm.packing import pack_documents
+from quotehouse.llm.quality import judge_quality
+from quotehouse.llm.repeats import remove_repeats
 from quotehouse.llm.secrets import find_secrets, fit_forest, made_up_findings
 from quotehouse.llm.simhash import near_duplicate_groups
 from quotehouse.llm.tables import read_table
@@ -27,6 +29,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled as good."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    trusted = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
+    return judge_quality(docs, trusted).select("doc_id", "lang", "perplexity", "limit", "good")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes removed from every document because 200 bytes or more repeat elsewhere."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs, length=200).select(
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from three of four parts of them by id."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")

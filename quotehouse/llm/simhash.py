@@ -15,10 +15,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotehouse.llm.components import connected_components
+from quotehouse.llm.groups import Forest, dealt_groups, link_batch, whole_groups
 from quotehouse.llm.tables import as_row, stored, with_results
 
 SEGMENTS = 8
@@ -101,23 +102,14 @@ def group_links(prints: np.ndarray, start: int, max_bits: int) -> list[tuple[int
     At most one link fewer than there are fingerprints: a pair that is already connected
     adds nothing, so a dense group does not give rise to all its pairs.
     """
-    parent = list(range(len(prints)))
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
+    forest = Forest(len(prints))
     links = []
     step = 256
     for a in range(0, len(prints), step):
         for b in range(a, len(prints), step):
             left, right = prints[a:a + step], prints[b:b + step]
             for i, j in zip(*chain_links(left, right, start, max_bits), strict=True):
-                x, y = root(a + int(i)), root(b + int(j))
-                if x != y:
-                    parent[y] = x
+                if forest.connect(a + int(i), b + int(j)):
                     links.append((int(left[i]), int(right[j])))
     return links
 
@@ -135,39 +127,16 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
                  F.col("simhash").bitwiseAND(F.lit(_segment_mask(equal))).alias("shared"))
         for n, (start, equal) in enumerate(ring_keys(max_bits))]))
     keyed = prints.select("simhash", keys.alias("key"))
-    sizes = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "ring_keys")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("simhash"), F.col("blocks")).cast("int")
-    pairs: Column = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least(F.col("own"), other).alias("low"), F.greatest(F.col("own"), other).alias("high")))
-    dealt = (keyed.join(sizes, "key").withColumn("blocks", blocks).withColumn("own", own)
-             .select("simhash", "key", F.explode(pairs).alias("pair")))
-    groups = (dealt.select("simhash", F.col("key.start").alias("start"),
-                           F.xxhash64("key", "pair").alias("group_id"))
-              .repartition("group_id").sortWithinPartitions("group_id"))
+    groups = dealt_groups(keyed.withColumn("start", F.col("key.start")), "simhash", BLOCK)
 
     def links(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def linked(part: np.ndarray) -> pa.RecordBatch:
-            found = []
-            ends = np.flatnonzero(np.diff(part[2])) + 1
-            for lo, hi in zip([0, *ends], [*ends, part.shape[1]], strict=True):
-                if hi - lo > 1:
-                    found += group_links(part[0, lo:hi], int(part[1, lo]), max_bits)
-            a, b = zip(*found, strict=True) if found else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
-                                              ["a", "b"])
-
-        rest = np.empty((3, 0), np.int64)  # the group that may go on in the next batch
-        for frame in frames:
-            if frame.num_rows:
-                part = np.hstack([rest, np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64)
-                                                  for c in frame.columns])])
-                cut = int(np.argmax(part[2] == part[2, -1]))
-                rest = part[:, cut:]
-                if cut:
-                    yield linked(part[:, :cut])
-        if rest.shape[1]:
-            yield linked(rest)
+        found = []
+        for group in whole_groups(frames):
+            found += group_links(group["simhash"].to_numpy(), group["start"][0].as_py(), max_bits)
+            if len(found) >= BLOCK:
+                yield link_batch(found)
+                found = []
+        yield link_batch(found)
 
     return groups.mapInArrow(links, "a long, b long")
 
