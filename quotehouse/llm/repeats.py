@@ -8,7 +8,8 @@ Identifiers are hashes of the bytes, so that executors agree on them without a c
 
 Only strings that may repeat are followed to the end. All strings that share their least
 64-byte identifier at the same place form a run; runs are what is shuffled and compared.
-Buckets of one run drop out; runs that are equal as a whole need no look at single strings.
+Buckets of one run drop out, runs that are equal as a whole need no look at single strings,
+and of the others only those are followed to the end whose anchors repeat with more bytes.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from quotehouse.llm.tables import stored, with_results
 ANCHOR_BYTES = 64
 #: Bytes of a text refined at once; a very long text is taken in parts that overlap.
 PART_BYTES = 1 << 21
+#: Bits that hold the place of an anchor in such a part when anchors are compared.
+PLACE = np.uint64((1 << 22) - 1)
 RUN = "doc_key long, start long, strings long, anchor long, block long"
 
 
@@ -60,8 +63,7 @@ def runs_of(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         data = np.frombuffer(text, np.uint8)[base:base + PART_BYTES + length - 1]
         anchors, ids = string_ids(data, length)
         # The least anchor of every string, the leftmost of equal ones, with its place.
-        place = np.uint64((1 << 22) - 1)
-        least = (anchors & ~place) | np.arange(len(anchors), dtype=np.uint64)
+        least = (anchors & ~PLACE) | np.arange(len(anchors), dtype=np.uint64)
         n = 1
         while n < span:
             offset = min(n, span - n)
@@ -70,10 +72,25 @@ def runs_of(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         strings = np.diff(np.append(starts, len(least)))
         ends = ids[starts + strings - 1]
         block = refined(np.stack([ids[starts] + strings.astype(np.uint64), ends], 1).ravel(), 1)[::2]
-        yield (starts + base, strings, anchors[(least[starts] & place).astype(np.int64)].view(np.int64),
+        yield (starts + base, strings, anchors[(least[starts] & PLACE).astype(np.int64)].view(np.int64),
                block.view(np.int64))
 
 
+def sides_of(run: np.ndarray, length: int) -> tuple[int | None, int | None]:
+    """Identifiers of a run's anchor with half of the bytes that its strings have besides.
+
+    Each string of the run holds the anchor with that many bytes before or after it, so a
+    run of which neither repeats has no repeated string. None where the run has no such string.
+    """
+    half = (length - ANCHOR_BYTES) // 2
+    anchors, longer = string_ids(run, ANCHOR_BYTES + half) if half else (string_ids(run, length)[0],) * 2
+    span = anchors[:length - ANCHOR_BYTES + 1] & ~PLACE
+    anchor = int(span.argmin())
+    ids = longer.view(np.int64)
+    return (int(ids[anchor - half]) if anchor >= half else None,
+            int(ids[anchor]) if anchor < len(ids) else None)
+
+
 def _packed_texts(rows: DataFrame) -> DataFrame:
     """``doc_key`` and compressed ``packed`` bytes: texts are shuffled twice."""
     def pack(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,36 +125,44 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
              .union(mixed.join(blocks.where("n > 1"), ["anchor", "block"])
                     .select("doc_key", "start", "strings")))
 
-    # One run of every block is followed string by string.
+    # One run of every other block is refined further, beside one of each repeated block.
     wanted = (blocks.select("at.*", "anchor", (F.col("n") == 1).alias("single"))
               .groupBy("doc_key").agg(F.collect_list(
                   F.struct("start", "strings", "anchor", "single")).alias("runs")))
 
-    def strings(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def follow(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for frame in frames:
             for key, packed, wanted_runs in zip(*(frame.column(c) for c in ("doc_key", "packed", "runs")),
                                                 strict=True):
                 data = np.frombuffer(unpack(packed.as_py()), np.uint8)
-                rows = [(run["anchor"], run["single"], run["start"],
-                         string_ids(data[run["start"]:run["start"] + run["strings"] + length - 1],
-                                    length)[1].view(np.int64)) for run in wanted_runs.as_py()]
-                sizes = [len(ids) for *_, ids in rows]
-                starts = np.concatenate([start + np.arange(n) for (_, _, start, _), n
-                                         in zip(rows, sizes, strict=True)])
+                runs = wanted_runs.as_py()
+                found = [(*sides_of(part, length), string_ids(part, length)[1].view(np.int64)) for part in
+                         (data[r["start"]:r["start"] + r["strings"] + length - 1] for r in runs)]
+                left, right, ids = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(sum(sizes), key.as_py())), pa.array(starts),
-                     pa.array(np.repeat([r[0] for r in rows], sizes)),
-                     pa.array(np.repeat([r[1] for r in rows], sizes)),
-                     pa.array(np.concatenate([r[3] for r in rows]))],
-                    ["doc_key", "start", "anchor", "single", "string"])
+                    [pa.array([key.as_py()] * len(runs), pa.int64()),
+                     *(pa.array([r[c] for r in runs]) for c in ("start", "anchor", "single")),
+                     pa.array(left, pa.int64()), pa.array(right, pa.int64()),
+                     pa.array(ids, pa.list_(pa.int64()))],
+                    ["doc_key", "start", "anchor", "single", "left", "right", "ids"])
 
     followed = stored(
-        _packed_texts(texts).dropDuplicates(["doc_key"]).join(wanted, "doc_key")
-        .mapInArrow(strings, "doc_key long, start long, anchor long, single boolean, string long"),
+        _packed_texts(texts).dropDuplicates(["doc_key"]).join(wanted, "doc_key").mapInArrow(
+            follow, "doc_key long, start long, anchor long, single boolean, left long, right long, "
+                    "ids array<long>"), "followed_runs")
+    sides = (followed.select("anchor", F.explode(F.array("left", "right")).alias("side"))
+             .where("side IS NOT NULL").groupBy("anchor", "side").agg(F.count("*").alias("n"))
+             .where("n > 1").select("anchor", "side"))
+    likely = (followed.select("doc_key", "start", F.explode(F.array("left", "right")).alias("side"), "anchor")
+              .join(sides, ["anchor", "side"]).select("doc_key", "start", "anchor").distinct())
+    strings = stored(
+        followed.join(likely, ["doc_key", "start", "anchor"], "left_semi")
+        .select("doc_key", "anchor", "single", "start", F.posexplode("ids").alias("place", "string"))
+        .select("doc_key", "anchor", "single", (F.col("start") + F.col("place")).alias("start"), "string"),
         "strings")
-    again = followed.groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1")
-    parts = (followed.where("single").join(again, ["anchor", "string"])
+    again = strings.groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    parts = (strings.where("single").join(again, ["anchor", "string"])
              .select("doc_key", "start", F.lit(1).cast("long").alias("strings")))
     return whole.union(parts).groupBy("doc_key").agg(
         F.collect_list(F.struct("start", "strings")).alias("spans"))
