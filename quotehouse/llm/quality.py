@@ -136,9 +136,11 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
                 found.append(float(np.exp(total / len(data))) if data else None)
             yield frame.drop_columns("body").append_column("perplexity", pa.array(found, pa.float64()))
 
-    scored = stored(rows.mapInArrow(score, rows.drop("body").schema.add("perplexity", "double")),
-                    "perplexities")
-    known = scored.select("doc_id", "lang", "perplexity").join(trusted, "doc_id", "left_semi")
+    def scores(texts: DataFrame) -> DataFrame:
+        return texts.mapInArrow(score, texts.drop("body").schema.add("perplexity", "double"))
+
+    scored = scores(rows)
+    known = stored(scores(rows.drop("row").join(trusted, "doc_id", "left_semi")), "perplexities")
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall = known.agg(limit).first()[0]
     limits = stored(known.where("lang IS NOT NULL").groupBy("lang").agg(limit.alias("limit")), "limits")

@@ -9,7 +9,7 @@ Identifiers are hashes of the bytes, so that executors agree on them without a c
 Only strings that may repeat are followed to the end. All strings that share their least
 64-byte identifier at the same place form a run; runs are what is shuffled and compared.
 Buckets of one run drop out, runs that are equal as a whole need no look at single strings,
-and of the others only those are followed to the end whose anchors repeat with more bytes.
+and the others are refined in small groups of strings before they are followed one by one.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ ANCHOR_BYTES = 64
 PART_BYTES = 1 << 21
 #: Bits that hold the place of an anchor in such a part when anchors are compared.
 PLACE = np.uint64((1 << 22) - 1)
+#: Neighbouring strings that are refined together before they are looked at one by one.
+GROUP = 8
 RUN = "doc_key long, start long, strings long, anchor long, block long"
 
 
@@ -76,19 +78,21 @@ def runs_of(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
                block.view(np.int64))
 
 
-def sides_of(run: np.ndarray, length: int) -> tuple[int | None, int | None]:
-    """Identifiers of a run's anchor with half of the bytes that its strings have besides.
+def groups_of_strings(run: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """A run's strings in groups of up to 8 neighbours that lie alike around the anchor.
 
-    Each string of the run holds the anchor with that many bytes before or after it, so a
-    run of which neither repeats has no repeated string. None where the run has no such string.
+    For each group: the place of its first string, the number of strings, the identifier of
+    the bytes that all of them hold and that of the whole group; then those of all strings.
     """
-    half = (length - ANCHOR_BYTES) // 2
-    anchors, longer = string_ids(run, ANCHOR_BYTES + half) if half else (string_ids(run, length)[0],) * 2
-    span = anchors[:length - ANCHOR_BYTES + 1] & ~PLACE
-    anchor = int(span.argmin())
-    ids = longer.view(np.int64)
-    return (int(ids[anchor - half]) if anchor >= half else None,
-            int(ids[anchor]) if anchor < len(ids) else None)
+    ids = string_ids(run, length)[1]
+    anchors, shared = string_ids(run, length - GROUP + 1)
+    anchor = int((anchors[:length - ANCHOR_BYTES + 1] & ~PLACE).argmin())
+    starts = np.arange(anchor % GROUP - GROUP, len(ids), GROUP)
+    starts = starts[starts > -GROUP]
+    first, end = np.maximum(starts, 0), np.minimum(starts + GROUP, len(ids))
+    blocks = (ids[first] * np.uint64(0x9E3779B97F4A7C15)) ^ ids[end - 1] ^ (end - first).astype(np.uint64)
+    return first, end - first, shared[starts + GROUP - 1].view(np.int64), blocks.view(np.int64), \
+        ids.view(np.int64)
 
 
 def _packed_texts(rows: DataFrame) -> DataFrame:
@@ -137,27 +141,33 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                                                 strict=True):
                 data = np.frombuffer(unpack(packed.as_py()), np.uint8)
                 runs = wanted_runs.as_py()
-                found = [(*sides_of(part, length), string_ids(part, length)[1].view(np.int64)) for part in
-                         (data[r["start"]:r["start"] + r["strings"] + length - 1] for r in runs)]
-                left, right, ids = zip(*found, strict=True)
+                first, sizes, shared, blocks, ids = zip(*(groups_of_strings(
+                    data[r["start"]:r["start"] + r["strings"] + length - 1], length) for r in runs),
+                    strict=True)
+                groups = [len(f) for f in first]
+                start, anchor, single = (np.repeat([r[c] for r in runs], groups)
+                                         for c in ("start", "anchor", "single"))
+                sizes = np.concatenate(sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([key.as_py()] * len(runs), pa.int64()),
-                     *(pa.array([r[c] for r in runs]) for c in ("start", "anchor", "single")),
-                     pa.array(left, pa.int64()), pa.array(right, pa.int64()),
-                     pa.array(ids, pa.list_(pa.int64()))],
-                    ["doc_key", "start", "anchor", "single", "left", "right", "ids"])
+                    [pa.array(np.full(len(start), key.as_py())), pa.array(start + np.concatenate(first)),
+                     pa.array(sizes), pa.array(anchor), pa.array(single),
+                     pa.array(np.concatenate(shared)), pa.array(np.concatenate(blocks)),
+                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
+                                              pa.array(np.concatenate(ids)))],
+                    ["doc_key", "start", "strings", "anchor", "single", "shared", "block", "ids"])
 
     followed = stored(
         _packed_texts(texts).dropDuplicates(["doc_key"]).join(wanted, "doc_key").mapInArrow(
-            follow, "doc_key long, start long, anchor long, single boolean, left long, right long, "
-                    "ids array<long>"), "followed_runs")
-    sides = (followed.select("anchor", F.explode(F.array("left", "right")).alias("side"))
-             .where("side IS NOT NULL").groupBy("anchor", "side").agg(F.count("*").alias("n"))
-             .where("n > 1").select("anchor", "side"))
-    likely = (followed.select("doc_key", "start", F.explode(F.array("left", "right")).alias("side"), "anchor")
-              .join(sides, ["anchor", "side"]).select("doc_key", "start", "anchor").distinct())
+            follow, "doc_key long, start long, strings long, anchor long, single boolean, shared long, "
+                    "block long, ids array<long>"), "string_groups")
+    # Again, buckets of one drop out and groups that are equal as a whole are done.
+    buckets = stored(followed.groupBy("anchor", "shared").agg(
+        F.count("*").alias("n"), (F.min("block") == F.max("block")).alias("alike"))
+        .where("n > 1").drop("n"), "string_buckets")
+    left = followed.join(buckets, ["anchor", "shared"])
+    whole = whole.union(left.where("alike AND single").select("doc_key", "start", "strings"))
     strings = stored(
-        followed.join(likely, ["doc_key", "start", "anchor"], "left_semi")
+        left.where("NOT alike")
         .select("doc_key", "anchor", "single", "start", F.posexplode("ids").alias("place", "string"))
         .select("doc_key", "anchor", "single", (F.col("start") + F.col("place")).alias("start"), "string"),
         "strings")
@@ -181,8 +191,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text",
     * A null text counts as empty. Texts shorter than ``length`` are never touched.
     * Every row is a document of its own, so a repeated row repeats its whole text.
     """
-    if length <= ANCHOR_BYTES:
-        raise ValueError(f"length must be over {ANCHOR_BYTES}")
+    if length < ANCHOR_BYTES + GROUP:
+        raise ValueError(f"length must be at least {ANCHOR_BYTES + GROUP}")
     others = [c for c in docs.columns if c != text]
     rows = docs.select(F.struct(*[docs[c] for c in others]).alias("row"),
                        F.xxhash64(docs[doc_id], docs[text]).alias("doc_key"),
