@@ -44,18 +44,19 @@ def refined(ids: np.ndarray, offset: int) -> np.ndarray:
     return mixed
 
 
-def string_ids(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Identifiers of all strings of 64 and of ``length`` bytes (more than 64), by their start."""
+def string_ids(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """Identifiers of all strings of 64 bytes and of each longer length, by their start."""
     ids = data.astype(np.uint64)
     for n in (1, 2, 4):  # the first buckets are the eight bytes themselves
         ids = (ids[:-n] << np.uint64(8 * n)) | ids[n:]
     for n in (8, 16, 32):
         ids = refined(ids, n)
-    anchors, n = ids, ANCHOR_BYTES
-    while n < length:
-        offset = min(n, length - n)
-        ids, n = refined(ids, offset), n + offset
-    return anchors, ids
+    found, n = [ids], ANCHOR_BYTES
+    for length in lengths:  # ascending
+        while 2 * n < length:
+            ids, n = refined(ids, n), 2 * n
+        found.append(refined(ids, length - n))
+    return found
 
 
 def runs_of(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -84,8 +85,7 @@ def groups_of_strings(run: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     For each group: the place of its first string, the number of strings, the identifier of
     the bytes that all of them hold and that of the whole group; then those of all strings.
     """
-    ids = string_ids(run, length)[1]
-    anchors, shared = string_ids(run, length - GROUP + 1)
+    anchors, shared, ids = string_ids(run, length - GROUP + 1, length)
     anchor = int((anchors[:length - ANCHOR_BYTES + 1] & ~PLACE).argmin())
     starts = np.arange(anchor % GROUP - GROUP, len(ids), GROUP)
     starts = starts[starts > -GROUP]
