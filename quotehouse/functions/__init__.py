@@ -9,7 +9,6 @@ from quotehouse.functions.columns import (
     day_start,
     iso_instant,
     log_return,
-    null_safe_differs,
     rank_bucket,
     run_time,
     strict_double,
@@ -23,7 +22,6 @@ __all__ = [
     "day_start",
     "iso_instant",
     "log_return",
-    "null_safe_differs",
     "rank_bucket",
     "run_time",
     "strict_double",

@@ -16,7 +16,9 @@ OTHER = "Other"
 
 # A plain decimal number written as text: sign, digits, optional fraction and
 # optional exponent. 'NaN', 'Infinity', '1d' and booleans do not match.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# A whole ISO-8601 instant: date, time and, optionally, fraction and zone.
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,11 +51,13 @@ def strict_double(raw: Column | str) -> Column:
 
 
 def strict_whole(raw: Column | str) -> Column:
-    """Bigint from a whole-valued plain number (7, 7.0, '7'), else null."""
+    """Bigint from a whole-valued plain number (7, 7.0, '7'), else null.
+
+    Digits alone are taken exactly, up to the largest bigint.
+    """
     value = strict_double(raw)
-    return F.when(
-        (value == F.floor(value)) & (F.abs(value) < F.lit(9.2e18)),
-        value.cast("bigint"))
+    return F.when(value.isNotNull(), F.coalesce(_col(raw).try_cast("bigint"), F.when(
+        (value == F.floor(value)) & (F.abs(value) < F.lit(float(1 << 63))), value.cast("bigint"))))
 
 
 def rejected(raw: Column | str, parsed: Column) -> Column:
@@ -62,8 +66,11 @@ def rejected(raw: Column | str, parsed: Column) -> Column:
 
 
 def iso_instant(text: Column | str) -> Column:
-    """ISO-8601 text (with its zone, e.g. a trailing 'Z') as a timestamp."""
-    return _col(text).try_cast("timestamp")
+    """ISO-8601 text (with its zone, e.g. a trailing 'Z') as a timestamp.
+
+    Anything else is null, also what Spark would take for a year or a time of today.
+    """
+    return F.when(_col(text).rlike(ISO_INSTANT), _col(text).try_cast("timestamp"))
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -106,13 +113,3 @@ def log_return(price: Column, prev_price: Column, day: Column, prev_day: Column)
     and both prices are positive; null otherwise."""
     ok = (prev_day == F.date_sub(day, 1)) & (price > 0) & (prev_price > 0)
     return F.when(ok, F.ln(price / prev_price))
-
-
-def null_safe_differs(a: Column, b: Column) -> Column:
-    """True when two values differ, treating null as equal only to null."""
-    return ~a.eqNullSafe(b)
-
-
-def sorted_text_array(values: Column) -> Column:
-    """Sort an array of strings by code point (Spark's binary string order)."""
-    return F.array_sort(values)

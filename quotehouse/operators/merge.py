@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotehouse.sources.schemas import RAW_MARKET_COLUMNS
 from quotehouse.sources.tables import read_evolving
@@ -51,6 +52,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path`` and holds anything (markers do not count)."""
+    if not path_exists(spark, path):
+        return False
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    entries = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(jvm_path)
+    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table under its declared schema; without any file it is empty."""
+    found = (spark.read.schema(schema).parquet(path) if has_data(spark, path)
+             else spark.createDataFrame([], schema))
+    return found.select(*schema.fieldNames())
+
+
 def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str,
                       keys: list[str], partition_col: str = "snapshot_date",
                       dates: list | None = None) -> None:
@@ -65,13 +82,14 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str,
         dates = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not dates:
         return
-    if path_exists(spark, target):
+    if has_data(spark, target):
         stored = read_evolving(spark, target).where(F.col(partition_col).isin(dates))
         survivors = stored.join(batch.select(*keys), keys, "left_anti")
         out = survivors.unionByName(batch, allowMissingColumns=True)
     else:
         out = batch
-    (out.repartition(partition_col)
+    # A rebalance gathers a date in few files, and splits it over tasks when it is large.
+    (out.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

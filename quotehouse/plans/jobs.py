@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotehouse.operators import analytics, fact, history, quality, quotes
-from quotehouse.operators.merge import merge_market_rows, upsert_partitions
+from quotehouse.operators.merge import merge_market_rows, read_stored, upsert_partitions
 from quotehouse.operators.pulls import METADATA, loadable_market_rows, market_outcomes
 from quotehouse.operators.runs import metadata_batches, run_days
 from quotehouse.operators.staging import (
@@ -33,7 +33,7 @@ from quotehouse.plans import daily_load, end_to_end, fact_table, history_runs
 from quotehouse.session import ensure_checkpoint_dir, new_output_path
 from quotehouse.sources.docs import parse_docs
 from quotehouse.sources.market import market_snapshot_scan as scan_op, parse_market_rows
-from quotehouse.sources.schemas import HISTORY_COLUMNS, RAW_MARKET_COLUMNS
+from quotehouse.sources.schemas import HISTORY_COLUMNS, RAW_MARKET_COLUMNS, RAW_MARKET_SCHEMA
 from quotehouse.sources.tables import Warehouse
 
 RUN_HOUR = 2
@@ -270,7 +270,7 @@ def merge_upsert(spark, root):
     out = new_output_path(spark, "raw_markets")
     merged = merge_market_rows(loadable_market_rows(_wh(spark, root))).select(*RAW_MARKET_COLUMNS)
     upsert_partitions(spark, merged, out, ["id", "snapshot_date"])
-    return spark.read.parquet(out).select(*RAW_MARKET_COLUMNS)
+    return read_stored(spark, out, RAW_MARKET_SCHEMA)
 
 
 def stg_markets(spark, root):

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from quotehouse.functions.columns import (
     iso_instant,
@@ -25,7 +26,6 @@ from quotehouse.functions.columns import (
     strict_whole,
 )
 from quotehouse.sources.schemas import (
-    CORRUPT,
     JSON_OPTIONS,
     MARKET_DOUBLE_FIELDS,
     MARKET_RANK_FIELD,
@@ -60,12 +60,25 @@ def parse_once(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(parsed)).alias(name))
 
 
+def parse_objects(df: DataFrame, name: str, schema: StructType) -> DataFrame:
+    """Add the JSON object in ``body`` as ``name``; null if the body is anything else.
+
+    The body is read as the only element of a list. Text after the object, a second
+    object or no object at all then break the list, which reading the object alone
+    would not notice.
+    """
+    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), ArrayType(schema), JSON_OPTIONS)
+    return (parse_once(df, "_listed", listed)
+            .withColumn(name, F.when(F.size("_listed") == 1, F.get("_listed", F.lit(0))))
+            .drop("_listed"))
+
+
 def parse_market_rows(rows: DataFrame) -> DataFrame:
     """Typed view of landed market rows; keeps every landed column as well.
 
     ``snapshot_date`` becomes a date (the label); ``label`` keeps the text.
     """
-    parsed = parse_once(rows, "_j", F.from_json(F.col("body"), market_body_schema(), JSON_OPTIONS))
+    parsed = parse_objects(rows, "_j", market_body_schema())
 
     def j(name: str) -> Column:
         return F.col("_j").getField(name)
@@ -80,7 +93,7 @@ def parse_market_rows(rows: DataFrame) -> DataFrame:
     # columns need no extra guard; leaving them unconditional lets Spark
     # evaluate each shared subexpression once per row.
     roi = F.from_json(j("roi"), ROI_SCHEMA)
-    is_object = F.col("body").isNotNull() & j(CORRUPT).isNull()
+    is_object = F.col("_j").isNotNull()
     ident = json_text(j("id"))
     id_ok = is_object & ident.isNotNull()
 

@@ -37,7 +37,8 @@ MARKET_DECLARED_FIELDS = [
 ]
 
 CORRUPT = "_corrupt_record"
-JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
+                "allowSingleQuotes": "false"}
 
 
 def market_body_schema() -> StructType:
@@ -46,8 +47,7 @@ def market_body_schema() -> StructType:
     Text fields are read as variants so a JSON string can be told apart from
     a number; numeric fields are captured as raw text and typed by the strict
     rules in ``quotehouse.functions``; every field accepts any JSON value so
-    one odd field never spoils the rest of the object. The corrupt-record
-    column is filled exactly when the body is not a JSON object.
+    one odd field never spoils the rest of the object.
     """
     fields = [StructField(name, VariantType()) for name in MARKET_TEXT_FIELDS]
     fields += [StructField(name, StringType())
@@ -57,7 +57,6 @@ def market_body_schema() -> StructType:
         StructField("last_updated", StringType()),
         StructField("tags", VariantType()),
         StructField("price_change_percentage_1h_in_currency", VariantType()),
-        StructField(CORRUPT, StringType()),
     ]
     return StructType(fields)
 
@@ -79,7 +78,6 @@ def doc_body_schema() -> StructType:
         StructField("market_cap_rank", StringType()),
         StructField("market_data", StringType()),
         StructField("last_updated", StringType()),
-        StructField(CORRUPT, StringType()),
     ])
 
 
@@ -91,11 +89,19 @@ MARKET_DATA_SCHEMA = StructType([
 ])
 
 # Columns of the raw market table kept by the merge, in order.
-RAW_MARKET_COLUMNS = [
-    "id", "snapshot_date", "pull_id", "current_price", "market_cap",
-    "market_cap_rank", "total_volume", "circulating_supply",
-    "price_change_percentage_24h", "last_updated",
-]
+RAW_MARKET_SCHEMA = StructType([
+    StructField("id", StringType()),
+    StructField("snapshot_date", DateType()),
+    StructField("pull_id", LongType()),
+    StructField("current_price", DoubleType()),
+    StructField("market_cap", DoubleType()),
+    StructField("market_cap_rank", LongType()),
+    StructField("total_volume", DoubleType()),
+    StructField("circulating_supply", DoubleType()),
+    StructField("price_change_percentage_24h", DoubleType()),
+    StructField("last_updated", TimestampType()),
+])
+RAW_MARKET_COLUMNS = RAW_MARKET_SCHEMA.fieldNames()
 
 FACT_SCHEMA = StructType([
     StructField("coin_id", StringType()),
@@ -129,3 +135,10 @@ CHECKED_COLUMNS = ["symbol", "name", "categories", "max_supply", "market_cap_ran
 
 STAGED_METADATA_COLUMNS = ["coin_id", "symbol", "name", "categories", "max_supply", "last_updated"]
 ENRICHED_COLUMNS = STAGED_METADATA_COLUMNS + ["market_cap_rank", "market_cap_rank_bucket"]
+
+# Source rows of snapshot runs: the enriched metadata of each run.
+RUN_SOURCE_SCHEMA = StructType([
+    StructField("run_day", DateType()),
+    StructField("run_ts", TimestampType()),
+    *[HISTORY_SCHEMA[c] for c in ENRICHED_COLUMNS],
+])

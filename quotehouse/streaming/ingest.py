@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quotehouse.operators.merge import merge_market_rows, path_exists
+from quotehouse.operators.merge import merge_market_rows, read_stored
 from quotehouse.operators.pulls import market_pull_outcomes
 from quotehouse.session import ensure_checkpoint_dir, new_output_path
 from quotehouse.sources.docs import DOCS_CTES, parse_docs
 from quotehouse.sources.market import MERGE_UPSERT_SQL, parse_market_rows
-from quotehouse.sources.schemas import RAW_MARKET_COLUMNS
+from quotehouse.sources.schemas import RAW_MARKET_COLUMNS, RAW_MARKET_SCHEMA
 from quotehouse.sources.tables import Warehouse
 
 LATEST_DOC_COLUMNS = ["id", "symbol", "name", "categories", "max_supply", "last_updated",
@@ -56,7 +56,7 @@ def rebuild_dates(spark: SparkSession, buffer: DataFrame, pulls: DataFrame, labe
     for label in set(labels) - present:
         _delete_partition(spark, raw_path, "snapshot_date", label)
     if present:
-        (merged.repartition("snapshot_date").write.mode("overwrite")
+        (merged.hint("rebalance", "snapshot_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(raw_path))
 
     reason = (F.when(F.col("outcome") == "crashed", "crashed_pull")
@@ -120,12 +120,7 @@ def start_market_ingest(spark: SparkSession, landing: str, pulls: DataFrame, tar
 
 def read_raw(spark: SparkSession, target_dir: str) -> DataFrame:
     path = f"{target_dir}/raw_markets"
-    if not path_exists(spark, path):
-        return spark.createDataFrame(
-            [], "id string, snapshot_date date, pull_id bigint, current_price double, "
-                "market_cap double, market_cap_rank bigint, total_volume double, "
-                "circulating_supply double, price_change_percentage_24h double, last_updated timestamp")
-    return spark.read.parquet(path).select(*RAW_MARKET_COLUMNS)
+    return read_stored(spark, path, RAW_MARKET_SCHEMA)
 
 
 def stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
