@@ -135,7 +135,7 @@ def fit_language_model(labelled: DataFrame, max_docs: int = 6000, text: str = "t
             model = train([t.encode() for t in texts], list(langs))
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
 
-    fitted = sample.select("doc_id", "lang", "body").coalesce(1).mapInArrow(fit, "model binary")
+    fitted = sample.select("doc_id", "lang", "body").repartition(1).mapInArrow(fit, "model binary")
     found = fitted.first()
     return pickle.loads(found["model"]) if found else LanguageModel(
         [], np.zeros((1 << BUCKET_BITS, 0)), np.zeros(0), 1.0, 0.0)

@@ -60,7 +60,7 @@ def _pieces(ids: np.ndarray, size: int, with_ids: bool) -> Iterable[tuple[tuple,
     for start in range(0, len(ids), size):
         part = np.ascontiguousarray(ids[start:start + size], "<u4")
         yield ((start, len(part), zlib.crc32(part), len(ids),
-                *([part.tolist()] if with_ids else [])), len(part))
+                *([part.view(np.int32)] if with_ids else [])), len(part))
 
 
 def pack_documents(docs: DataFrame, definition: str, end_id: int, size: int = 2048,
