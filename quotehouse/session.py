@@ -45,7 +45,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "(or pass an explicit output path)")
