@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 #: Text bytes encoded at once in a task.
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 2 << 20
 #: Words remembered in a worker; beyond that it starts anew.
 WORDS_KEPT = 300_000
 #: White space next to a space: such texts cannot be cut at every space.
@@ -187,8 +187,8 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text",
             .mapInArrow(batches, "doc_id long, ids array<int>, starts array<int>"))
 
 
-def decode_ids(tokens: DataFrame, definition: str) -> DataFrame:
-    """Adds ``decoded`` (bytes) and ``text`` to a table with a column ``ids``.
+def decode_ids(tokens: DataFrame, definition: str, as_text: bool = True) -> DataFrame:
+    """Adds ``decoded`` (bytes) and, if ``as_text``, ``text`` to a table with a column ``ids``.
 
     Ids are turned into bytes first and into characters only as a whole, so characters
     split over tokens come back. A character cut off at either end of the ids, as in a
@@ -202,10 +202,14 @@ def decode_ids(tokens: DataFrame, definition: str) -> DataFrame:
             decoded = [None if ids is None else b"".join(map(table.__getitem__, ids.tolist()))
                        for ids in (i.values.to_numpy() if i.is_valid else None
                                    for i in frame.column("ids"))]
-            texts = [None if d is None else d.decode("utf-8", "replace") for d in decoded]
-            yield pa.RecordBatch.from_arrays(
-                [*frame.columns, pa.array(decoded, pa.binary()), pa.array(texts, pa.string())],
-                [*frame.schema.names, "decoded", "text"])
-
-    return tokens.select(schema.names).mapInArrow(
-        batches, schema.add("decoded", "binary").add("text", "string"))
+            found = frame.append_column("decoded", pa.array(decoded, pa.binary()))
+            if as_text:
+                texts = [None if d is None else d.decode("utf-8", "replace") for d in decoded]
+                found = found.append_column("text", pa.array(texts, pa.string()))
+            yield found
+
+    names = schema.names[:]
+    schema.add("decoded", "binary")
+    if as_text:
+        schema.add("text", "string")
+    return tokens.select(names).mapInArrow(batches, schema)
