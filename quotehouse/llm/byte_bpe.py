@@ -22,10 +22,13 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 #: Text bytes encoded at once in a task.
 BYTES_AT_ONCE = 2 << 20
 #: Words remembered in a worker; beyond that it starts anew.
-WORDS_KEPT = 300_000
-#: White space next to a space: such texts cannot be cut at every space.
-WIDE_SPACE = re.compile(r" \s|\s |^ | $")
+WORDS_KEPT = 1_000_000
+#: White space next to a space (or the mark below): such texts cannot be cut at every space.
+WIDE_SPACE = r"\x00| [\s\v\pZ\x{85}\x1C-\x1F]|[\s\v\pZ\x{85}\x1C-\x1F] |^ | $"
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
+LETTERS = re.compile(" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+")
+#: Signs after a letter are words of their own; a mark stands for the missing space.
+SIGNS, MARK = r"([A-Za-z])([.,;:!?)]+)", "\0"
 
 
 def byte_characters() -> list[str]:
@@ -80,43 +83,69 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are plain text
+        # Runs of letters need no pattern: their bytes go to the model as characters, in one
+        # text per thousand, with the character of a line end between them.
+        self.characters = dict(enumerate(byte_characters()))
+        self.runs = Tokenizer(self.tokenizer.model)
+        self.runs.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(self.characters[10])
+        self.widths = np.fromiter(map(len, _token_bytes(definition)), np.int64)
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[str, int] = {}
+        self.places = {"": 0}
         self.ids = np.empty(0, np.int32)
-        self.ends = np.zeros(1, np.int64)
+        self.ends = np.zeros(2, np.int64)
 
     def learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))
+        runs = [w for w in words if LETTERS.fullmatch(w)]
+        others = [w for w in words if not LETTERS.fullmatch(w)]
+        calls = ["\n".join(runs[i:i + 1000]).encode().decode("latin-1").translate(self.characters)
+                 for i in range(0, len(runs), 1000)]
+        found = [np.array(e.ids, np.int32) for encoded in (
+            self.runs.encode_batch_fast(calls, add_special_tokens=False),
+            self.tokenizer.encode_batch_fast(others, add_special_tokens=False)) for e in encoded]
+        flat = np.concatenate(found)
+        # Tokens cover the bytes of all words without a gap, which tells where each word ends.
+        words = runs + others
+        sizes = np.fromiter((len(w) if w.isascii() else len(w.encode()) for w in words), np.int64, len(words))
+        ends = np.searchsorted(np.cumsum(self.widths[flat]), np.cumsum(sizes)) + 1
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)),
                                strict=True))
         self.ids = np.concatenate([self.ids, flat])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the number of ids of each text."""
-        words: list[str] = []
-        ends = []
-        for text in texts:
-            if WIDE_SPACE.search(text):
-                words += WORD_START.split(text)
-            elif text:
-                first, *rest = text.split(" ")
-                words.append(first)
-                words += map(" ".__add__, rest)
-            ends.append(len(words))
-        if len(self.places) > WORDS_KEPT:
-            self.forget()
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+
+    def places_of(self, words: list[str]) -> np.ndarray:
+        """Where the ids of each word are kept; new words are encoded first."""
         if new := [w for w in dict.fromkeys(words) if w not in self.places]:
             self.learn(new)
-        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        starts, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number of ids of each text; none may be null."""
+        if len(self.places) > WORDS_KEPT:
+            self.forget()
+        wide = pa.compute.match_substring_regex(texts, WIDE_SPACE)
+        # Arrow cuts at the spaces and finds equal words, so that each is looked up once.
+        marked = pa.compute.replace_substring_regex(
+            pa.compute.if_else(wide, "", texts), SIGNS, rf"\1 {MARK}\2")
+        parts = pa.compute.split_pattern(marked, " ")
+        offsets, words = parts.offsets.to_numpy(), parts.flatten()
+        firsts = words.take(pa.array(offsets[:-1])).to_pylist()
+        words = words.dictionary_encode()
+        spaced = self.places_of([word[1:] if word.startswith(MARK) else " " + word
+                                 for word in words.dictionary.to_pylist()])
+        places = spaced[words.indices.to_numpy()]
+        places[offsets[:-1]] = self.places_of(firsts)  # no space in front of these
+        # Texts with wide space, empty so far, are put in word by word.
+        cut = [WORD_START.split(text) for text in texts.filter(wide).to_pylist()]
+        sizes = np.zeros(len(texts), np.int64)
+        sizes[wide.to_numpy(zero_copy_only=False)] = [len(words) for words in cut]
+        places = np.insert(places, np.repeat(offsets[:-1], sizes),
+                           self.places_of([word for words in cut for word in words]))
+        starts, lengths = self.ends[places], self.ends[places + 1] - self.ends[places]
         before = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])]
-        return ids, np.diff(before[np.array([0, *ends])])
+        return ids, np.diff(before[offsets + np.concatenate([[0], np.cumsum(sizes)])])
 
 
 @lru_cache(maxsize=2)
@@ -153,38 +182,43 @@ def _token_bytes(definition: str) -> list[bytes]:
     return token_bytes(definition)
 
 
+def _character_starts(texts: pa.StringArray, widths: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Character offsets, in its text, of tokens that cover all texts without a gap.
+
+    A byte's character is the number of bytes before it that begin one.
+    """
+    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+    begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80, dtype=np.int64)])
+    places = np.concatenate([[0], np.cumsum(widths)])
+    characters = begins[np.minimum(places[:-1] + 1, len(data))] - 1
+    return characters - np.repeat(begins[places[ends[:-1]]], np.diff(ends))
+
+
 def encode_texts(docs: DataFrame, definition: str, text: str = "text",
-                 doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id``, token ``ids`` and the character offset ``starts`` of each token.
+                 doc_id: str = "doc_id", with_starts: bool = True) -> DataFrame:
+    """``doc_id``, token ``ids`` and, if wanted, the character offset ``starts`` of each token.
 
     A token that begins inside a character has the offset of that character. Null and
     empty texts have no tokens; repeated rows each get their row.
     """
     def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition)
-        widths = np.fromiter(map(len, _token_bytes(definition)), np.int64)
         for frame in frames:
             for part in text_slices(frame, "body"):
                 body = pa.compute.fill_null(part.column("body"), "")
-                ids, lengths = encoder.encode(body.to_pylist())
-                # Tokens cover the bytes of all texts without a gap; a byte's character is
-                # the number of bytes before it that begin one.
-                data = np.frombuffer(b"".join(body.cast(pa.binary()).to_pylist()), np.uint8)
-                begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80, dtype=np.int64)])
-                places = np.concatenate([[0], np.cumsum(widths[ids])])
-                characters = begins[np.minimum(places[:-1] + 1, len(data))] - 1
+                ids, lengths = encoder.encode(body)
                 ends = np.concatenate([[0], np.cumsum(lengths)])
-                first = begins[places[ends[:-1]]]
-                starts = characters - np.repeat(first, lengths)
-                offsets = pa.array(ends, pa.int32())
+                lists = {"ids": ids}
+                if with_starts:
+                    lists["starts"] = _character_starts(body, encoder.widths[ids], ends)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"),
-                     pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())),
-                     pa.ListArray.from_arrays(offsets, pa.array(starts, pa.int32()))],
-                    ["doc_id", "ids", "starts"])
+                     *(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+                       for values in lists.values())], ["doc_id", *lists])
 
+    schema = "doc_id long, ids array<int>" + ", starts array<int>" * with_starts
     return (docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("body"))
-            .mapInArrow(batches, "doc_id long, ids array<int>, starts array<int>"))
+            .mapInArrow(batches, schema))
 
 
 def decode_ids(tokens: DataFrame, definition: str, as_text: bool = True) -> DataFrame:

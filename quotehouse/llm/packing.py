@@ -94,8 +94,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, size: int = 20
 
         for frame in frames:
             for part in text_slices(frame, "body"):
-                texts = pa.compute.fill_null(part.column("body"), "").to_pylist()
-                ids, lengths = encoder.encode(texts)
+                ids, lengths = encoder.encode(pa.compute.fill_null(part.column("body"), ""))
                 closed, end = [], 0
                 for doc, n in zip(part.column("doc_id").to_pylist(), lengths, strict=True):
                     own = np.append(ids[end:end + n], end_id)
