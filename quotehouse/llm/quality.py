@@ -1,93 +1,66 @@
 """Text quality by the perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney n-gram model over characters, which are
-folded into 32 classes. There are at most 32**4 different n-grams, so the counts that all
-executors make together fit into one small table whatever the size of the corpus, and so
-do the probabilities that every task looks up. A document is good if its perplexity is
-not above a quantile of the trusted documents in its language.
+The model is an interpolated modified Kneser-Ney n-gram model over bytes. Its counts are
+tables that grow with the corpus, and probabilities come from joins with them. Documents
+are dealt into shards: only the distinct n-grams of a shard are joined with the model, not
+those of every document, and come back to the shard's texts. A document is good if its
+perplexity is not above a quantile of the trusted documents in its language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotehouse.llm.tables import as_row, stored, with_results
 
-ORDER = 4
-CLASSES = 32
-#: Characters scored at once; bounds the memory that a very long text needs.
-BYTES_AT_ONCE = 1 << 20
-
-
-def character_classes() -> np.ndarray:
-    """The class of each byte: A-Z as a-z, then space, line end, digit, stop, sign, beyond ASCII."""
-    classes = np.full(256, 30, np.int64)
-    for byte in range(256):
-        character = chr(byte).lower()
-        if byte >= 0x80:
-            classes[byte] = 31
-        elif "a" <= character <= "z":
-            classes[byte] = ord(character) - ord("a")
-        elif character in " \t":
-            classes[byte] = 26
-        elif character in "\n\r":
-            classes[byte] = 27
-        elif character.isdigit():
-            classes[byte] = 28
-        elif character in ".,;:!?'\"":
-            classes[byte] = 29
-    return classes
-
-
-BYTE_CLASSES = character_classes()
+ORDER = 5
+#: Text bytes looked at once; bounds the memory that a very long text needs.
+BYTES_AT_ONCE = 1 << 22
+#: Text bytes in a shard, on average.
+SHARD_BYTES = 1 << 24
 
 
 def ngrams(text: bytes) -> Iterator[np.ndarray]:
-    """Numbers of the n-grams that end at each character; a text begins after line ends."""
-    before = np.full(ORDER - 1, BYTE_CLASSES[10])
+    """The n-gram that ends at each byte, as a number; a text begins after line ends.
+
+    A-Z count as a-z.
+    """
+    before = b"\n" * (ORDER - 1)
     for start in range(0, len(text), BYTES_AT_ONCE):
-        part = BYTE_CLASSES[np.frombuffer(text[start:start + BYTES_AT_ONCE], np.uint8)]
-        classes = np.concatenate([before, part])
-        before = classes[-(ORDER - 1):]
-        grams = np.zeros(len(part), np.int64)
-        for k in range(ORDER):
-            grams = grams * CLASSES + classes[k:k + len(part)]
+        part = before + text[start:start + BYTES_AT_ONCE].lower()
+        before = part[-(ORDER - 1):]
+        data = np.frombuffer(part, np.uint8).astype(np.int64)
+        grams = data[:len(data) - ORDER + 1]
+        for k in range(1, ORDER):
+            grams = (grams << 8) | data[k:len(data) - ORDER + 1 + k]
         yield grams
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Discounts for counts of 0, 1, 2 and 3 or more, from how many n-grams have 1 to 4."""
-    n = [max(1, int((counts == c).sum())) for c in range(1, 5)]
-    y = n[0] / (n[0] + 2 * n[1])
-    found = [0.0, 1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]]
-    # Never nothing, or a small corpus would leave no probability for what it lacks.
-    return np.clip(found, [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
+def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of several counts with their sums."""
+    grams, counts = (np.concatenate(c) for c in zip(*parts, strict=True))
+    distinct, places = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(places, counts, len(distinct)).astype(np.int64)
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Probability of every n-gram's last character after the others, from counts by number.
-
-    The highest order uses the counts themselves, lower ones the number of different
-    characters in front. What discounting takes away goes to the next lower order.
-    """
-    table = counts.reshape((CLASSES,) * ORDER).astype(np.float64)
-    levels = [table]
-    for _ in range(ORDER - 1):
-        levels.append((levels[-1] > 0).sum(axis=0).astype(np.float64))
-    lower = np.full(CLASSES, 1 / CLASSES)
-    for level in reversed(levels):
-        taken = _discounts(level)[np.minimum(level, 3).astype(np.int64)]
-        total = level.sum(axis=-1, keepdims=True)
-        seen = np.maximum(total, 1)
-        own = np.maximum(level - taken, 0) / seen
-        rest = np.where(total > 0, taken.sum(axis=-1, keepdims=True) / seen, 1.0)
-        lower = own + rest * lower  # the lower order has one axis less, in front
-    return lower.ravel()
+def batch_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct n-grams with their counts, for each few megabytes of texts."""
+    waiting, size = [], 0
+    for text in texts:
+        for grams in ngrams(text.as_buffer().to_pybytes() if text.is_valid else b""):
+            waiting.append(grams)
+            size += len(grams)
+            if size >= BYTES_AT_ONCE:
+                yield np.unique(np.concatenate(waiting), return_counts=True)
+                waiting, size = [], 0
+    if waiting:
+        yield np.unique(np.concatenate(waiting), return_counts=True)
 
 
 def ngram_counts(texts: DataFrame) -> DataFrame:
@@ -95,18 +68,98 @@ def ngram_counts(texts: DataFrame) -> DataFrame:
     column = texts.columns[0]
 
     def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CLASSES**ORDER, np.int64)
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
         for frame in frames:
-            for text in frame.column(column):
-                if text.is_valid:
-                    for grams in ngrams(text.as_buffer().to_pybytes()):
-                        np.add.at(counts, grams, 1)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
+            for found in batch_counts(frame.column(column)):
+                parts.append(found)
+                if len(parts) == 16:
+                    parts = [_counted(parts)]
+                    if len(parts[0][0]) > BYTES_AT_ONCE:  # passed on, so that memory stays bounded
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, parts.pop())], ["gram", "n"])
+        if parts:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _counted(parts))], ["gram", "n"])
 
     return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def _discount(counts: DataFrame) -> Column:
+    """Discount for ``n`` of 1, 2 and 3 or more, from how many n-grams have counts of 1 to 4."""
+    row = counts.agg(*[F.count_if(F.col("n") == c) for c in range(1, 5)]).first()
+    n = [max(1, found) for found in row]
+    y = n[0] / (n[0] + 2 * n[1])
+    # Never nothing, or a small corpus would leave no probability for what it lacks.
+    first, second, more = (min(max(0.1, k - (k + 1) * y * n[k] / n[k - 1]), k) for k in (1, 2, 3))
+    return F.when(F.col("n") == 1, first).when(F.col("n") == 2, second).otherwise(more)
+
+
+def kneser_ney(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``gram`` and ``chance`` of its last byte after the others, for each ``gram`` of ``wanted``.
+
+    ``counts`` has ``gram`` and ``n``. The highest order uses the counts themselves, lower ones
+    the number of different bytes in front. What discounting takes away goes to the next lower
+    order, and at last to all 256 bytes alike.
+    """
+    levels = [(counts, wanted.select("gram").distinct())]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1)).alias("gram")
+        higher, asked = levels[-1]
+        levels.append((stored(higher.groupBy(shorter).agg(F.count("*").alias("n")), "ngram_counts"),
+                       asked.select(shorter).distinct()))
+    chances = None
+    for order, (seen, asked) in enumerate(reversed(levels), 1):
+        taken = _discount(seen)
+        seen = seen.withColumn("taken", taken)
+        contexts = seen.groupBy(F.shiftright("gram", 8).alias("context")).agg(
+            F.sum("n").alias("total"), F.sum("taken").alias("left"))
+        rows = (asked.withColumn("context", F.shiftright("gram", 8))
+                .join(seen, "gram", "left").join(contexts, "context", "left"))
+        if chances is None:
+            rows = rows.withColumn("lower", F.lit(1 / 256))
+        else:
+            rows = (rows.withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1)))
+                    .join(chances.select(F.col("gram").alias("shorter"), F.col("chance").alias("lower")),
+                          "shorter"))
+        own = F.coalesce(F.col("n") - F.col("taken"), F.lit(0.0))
+        chance = F.when(F.col("total").isNull(), F.col("lower")).otherwise(
+            (own + F.col("left") * F.col("lower")) / F.col("total"))
+        chances = stored(rows.select("gram", chance.alias("chance")), "ngram_chances")
+    return chances
+
+
+def _perplexities(texts: pa.Table, chances: pa.Table) -> pa.Table:
+    """The texts of a shard with ``perplexity`` instead of ``body``."""
+    grams = chances["gram"].to_numpy()
+    order = np.argsort(grams)
+    grams, surprise = grams[order], -np.log(chances["chance"].to_numpy()[order])
+    found = []
+    for body in texts["body"]:
+        data = body.as_buffer().to_pybytes() if body.is_valid else b""
+        total = sum(float(surprise[np.searchsorted(grams, part)].sum()) for part in ngrams(data))
+        found.append(float(np.exp(total / len(data))) if data else None)
+    return texts.drop_columns(["shard", "body"]).append_column("perplexity", pa.array(found, pa.float64()))
+
+
+def perplexities(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """``texts`` (``doc_key``, ``body`` and others) with ``perplexity`` under the model instead of ``body``."""
+    chances = kneser_ney(counts, ngram_counts(texts.select("body")))
+    size = texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    shards = F.pmod("doc_key", F.lit(max(1, ceil(size / SHARD_BYTES)))).alias("shard")
+    dealt = texts.select("*", shards).repartition("shard")
+
+    def distinct(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in frames:
+            numbers = frame.column("shard").to_numpy()
+            for shard in np.unique(numbers):
+                for grams, _ in batch_counts(frame.column("body").filter(pa.array(numbers == shard))):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(grams), shard)), pa.array(grams)], ["shard", "gram"])
+
+    # The shuffle of the texts serves both sides.
+    looked_up = dealt.mapInArrow(distinct, "shard long, gram long").distinct().join(chances, "gram")
+    schema = texts.drop("body").schema.add("perplexity", "double")
+    return dealt.groupBy("shard").cogroup(looked_up.groupBy("shard")).applyInArrow(_perplexities, schema)
+
+
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99,
                   text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> DataFrame:
     """Adds ``perplexity``, ``limit`` and ``good`` to every document.
@@ -120,33 +173,20 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     * Input columns of these names are replaced, all others kept, and so is every row.
     """
     trusted = trusted_ids.select(trusted_ids[0].alias("doc_id")).dropna().distinct()
-    rows = as_row(docs, doc_id=docs[doc_id], body=docs[text], lang=docs[lang])
-    counted = ngram_counts(rows.select("doc_id", "body").join(trusted, "doc_id", "left_semi")
-                           .select("body")).collect()  # one row per n-gram, 32**4 at most
-    counts = np.zeros(CLASSES**ORDER, np.int64)
-    counts[[r["gram"] for r in counted]] = [r["n"] for r in counted]
-    surprise = -np.log(kneser_ney(counts)).astype(np.float32)
-
-    def score(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in frames:
-            found = []
-            for body in frame.column("body"):
-                data = body.as_buffer().to_pybytes() if body.is_valid else b""
-                total = sum(float(surprise[grams].sum(dtype=np.float64)) for grams in ngrams(data))
-                found.append(float(np.exp(total / len(data))) if data else None)
-            yield frame.drop_columns("body").append_column("perplexity", pa.array(found, pa.float64()))
-
-    def scores(texts: DataFrame) -> DataFrame:
-        return texts.mapInArrow(score, texts.drop("body").schema.add("perplexity", "double"))
-
-    scored = scores(rows)
-    known = stored(scores(rows.drop("row").join(trusted, "doc_id", "left_semi")), "perplexities")
+    key = F.xxhash64(docs[doc_id], docs[text])
+    texts = docs.select(docs[doc_id].alias("doc_id"), docs[lang].alias("lang"), key.alias("doc_key"),
+                        docs[text].alias("body"))
+    counts = stored(ngram_counts(texts.join(trusted, "doc_id", "left_semi").select("body")), "ngram_counts")
+    scores = stored(perplexities(texts, counts), "perplexities")
+    known = scores.join(trusted, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall = known.agg(limit).first()[0]
-    limits = stored(known.where("lang IS NOT NULL").groupBy("lang").agg(limit.alias("limit")), "limits")
-    limits = limits.withColumnRenamed("lang", "known_lang")
-    judged = scored.join(limits, scored["lang"] == limits["known_lang"], "left").withColumn(
-        "limit", F.coalesce("limit", F.lit(float("inf") if overall is None else overall)))
+    limits = stored(known.where("lang IS NOT NULL").groupBy(F.col("lang").alias("known_lang"))
+                    .agg(limit.alias("limit")), "limits")
+    by_key = scores.groupBy("doc_key").agg(F.max("perplexity").alias("perplexity"))
+    judged = (as_row(docs, doc_key=key, lang=docs[lang]).join(by_key, "doc_key")
+              .join(limits, F.col("lang") == F.col("known_lang"), "left")
+              .withColumn("limit", F.coalesce("limit", F.lit(float("inf") if overall is None else overall))))
     return with_results(judged, docs.columns, {
         "perplexity": F.col("perplexity"), "limit": F.col("limit"),
         "good": F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False))})
