@@ -9,15 +9,17 @@ perplexity is not above a quantile of the trusted documents in its language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotehouse.llm.tables import as_row, stored, with_results
+from quotehouse.llm.tables import as_row, packed_texts, stored, with_results
 
 ORDER = 5
 #: Text bytes looked at once; bounds the memory that a very long text needs.
@@ -49,11 +51,11 @@ def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
     return distinct, np.bincount(places, counts, len(distinct)).astype(np.int64)
 
 
-def batch_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def batch_counts(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct n-grams with their counts, for each few megabytes of texts."""
     waiting, size = [], 0
     for text in texts:
-        for grams in ngrams(text.as_buffer().to_pybytes() if text.is_valid else b""):
+        for grams in ngrams(text):
             waiting.append(grams)
             size += len(grams)
             if size >= BYTES_AT_ONCE:
@@ -70,7 +72,7 @@ def ngram_counts(texts: DataFrame) -> DataFrame:
     def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[tuple[np.ndarray, np.ndarray]] = []
         for frame in frames:
-            for found in batch_counts(frame.column(column)):
+            for found in batch_counts(t.as_buffer().to_pybytes() for t in frame.column(column) if t.is_valid):
                 parts.append(found)
                 if len(parts) == 16:
                     parts = [_counted(parts)]
@@ -127,30 +129,33 @@ def kneser_ney(counts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _perplexities(texts: pa.Table, chances: pa.Table) -> pa.Table:
-    """The texts of a shard with ``perplexity`` instead of ``body``."""
-    grams = chances["gram"].to_numpy()
-    order = np.argsort(grams)
-    grams, surprise = grams[order], -np.log(chances["chance"].to_numpy()[order])
+    """The texts of a shard with ``perplexity`` instead of ``packed``."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    grams = pd.Index(chances["gram"].to_numpy())
+    surprise = -np.log(chances["chance"].to_numpy())
     found = []
-    for body in texts["body"]:
-        data = body.as_buffer().to_pybytes() if body.is_valid else b""
-        total = sum(float(surprise[np.searchsorted(grams, part)].sum()) for part in ngrams(data))
+    for packed in texts["packed"]:
+        data = unpack(packed.as_buffer())
+        total = sum(float(surprise[grams.get_indexer(part)].sum()) for part in ngrams(data))
         found.append(float(np.exp(total / len(data))) if data else None)
-    return texts.drop_columns(["shard", "body"]).append_column("perplexity", pa.array(found, pa.float64()))
+    return texts.drop_columns(["shard", "packed"]).append_column("perplexity", pa.array(found, pa.float64()))
 
 
 def perplexities(texts: DataFrame, counts: DataFrame) -> DataFrame:
     """``texts`` (``doc_key``, ``body`` and others) with ``perplexity`` under the model instead of ``body``."""
-    chances = kneser_ney(counts, ngram_counts(texts.select("body")))
+    chances = kneser_ney(counts, stored(ngram_counts(texts.select("body")), "all_ngrams"))
     size = texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     shards = F.pmod("doc_key", F.lit(max(1, ceil(size / SHARD_BYTES)))).alias("shard")
-    dealt = texts.select("*", shards).repartition("shard")
+    body = F.coalesce("body", F.lit("")).cast("binary")
+    dealt = packed_texts(texts.withColumn("body", body)).select("*", shards).repartition("shard")
 
     def distinct(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for frame in frames:
             numbers = frame.column("shard").to_numpy()
             for shard in np.unique(numbers):
-                for grams, _ in batch_counts(frame.column("body").filter(pa.array(numbers == shard))):
+                packed = frame.column("packed").filter(pa.array(numbers == shard))
+                for grams, _ in batch_counts(unpack(p.as_buffer()) for p in packed):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(grams), shard)), pa.array(grams)], ["shard", "gram"])
 

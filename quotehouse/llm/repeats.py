@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotehouse.llm.tables import stored, with_results
+from quotehouse.llm.tables import packed_texts, stored, with_results
 
 ANCHOR_BYTES = 64
 #: Bytes of a text refined at once; a very long text is taken in parts that overlap.
@@ -95,17 +95,6 @@ def groups_of_strings(run: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         ids.view(np.int64)
 
 
-def _packed_texts(rows: DataFrame) -> DataFrame:
-    """``doc_key`` and compressed ``packed`` bytes: texts are shuffled twice."""
-    def pack(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(3).compress
-        for frame in frames:
-            packed = pa.array(map(compress, frame.column("body").to_pylist()), pa.binary())
-            yield frame.drop_columns("body").append_column("packed", packed)
-
-    return rows.mapInArrow(pack, rows.drop("body").schema.add("packed", "binary"))
-
-
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``doc_key`` and ``spans`` (start, strings): starts of repeated strings in ``texts``."""
     def runs(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +146,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                     ["doc_key", "start", "strings", "anchor", "single", "shared", "block", "ids"])
 
     followed = stored(
-        _packed_texts(texts).dropDuplicates(["doc_key"]).join(wanted, "doc_key").mapInArrow(
+        packed_texts(texts).dropDuplicates(["doc_key"]).join(wanted, "doc_key").mapInArrow(
             follow, "doc_key long, start long, strings long, anchor long, single boolean, shared long, "
                     "block long, ids array<long>"), "string_groups")
     # Again, buckets of one drop out and groups that are equal as a whole are done.
@@ -223,6 +212,6 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text",
                 ["row", "kept", "n_bytes", "n_removed", "removed"])
 
     schema = StructType([*rows.select("row").schema, *StructType.fromDDL(results)])
-    joined = _packed_texts(rows).join(spans, "doc_key", "left").select("row", "packed", "spans")
+    joined = packed_texts(rows).join(spans, "doc_key", "left").select("row", "packed", "spans")
     return with_results(joined.mapInArrow(cut, schema), others,
                         {c: F.col(c) for c in ("kept", "n_bytes", "n_removed", "removed")})

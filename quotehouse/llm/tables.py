@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed_texts(rows: DataFrame) -> DataFrame:
+    """``rows`` with compressed ``packed`` bytes instead of ``body`` (binary), for a smaller shuffle."""
+    def pack(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(3).compress
+        for frame in frames:
+            packed = pa.array(map(compress, frame.column("body").to_pylist()), pa.binary())
+            yield frame.drop_columns("body").append_column("packed", packed)
+
+    return rows.mapInArrow(pack, rows.drop("body").schema.add("packed", "binary"))
+
+
 def as_row(df: DataFrame, **extra: Column) -> DataFrame:
     """The whole input row in one column ``row``, beside the operator's own columns.
 
