@@ -170,6 +170,27 @@ def integrity_problems(history: DataFrame) -> DataFrame:
             .select("coin_id", "problem", F.col("versions").cast("bigint")))
 
 
+def repair_versions(history: DataFrame) -> DataFrame:
+    """The history with at most one version of an asset in force at any time.
+
+    Versions that were never in force are left out, and a version ends at the latest where
+    the asset's next one begins. ``was_valid_to`` keeps the stored end beside the repaired one.
+    """
+    in_force = history.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    following = F.lead("valid_from").over(Window.partitionBy("coin_id").orderBy("valid_from"))
+    return in_force.select(*HISTORY_COLUMNS, F.col("valid_to").alias("was_valid_to")).withColumn(
+        "valid_to", F.least("valid_to", following))  # nulls do not count
+
+
+def repaired_versions(history: DataFrame, repaired: DataFrame) -> DataFrame:
+    """``coin_id``, ``valid_from``, ``valid_to`` and ``repair`` of the versions changed or left out."""
+    changed = repaired.where(~F.col("valid_to").eqNullSafe(F.col("was_valid_to"))).select(
+        "coin_id", "valid_from", F.col("was_valid_to").alias("valid_to"), F.lit("ended earlier").alias("repair"))
+    left_out = history.where("valid_to <= valid_from").select(
+        "coin_id", "valid_from", "valid_to", F.lit("left out").alias("repair"))
+    return changed.unionByName(left_out)
+
+
 def dimension_churn(history: DataFrame, as_of: dt.datetime | None = None, days: int = 14) -> DataFrame:
     """Recent changes per checked column among coins whose open version is top-100."""
     spark = history.sparkSession
@@ -322,3 +343,14 @@ FROM (VALUES ('symbol'), ('name'), ('categories'), ('max_supply'), ('market_cap_
 LEFT JOIN ch USING (column_name)
 GROUP BY c.column_name
 """
+
+HISTORY_REPAIR_SQL = """
+WITH in_force AS (
+    SELECT *, lead(valid_from) OVER (PARTITION BY coin_id ORDER BY valid_from) AS following
+    FROM coin_versions WHERE valid_to IS NULL OR valid_to > valid_from)
+SELECT coin_id, symbol, name, categories, max_supply, last_updated, market_cap_rank,
+       market_cap_rank_bucket, valid_from,
+       CASE WHEN following IS NOT NULL AND (valid_to IS NULL OR valid_to > following)
+            THEN following ELSE valid_to END AS valid_to
+FROM in_force
+"""

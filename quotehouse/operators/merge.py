@@ -15,7 +15,10 @@ the same table, and a key is never removed by a later pull that lacks it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +49,27 @@ def merge_market_rows(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
     )
 
 
+REVISED = ["current_price", "market_cap", "market_cap_rank", "total_volume"]
+
+
+def market_revisions(rows: DataFrame) -> DataFrame:
+    """Every set of values an asset had on a date, with the time in which it was the known one.
+
+    ``rows`` are as for ``merge_market_rows``. Each pull counts with its winning row; a
+    revision starts where price, cap, rank or volume differ from the pull before. The window
+    holds one narrow row per pull of an asset on one date.
+    """
+    best = F.max(F.struct("last_updated", "body", *REVISED)).alias("w")
+    per_pull = rows.groupBy("id", "snapshot_date", "started_at", "pull_id").agg(best).select(
+        "id", "snapshot_date", "started_at", "pull_id", *[f"w.{c}" for c in REVISED])
+    order = Window.partitionBy("id", "snapshot_date").orderBy("started_at", "pull_id")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.lag(c).over(order)) for c in REVISED])
+    first = F.row_number().over(order) == 1
+    return (per_pull.withColumn("starts", first | ~same).where("starts").select(
+        "id", "snapshot_date", F.row_number().over(order).cast("long").alias("revision"), "pull_id", *REVISED,
+        F.col("started_at").alias("known_from"), F.lead("started_at").over(order).alias("known_to")))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -65,7 +89,7 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """A stored table under its declared schema; without any file it is empty."""
     found = (spark.read.schema(schema).parquet(path) if has_data(spark, path)
              else spark.createDataFrame([], schema))
-    return found.select(*schema.fieldNames())
+    return found.select(*["`" + name.replace("`", "``") + "`" for name in schema.fieldNames()])
 
 
 def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str,

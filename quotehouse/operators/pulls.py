@@ -103,7 +103,26 @@ def loadable_market_rows(wh: Warehouse) -> DataFrame:
     return rows.join(loaded_market_pulls(wh).drop("pull_label"), "pull_id")
 
 
-def usable_docs(wh: Warehouse) -> DataFrame:
-    """Parsed usable documents of every metadata pull, with the pull's start time."""
-    pulls = wh.pulls.where(F.col("resource") == METADATA).select("pull_id", "started_at")
-    return parse_docs(wh.coin_docs).where(F.col("doc_ok")).join(pulls, "pull_id")
+def loadable_pull(wh: Warehouse, pull_id: int | None = None) -> dict | None:
+    """``started_at``, ``pull_id`` and ``day`` (the tables of its label) of a loadable market pull.
+
+    Without ``pull_id`` that is the last one started. Labels are tried by their last start,
+    so usually one day is parsed. None if there is no such pull.
+    """
+    pulls = wh.pulls.where(F.col("resource") == MARKETS)
+    if pull_id is not None:
+        pulls = pulls.where(F.col("pull_id") == F.lit(pull_id))
+    # One label per landed day.
+    labels = pulls.groupBy("snapshot_date").agg(F.max("started_at").alias("last")).collect()
+    best = None
+    for label, last in sorted(labels, key=lambda r: r["last"], reverse=True):
+        if best and last < best["started_at"]:
+            break
+        day = wh.labelled(label, label)
+        loaded = loaded_market_pulls(day)
+        if pull_id is not None:
+            loaded = loaded.where(F.col("pull_id") == F.lit(pull_id))
+        found = loaded.agg(F.max(F.struct("started_at", "pull_id")).alias("p")).first()["p"]
+        if found and (best is None or tuple(found) > (best["started_at"], best["pull_id"])):
+            best = {**found.asDict(), "day": day}
+    return best

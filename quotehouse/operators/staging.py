@@ -16,12 +16,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotehouse.functions.columns import rank_bucket
+from quotehouse.functions.columns import label_date, rank_bucket
 from quotehouse.operators.merge import merge_market_rows
 from quotehouse.operators.pulls import (
+    MARKETS,
     METADATA,
     loaded_market_pulls,
-    market_outcomes,
 )
 from quotehouse.sources.docs import DOCS_CTES, SLIM_COLUMNS, parse_docs
 from quotehouse.sources.market import LANDED_MARKET_ROWS_SQL, parse_market_rows
@@ -37,20 +37,12 @@ def _ts(value: dt.datetime | None):
     return None if value is None else F.lit(value).cast("timestamp")
 
 
-def raw_markets(wh: Warehouse, before: dt.datetime | None = None,
-                label: str | None = None) -> DataFrame:
-    """The raw market table: merge of loadable pulls (started before ``before``).
-
-    ``label`` restricts the scan to one label date; the filter reaches the
-    Parquet reader because labels are stored as ISO text.
-    """
-    rows = wh.market_rows
-    if label is not None:
-        rows = rows.where(F.col("snapshot_date") == F.lit(label))
+def raw_markets(wh: Warehouse, before: dt.datetime | None = None) -> DataFrame:
+    """The raw market table: merge of loadable pulls (started before ``before``)."""
     pulls = loaded_market_pulls(wh).drop("pull_label")
     if before is not None:
         pulls = pulls.where(F.col("started_at") < _ts(before))
-    return merge_market_rows(parse_market_rows(rows).join(pulls, "pull_id"))
+    return merge_market_rows(parse_market_rows(wh.market_rows).join(pulls, "pull_id"))
 
 
 def stg_markets(raw: DataFrame) -> DataFrame:
@@ -73,12 +65,19 @@ def newest_label(wh: Warehouse, before: dt.datetime | None = None) -> str | None
 
     Every loadable pull contributes at least one key under its label, so this
     equals the raw table's newest ``snapshot_date`` without merging anything.
+    Labels are tried from the newest on, so usually one day is parsed.
     """
-    loaded = market_outcomes(wh).where(F.col("outcome") == "loaded")
+    pulls = wh.pulls.where((F.col("resource") == MARKETS) & label_date("snapshot_date").isNotNull())
     if before is not None:
-        loaded = loaded.where(F.col("started_at") < _ts(before))
-    value = loaded.agg(F.max("snapshot_date")).first()[0]
-    return None if value is None else value.isoformat()
+        pulls = pulls.where(F.col("started_at") < _ts(before))
+    # One label per landed day.
+    for label in sorted((r[0] for r in pulls.select("snapshot_date").distinct().collect()), reverse=True):
+        loaded = loaded_market_pulls(wh.labelled(label, label))
+        if before is not None:
+            loaded = loaded.where(F.col("started_at") < _ts(before))
+        if not loaded.isEmpty():
+            return label
+    return None
 
 
 def latest_snapshot(wh: Warehouse, before: dt.datetime | None = None) -> DataFrame:
@@ -90,7 +89,7 @@ def latest_snapshot(wh: Warehouse, before: dt.datetime | None = None) -> DataFra
     label = newest_label(wh, before)
     if label is None:
         return wh.spark.createDataFrame([], "coin_id string, snapshot_date date, market_cap_rank bigint")
-    raw = raw_markets(wh, before=before, label=label)
+    raw = raw_markets(wh.labelled(label, label), before=before)
     return stg_markets(raw).select("coin_id", "snapshot_date", "market_cap_rank")
 
 
@@ -130,12 +129,6 @@ def enrich_metadata(staged: DataFrame, ranks: DataFrame) -> DataFrame:
         *ENRICHED_COLUMNS)
 
 
-def enriched_for_run(wh: Warehouse, day: str, run_ts: dt.datetime, strict: bool = True) -> DataFrame:
-    """The snapshot source of one run: ``enrich_metadata(day, run_ts)``."""
-    batch = metadata_batch(wh, day, before=run_ts, strict=strict)
-    return enrich_metadata(stg_metadata(batch), latest_snapshot(wh, before=run_ts))
-
-
 def metadata_change_feed(batches: DataFrame) -> DataFrame:
     """Day-over-day attribute changes per asset across daily metadata batches.
 

@@ -15,8 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotehouse.operators import analytics, fact, history, quality, quotes
-from quotehouse.operators.merge import merge_market_rows, read_stored, upsert_partitions
-from quotehouse.operators.pulls import METADATA, loadable_market_rows, market_outcomes
+from quotehouse.operators.merge import (
+    market_revisions as market_revisions_op,
+    merge_market_rows,
+    read_stored,
+    upsert_partitions,
+)
+from quotehouse.operators.pulls import METADATA, loadable_market_rows, loadable_pull, loaded_market_pulls
 from quotehouse.operators.runs import metadata_batches, run_days
 from quotehouse.operators.staging import (
     EmptyBatchError,
@@ -29,11 +34,11 @@ from quotehouse.operators.staging import (
     stg_markets as stg_markets_op,
     stg_metadata as stg_metadata_op,
 )
-from quotehouse.plans import daily_load, end_to_end, fact_table, history_runs
+from quotehouse.plans import daily_load, end_to_end, fact_table, history_runs, landing, raw_table, report
 from quotehouse.session import ensure_checkpoint_dir, new_output_path
 from quotehouse.sources.docs import parse_docs
 from quotehouse.sources.market import market_snapshot_scan as scan_op, parse_market_rows
-from quotehouse.sources.schemas import HISTORY_COLUMNS, RAW_MARKET_COLUMNS, RAW_MARKET_SCHEMA
+from quotehouse.sources.schemas import FACT_COLUMNS, HISTORY_COLUMNS, RAW_MARKET_COLUMNS, RAW_MARKET_SCHEMA
 from quotehouse.sources.tables import Warehouse
 
 RUN_HOUR = 2
@@ -155,6 +160,16 @@ def history_integrity_check(spark, root):
     return history.integrity_problems(_wh(spark, root).coin_versions)
 
 
+def history_repair(spark, root, folder: str | None = None):
+    """The stored history repaired, written to ``folder`` with a list of the repairs beside it."""
+    folder = folder or new_output_path(spark, "history_repair")
+    versions = _wh(spark, root).coin_versions
+    repaired = history.repair_versions(versions)
+    repaired.select(*HISTORY_COLUMNS).write.parquet(f"{folder}/coin_versions")
+    history.repaired_versions(versions, repaired).write.parquet(f"{folder}/repairs")
+    return spark.read.parquet(f"{folder}/coin_versions")
+
+
 def dimension_churn(spark, root, as_of: dt.datetime | None = None, days: int = 14):
     return history.dimension_churn(_wh(spark, root).coin_versions, as_of, days)
 
@@ -273,6 +288,23 @@ def merge_upsert(spark, root):
     return read_stored(spark, out, RAW_MARKET_SCHEMA)
 
 
+def raw_table_evolution(spark, root, folder: str | None = None):
+    """The raw market table with every declared and added field, and its child tables, under ``folder``."""
+    ensure_checkpoint_dir(spark)
+    return raw_table.build_raw_table(spark, _wh(spark, root), folder or new_output_path(spark, "raw_table"))
+
+
+def market_revisions(spark, root):
+    return market_revisions_op(loadable_market_rows(_wh(spark, root)))
+
+
+def land_market_list(spark, root, folder: str | None = None):
+    """Land the crawls among the provider's answers under ``folder``; returns their typed rows."""
+    ensure_checkpoint_dir(spark)
+    folder = folder or new_output_path(spark, "landing")
+    return landing.land_crawls(spark, _wh(spark, root).table("answers"), folder)
+
+
 def stg_markets(spark, root):
     out = stg_markets_op(raw_markets(_wh(spark, root)))
     out.createOrReplaceTempView("stg_markets")
@@ -294,9 +326,8 @@ def total_rows(spark, root):
 
 def max_snapshot_date(spark, root):
     wh = _wh(spark, root)
-    outcomes = market_outcomes(wh)
-    raw = (outcomes.where(F.col("outcome") == "loaded").agg(F.max("snapshot_date").alias("max_date"))
-           .select(F.lit("raw_markets").alias("table_name"), "max_date"))
+    raw = spark.createDataFrame([("raw_markets", newest_label(wh))], "table_name string, label string").select(
+        "table_name", F.col("label").cast("date").alias("max_date"))
     stored = wh.market_daily.agg(F.max("snapshot_date").alias("max_date")).select(
         F.lit("market_daily").alias("table_name"), "max_date")
     return raw.unionByName(stored)
@@ -339,37 +370,52 @@ def enrich_metadata_job(spark, root, day: str | None = None, run_ts: dt.datetime
 
 
 def fct_market_daily_incremental(spark, root, fact_path: str | None = None):
-    """Bring a date-partitioned fact forward with staged days after its newest date.
+    """The fact brought forward with staged days after its newest date.
 
-    ``fact_path`` is the fact table to advance; by default the stored fact of
-    the folder is first laid out as a new partitioned table.
+    ``fact_path`` is a date-partitioned fact table to append to. Without it the new days
+    are written to a table of their own and returned together with the folder's fact.
+    Only landed days after that date are parsed.
     """
     ensure_checkpoint_dir(spark)
     wh = _wh(spark, root)
-    if fact_path is None:
-        fact_path = new_output_path(spark, "market_daily")
-        fact_table.adopt_fact(wh.market_daily, fact_path)
-    fact_table.advance_fact(spark, fact_path, stg_markets_op(raw_markets(wh)))
-    return fact_table.read_fact(spark, fact_path)
+    stored = wh.market_daily if fact_path is None else fact_table.read_fact(spark, fact_path)
+    mark = fact.high_water_mark(stored)
+    after = None if mark is None else (mark + dt.timedelta(days=1)).isoformat()
+    out = fact_path or new_output_path(spark, "market_daily")
+    fact_table.advance_fact(spark, out, stg_markets_op(raw_markets(wh.labelled(after, None))), mark)
+    new = fact_table.read_fact(spark, out)
+    return new if fact_path else stored.select(*FACT_COLUMNS).unionByName(new)
 
 
 def fact_backfill(spark, root, start: dt.date | None = None, end: dt.date | None = None,
                   fact_path: str | None = None):
-    """Reload ``[start, end]`` (default: the first to the last date shared by the fact
-    and staging) into a date-partitioned fact, rewriting only those partitions."""
+    """Reload ``[start, end]`` of the fact (default: the first to the last date it shares with staging).
+
+    ``fact_path`` is a date-partitioned fact table whose partitions in the range are
+    rewritten. Without it the range is written to a table of its own and returned together
+    with the rest of the folder's fact.
+    """
     ensure_checkpoint_dir(spark)
     wh = _wh(spark, root)
-    staged = stg_markets_op(raw_markets(wh))
+    stored = wh.market_daily if fact_path is None else fact_table.read_fact(spark, fact_path)
     if start is None or end is None:
-        span = fact.shared_dates(wh.market_daily, staged).agg(
+        span = stored.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+        if span[0] is None:
+            return stored.select(*FACT_COLUMNS)
+        landed = loaded_market_pulls(wh.labelled(*[day.isoformat() for day in span]))
+        shared = fact.shared_dates(stored, landed.select(F.col("pull_label").alias("snapshot_date"))).agg(
             F.min("snapshot_date"), F.max("snapshot_date")).first()
-        start, end = start or span[0], end or span[1]
-    if fact_path is None:
-        fact_path = new_output_path(spark, "market_daily")
-        fact_table.adopt_fact(wh.market_daily, fact_path)
-    if start is not None:
-        fact_table.backfill_fact(spark, fact_path, staged, start, end)
-    return fact_table.read_fact(spark, fact_path)
+        start, end = start or shared[0], end or shared[1]
+        if start is None or end is None:
+            return stored.select(*FACT_COLUMNS)
+    out = fact_path or new_output_path(spark, "market_daily")
+    staged = stg_markets_op(raw_markets(wh.labelled(start.isoformat(), end.isoformat())))
+    fact_table.backfill_fact(spark, out, staged, start, end, stored)
+    written = fact_table.read_fact(spark, out)
+    if fact_path:
+        return written
+    outside = ~F.col("snapshot_date").between(F.lit(start), F.lit(end))
+    return stored.where(outside).select(*FACT_COLUMNS).unionByName(written)
 
 
 def fact_raw_reconciliation(spark, root):
@@ -385,15 +431,10 @@ def snapshot_reconcile(spark, root, pull_id: int | None = None, prune: bool = Fa
     batch alone, so ids the batch lacks disappear; the returned labels are the same.
     """
     wh = _wh(spark, root)
-    rows = loadable_market_rows(wh)
-    pulls = rows.select("pull_id", "started_at", "snapshot_date").distinct()
-    if pull_id is None:
-        target = pulls.agg(F.max(F.struct("started_at", "pull_id", "snapshot_date")).alias("p")).first()["p"]
-    else:
-        target = pulls.where(F.col("pull_id") == pull_id).first()
+    target = loadable_pull(wh, pull_id)
     if target is None:
         return spark.createDataFrame([], "id string, status string")
-    same_day = rows.where(F.col("snapshot_date") == F.lit(target["snapshot_date"]))
+    same_day = loadable_market_rows(target["day"])
     order = F.struct("started_at", "pull_id")
     before = F.struct(F.lit(target["started_at"]).cast("timestamp"), F.lit(target["pull_id"]).cast("bigint"))
     stored = same_day.where(order < before)
@@ -462,3 +503,9 @@ def end_to_end_daily_run(spark, root, lake: str | None = None):
     ensure_checkpoint_dir(spark)
     lake = lake or new_output_path(spark, "lake")
     return end_to_end.run_all_days(spark, _wh(spark, root), lake)
+
+
+def desk_report(spark, root):
+    """Momentum, concentration, volatility and anomalies of the days that the stored fact lacks."""
+    after = fact.high_water_mark(_wh(spark, root).market_daily)
+    return report.desk_report(fct_market_daily_incremental(spark, root), history_replay_daily(spark, root), after)

@@ -319,3 +319,19 @@ TYPE_CONTRACT_CHECK_SQL = LANDED_MARKET_ROWS_SQL.replace(
     SELECT pull_id, 'body' FROM typed WHERE b IS NULL)
 SELECT pull_id, column_name, count(*) AS bad_values FROM per_column GROUP BY ALL
 """
+
+MARKET_REVISIONS_SQL = LANDED_MARKET_ROWS_SQL + """
+, per_pull AS (
+    SELECT DISTINCT ON (id, snapshot_date, pull_id) id, snapshot_date, pull_id, started_at,
+           current_price, market_cap, market_cap_rank, total_volume
+    FROM loadable ORDER BY id, snapshot_date, pull_id, last_updated DESC NULLS LAST, body DESC),
+compared AS (
+    SELECT *, lag((current_price, market_cap, market_cap_rank, total_volume)) OVER w
+              IS NOT DISTINCT FROM (current_price, market_cap, market_cap_rank, total_volume)
+              AND row_number() OVER w > 1 AS same
+    FROM per_pull WINDOW w AS (PARTITION BY id, snapshot_date ORDER BY started_at, pull_id))
+SELECT id, snapshot_date, row_number() OVER w AS revision, pull_id, current_price, market_cap,
+       market_cap_rank, total_volume, started_at AS known_from, lead(started_at) OVER w AS known_to
+FROM compared WHERE NOT same
+WINDOW w AS (PARTITION BY id, snapshot_date ORDER BY started_at, pull_id)
+"""

@@ -88,6 +88,10 @@ MARKET_DATA_SCHEMA = StructType([
     StructField(CORRUPT, StringType()),
 ])
 
+# Landed market rows.
+MARKET_ROWS = (StructType().add("pull_id", "long").add("page", "integer").add("position", "integer")
+               .add("landed_at", "timestamp").add("snapshot_date", "string").add("body", "string"))
+
 # Columns of the raw market table kept by the merge, in order.
 RAW_MARKET_SCHEMA = StructType([
     StructField("id", StringType()),

@@ -16,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LANDED_TABLES = ("pulls", "market_rows", "coin_docs")
 STORED_TABLES = ("market_daily", "coin_versions")
@@ -23,10 +24,15 @@ STORED_TABLES = ("market_daily", "coin_versions")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of Parquet tables plus the session that reads it."""
+    """A folder of Parquet tables plus the session that reads it.
+
+    ``first_label`` and ``last_label`` limit the landed tables to a range of label dates.
+    """
 
     spark: SparkSession
     root: str
+    first_label: str | None = None
+    last_label: str | None = None
     memo: dict = field(default_factory=dict, compare=False, hash=False, repr=False)
 
     def path(self, name: str) -> str:
@@ -35,17 +41,32 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def labelled(self, first: str | None, last: str | None) -> "Warehouse":
+        """The same tables with only what landed under the given label dates, both included.
+
+        All rows of a pull carry its label, so no pull is cut; the filter reaches the scan.
+        """
+        return Warehouse(self.spark, self.root, first, last)
+
+    def landed(self, name: str) -> DataFrame:
+        rows = self.table(name)
+        if self.first_label is not None:
+            rows = rows.where(F.col("snapshot_date") >= F.lit(self.first_label))
+        if self.last_label is not None:
+            rows = rows.where(F.col("snapshot_date") <= F.lit(self.last_label))
+        return rows
+
     @property
     def pulls(self) -> DataFrame:
-        return self.table("pulls")
+        return self.landed("pulls")
 
     @property
     def market_rows(self) -> DataFrame:
-        return self.table("market_rows")
+        return self.landed("market_rows")
 
     @property
     def coin_docs(self) -> DataFrame:
-        return self.table("coin_docs")
+        return self.landed("coin_docs")
 
     @property
     def market_daily(self) -> DataFrame:
@@ -56,10 +77,6 @@ class Warehouse:
         return self.table("coin_versions")
 
 
-def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root)
-
-
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     """Read a table whose schema grew over time; older files read null in new columns."""
     return spark.read.option("mergeSchema", "true").parquet(path)

@@ -6,7 +6,8 @@ and batch id, so a replayed batch overwrites itself), then every label date
 the batch touched is re-derived from all buffered rows of that date: pull
 outcomes are decided against the static pulls table, loadable pulls are merged
 into the raw table (only those date partitions are rewritten) and rows of
-rejected or crashed pulls go to the quarantine. Because a date is always
+rejected or crashed pulls go to the quarantine. A pull counts once all the rows it
+reported have landed; ``settle_pulls`` takes in those that stay short. Because a date is always
 rebuilt from everything landed for it, a pull is judged on all of its rows,
 and the final raw table equals the batch merge for any split into micro-batches
 and across restarts. The stream's checkpoint records the files processed.
@@ -27,7 +28,7 @@ from quotehouse.operators.pulls import market_pull_outcomes
 from quotehouse.session import ensure_checkpoint_dir, new_output_path
 from quotehouse.sources.docs import DOCS_CTES, parse_docs
 from quotehouse.sources.market import MERGE_UPSERT_SQL, parse_market_rows
-from quotehouse.sources.schemas import RAW_MARKET_COLUMNS, RAW_MARKET_SCHEMA
+from quotehouse.sources.schemas import MARKET_ROWS, RAW_MARKET_COLUMNS, RAW_MARKET_SCHEMA
 from quotehouse.sources.tables import Warehouse
 
 LATEST_DOC_COLUMNS = ["id", "symbol", "name", "categories", "max_supply", "last_updated",
@@ -44,11 +45,18 @@ def _delete_partition(spark: SparkSession, table: str, column: str, value: str)
 
 
 def rebuild_dates(spark: SparkSession, buffer: DataFrame, pulls: DataFrame, labels: list[str],
-                  raw_path: str, quarantine_path: str) -> None:
-    """Re-derive the raw table and quarantine for ``labels`` from all buffered rows."""
+                  raw_path: str, quarantine_path: str, settled: bool = False) -> None:
+    """Re-derive the raw table and quarantine for ``labels`` from all buffered rows.
+
+    Pulls with fewer rows than they reported are left for later, unless ``settled`` says
+    that no more will come.
+    """
     rows = parse_market_rows(buffer.where(F.col("snapshot_date").isin(labels)))
-    outcomes = market_pull_outcomes(pulls, rows).select("pull_id", "started_at", "outcome")
-    judged = rows.join(outcomes, "pull_id", "left").checkpoint(eager=True)
+    waiting = ~F.lit(settled) & F.coalesce(F.col("rows_landed") < F.col("rows_reported"), F.lit(False))
+    outcomes = market_pull_outcomes(pulls, rows).select(
+        "pull_id", "started_at", F.when(waiting, "waiting").otherwise(F.col("outcome")).alias("outcome"))
+    judged = (rows.join(outcomes, "pull_id", "left")
+              .where(F.col("outcome").isNull() | (F.col("outcome") != "waiting")).checkpoint(eager=True))
 
     loaded = judged.where(F.col("outcome") == "loaded")
     merged = merge_market_rows(loaded).select(*RAW_MARKET_COLUMNS).checkpoint(eager=True)
@@ -88,6 +96,23 @@ def _file_stream(spark: SparkSession, schema, landing: str, max_files: int) -> D
     return reader.parquet(landing)
 
 
+def read_buffer(spark: SparkSession, target_dir: str) -> DataFrame:
+    """All rows that the stream has taken in so far."""
+    schema = StructType([*MARKET_ROWS, StructField("batch_id", LongType())])
+    return read_stored(spark, f"{target_dir}/landed", schema).drop("batch_id")
+
+
+def settle_pulls(spark: SparkSession, pulls: DataFrame, target_dir: str) -> None:
+    """Take in the pulls that landed fewer rows than they reported, once no more rows will come."""
+    buffer = read_buffer(spark, target_dir)
+    short = (buffer.groupBy("snapshot_date", "pull_id").agg(F.count("*").alias("n"))
+             .join(pulls.select("pull_id", "rows_reported"), "pull_id").where("n < rows_reported"))
+    labels = [r[0] for r in short.select("snapshot_date").distinct().collect()]
+    if labels:
+        rebuild_dates(spark, buffer, pulls, labels, f"{target_dir}/raw_markets", f"{target_dir}/quarantine",
+                      settled=True)
+
+
 def start_market_ingest(spark: SparkSession, landing: str, pulls: DataFrame, target_dir: str,
                         max_files_per_trigger: int = 1):
     """Start the ingest stream from ``landing`` (Parquet files of landed rows) into ``target_dir``.
@@ -96,10 +121,7 @@ def start_market_ingest(spark: SparkSession, landing: str, pulls: DataFrame, tar
     and ``quarantine``. Returns the running query (trigger: all available).
     """
     landed_schema = spark.read.parquet(landing).schema
-    buffered_schema = StructType([*landed_schema.fields, StructField("batch_id", LongType())])
     buffer_path = f"{target_dir}/landed"
-    raw_path = f"{target_dir}/raw_markets"
-    quarantine_path = f"{target_dir}/quarantine"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         labels = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
@@ -108,9 +130,8 @@ def start_market_ingest(spark: SparkSession, landing: str, pulls: DataFrame, tar
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("snapshot_date", "batch_id").parquet(buffer_path))
-        buffer = (spark.read.schema(buffered_schema)
-                  .parquet(buffer_path).drop("batch_id"))
-        rebuild_dates(spark, buffer, pulls, labels, raw_path, quarantine_path)
+        rebuild_dates(spark, read_buffer(spark, target_dir), pulls, labels,
+                      f"{target_dir}/raw_markets", f"{target_dir}/quarantine")
 
     stream = _file_stream(spark, landed_schema, landing, max_files_per_trigger)
     return (stream.writeStream.foreachBatch(process)
@@ -130,6 +151,7 @@ def stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     target = new_output_path(spark, "stream_ingest")
     query = start_market_ingest(spark, wh.path("market_rows"), wh.pulls, target)
     query.awaitTermination()
+    settle_pulls(spark, wh.pulls, target)
     return read_raw(spark, target)
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["pulls", "market_rows", "coin_docs", "market_daily", "coin_versions"]
+TABLES = ["pulls", "market_rows", "coin_docs", "market_daily", "coin_versions", "answers"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -38,10 +38,30 @@ def test_stream_equals_batch_with_restart(spark, sf0001, scratch):
         spark.read.parquet(path).write.mode("append").parquet(landing)
     ingest.start_market_ingest(spark, landing, wh.pulls, target).awaitTermination()
 
+    ingest.settle_pulls(spark, wh.pulls, target)
+
     streamed = ingest.read_raw(spark, target).collect()
     assert_same(streamed, jobs.merge_upsert(spark, sf0001).collect())
 
 
+def test_half_landed_pulls_wait(spark, sf0001, scratch):
+    wh = Warehouse(spark, sf0001)
+    pull = wh.pulls.where("resource = 'coins_markets' AND rows_reported > 10 AND mode = 'scheduled'").join(
+        jobs.merge_upsert(spark, sf0001).select("pull_id").distinct(), "pull_id", "left_semi").first()
+    rows = wh.market_rows.where(F.col("pull_id") == pull["pull_id"]).dropDuplicates(["page", "position"])
+    landing, target = f"{scratch}/landing", f"{scratch}/target"
+
+    def land(part):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        ingest.start_market_ingest(spark, landing, wh.pulls, target).awaitTermination()
+        return ingest.read_raw(spark, target).count()
+
+    assert land(rows.where("position % 2 = 0")) == 0
+    ingest.settle_pulls(spark, wh.pulls, target)
+    assert 0 < ingest.read_raw(spark, target).count() < rows.count()
+    assert land(rows.where("position % 2 = 1")) == rows.select(F.get_json_object("body", "$.id")).distinct().count()
+
+
 def test_stream_latest_docs_equals_batch(spark, sf0001, scratch):
     wh = Warehouse(spark, sf0001)
     docs = wh.coin_docs

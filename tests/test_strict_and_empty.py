@@ -93,7 +93,7 @@ def test_daily_load_keeps_all_fields_and_freezes_new_ones(spark, tmp_path):
                           "doc_id long, pull_id long, requested_id string, fetched_at timestamp, "
                           "snapshot_date string, http_status int, body string")}
         for name, (rows, schema) in tables.items():
-            spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+            spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
         report = daily_market_load(spark, Warehouse(spark, str(folder)), targets, label).collect()
         return {r.pull_id: r.outcome for r in report}
 
@@ -102,6 +102,9 @@ def test_daily_load_keeps_all_fields_and_freezes_new_ones(spark, tmp_path):
     assert {*MARKET_DECLARED_FIELDS, "label", "page", "fee__rate"} <= {*raw.columns}
     row = raw.where("id = 'coin'").first()
     assert (row.high_24h, row.label, row.page, row.fee__rate) == (2.5, 7.0, 8.0, 0.25)
+    assert load(1, label=7, page=8, fee__rate=0.25, tags=["x"]) == {10: "loaded", 11: "loaded", 12: "loaded"}
+    tags = spark.read.parquet(f"{targets.child_tables}/coins_markets__tags")
+    assert [(r.pull_id, r.idx, r.value) for r in tags.collect()] == [(10, 0, "x")]
     assert load(2, fee__rate="much") == {20: "rejected", 21: "loaded", 22: "loaded"}
     stored = spark.read.parquet(targets.raw_markets)
     assert stored.where("snapshot_date = '2024-01-02'").select("id").collect() == [("other",)]
