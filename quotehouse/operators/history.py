@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotehouse.functions.columns import day_start, utc_date, version_status
+from quotehouse.functions.columns import utc_date, version_status
 from quotehouse.operators.staging import EmptyBatchError
 from quotehouse.sources.schemas import CHECKED_COLUMNS, ENRICHED_COLUMNS, HISTORY_COLUMNS
 
@@ -251,11 +251,6 @@ def point_in_time_join(fact: DataFrame, history: DataFrame) -> DataFrame:
     return out.select(*fact.columns, "v.symbol", "v.name", "v.categories", "v.market_cap_rank_bucket")
 
 
-def end_of_day(day: Column) -> Column:
-    """Midnight UTC starting the day after ``day``."""
-    return day_start(F.date_add(day, 1))
-
-
 def symbol_collisions(current: DataFrame) -> DataFrame:
     """Symbol forms (trimmed, lower-cased) shared by two or more open coins."""
     form = F.lower(F.regexp_replace("symbol", r"(?U)^\s+|\s+$", ""))

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from quotehouse.functions.columns import label_date
 from quotehouse.session import ensure_checkpoint_dir
-from quotehouse.sources.docs import parse_docs
 from quotehouse.sources.market import parse_market_rows
 from quotehouse.sources.tables import Warehouse
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from quotehouse.operators import analytics, fact, history, quality, quotes
@@ -37,7 +37,7 @@ from quotehouse.operators.staging import (
 from quotehouse.plans import daily_load, end_to_end, fact_table, history_runs, landing, raw_table, report
 from quotehouse.session import ensure_checkpoint_dir, new_output_path
 from quotehouse.sources.docs import parse_docs
-from quotehouse.sources.market import market_snapshot_scan as scan_op, parse_market_rows
+from quotehouse.sources.market import market_snapshot_scan as scan_op
 from quotehouse.sources.schemas import FACT_COLUMNS, HISTORY_COLUMNS, RAW_MARKET_COLUMNS, RAW_MARKET_SCHEMA
 from quotehouse.sources.tables import Warehouse
 

@@ -49,8 +49,3 @@ def read_market_responses(spark: SparkSession, path: str, pull_id: int, label: s
         F.lit(label).alias("snapshot_date"),
         "body",
     )
-
-
-def stamp_snapshot_date(df: DataFrame, label: str) -> DataFrame:
-    """Set the same label date on every row, replacing any existing value."""
-    return df.withColumn("snapshot_date", F.lit(label))
