@@ -113,33 +113,47 @@ def fit_forest(findings: DataFrame, trees: int = 24, depth: int = 8) -> RandomFo
                                   seed=7).fit(vectors.select("features", "secret"))
 
 
+def _places(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``start``, ``value``, ``before`` and ``after`` for every place of a candidate in ``body``.
+
+    One pass over what stands between the candidates, so the cost does not grow with the square of a text.
+    """
+    place = "struct<start: long, value: string, before: string, after: string>"
+    cut = (docs.where(F.col("body").rlike(CANDIDATE))
+           .select("doc_id", F.split("body", CANDIDATE).alias("gaps"),
+                   F.regexp_extract_all("body", F.lit(CANDIDATE), F.lit(0)).alias("found"))
+           .select("doc_id", "gaps", "found", F.expr("slice(gaps, 2, size(gaps))").alias("next_gaps"),
+                   F.expr("slice(found, 2, size(found))").alias("next_found")))
+    places = F.expr(f"""aggregate(
+        arrays_zip(gaps, found, next_gaps, next_found),
+        named_struct('n', 0L, 'tail', '', 'places', cast(array() AS array<{place}>)),
+        (seen, x) -> named_struct(
+            'n', seen.n + char_length(x.gaps) + coalesce(char_length(x.found), 0),
+            'tail', right(concat(seen.tail, x.gaps, coalesce(x.found, '')), {NEAR_CHARS}),
+            'places', array_append(seen.places, named_struct(
+                'start', seen.n + char_length(x.gaps), 'value', x.found,
+                'before', right(concat(seen.tail, x.gaps), {NEAR_CHARS}),
+                'after', left(concat(coalesce(x.next_gaps, ''), coalesce(x.next_found, '')), {NEAR_CHARS})))),
+        seen -> seen.places)""")
+    # What follows the last candidate is a gap without a value.
+    return cut.select("doc_id", F.explode(places).alias("place")).select("doc_id", "place.*").where("value IS NOT NULL")
+
+
 def find_secrets(docs: DataFrame, forest: RandomForestClassificationModel, text: str = "text",
                  doc_id: str = "doc_id", threshold: float = 0.5) -> DataFrame:
     """One row per document and distinct candidate in it.
 
     Columns: ``doc_id``, ``start`` (characters before its first place), ``value``, ``n_places``,
-    ``score`` (share of the forest for a secret) and ``is_secret``. Null and empty texts have no
-    candidates; repeated rows give their findings once.
+    ``score`` (share of the forest for a secret, the highest of all its places) and ``is_secret``.
+    Null and empty texts have no candidates; repeated rows give their findings once.
     """
-    body = F.col("body")
-    found = (docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("body"))
-             .where(body.rlike(CANDIDATE))
-             .select("doc_id", "body", F.explode(F.array_distinct(
-                 F.regexp_extract_all(body, F.lit(CANDIDATE), F.lit(0)))).alias("value"))
-             .withColumn("start", F.expr("locate(value, body) - 1")))
-    near = found.select(
-        "doc_id", "start", "value",
-        F.expr("(char_length(body) - char_length(replace(body, value))) / char_length(value)")
-        .cast("long").alias("n_places"),
-        F.expr(f"substring(body, greatest(1, start + 1 - {NEAR_CHARS}), "
-               f"least(start, {NEAR_CHARS}))").alias("before"),
-        F.expr(f"substring(body, start + 1 + char_length(value), {NEAR_CHARS})").alias("after"))
-    vectors = (VectorAssembler(inputCols=FEATURES, outputCol="features")
-               .transform(with_features(near.distinct())))
+    places = _places(docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("body"))).distinct()
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(places))
     score = F.get(vector_to_array("probability"), F.lit(1))
-    return (forest.transform(vectors)
-            .select("doc_id", F.col("start").cast("long").alias("start"), "value", "n_places",
-                    score.alias("score"), (score >= threshold).alias("is_secret")))
+    return (forest.transform(vectors).groupBy("doc_id", "value")
+            .agg(F.min("start").alias("start"), F.count("*").alias("n_places"), F.max(score).alias("score"))
+            .select("doc_id", "start", "value", "n_places", "score",
+                    (F.col("score") >= threshold).alias("is_secret")))
 
 
 def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel, text: str = "text",
