@@ -3,7 +3,8 @@
 The embeddings of a text's hashed subwords are averaged and a linear softmax gives the
 language. Embeddings and weights are trained together by stochastic gradient descent;
 held-out texts then set the temperature of the scores and the score below which a
-prediction is rejected.
+prediction is rejected. The scores only compare learned languages, so a text must also have
+subwords about as usual in the predicted language as held-out texts have; others are rejected.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import pickle
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,19 @@ ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Scores per subword bucket: the embeddings already multiplied by the weights."""
+    """Scores per subword bucket: the embeddings already multiplied by the weights.
+
+    As many columns follow with the log of the bucket's share in each language. ``least_usual``
+    is the lowest mean of these that a text may have, after ``tolerance`` over the root of its length.
+    """
 
     languages: list[str]
     bucket_scores: np.ndarray
     bias: np.ndarray
     temperature: float
     reject_below: float
+    least_usual: np.ndarray
+    tolerance: np.ndarray
 
 
 def has_letter(text: bytes) -> bool:
@@ -59,14 +66,28 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def text_scores(text: bytes, model: LanguageModel) -> np.ndarray:
-    """Scores before the softmax; sums over parts, so the text may be of any length."""
-    total, n = np.zeros(len(model.languages)), 0
+def text_scores(text: bytes, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Scores before the softmax, and how usual the subwords are in each language.
+
+    Both come from sums over parts, so the text may be of any length.
+    """
+    total, n = np.zeros(model.bucket_scores.shape[1]), 0
     for start in range(0, len(text), BYTES_AT_ONCE):
         buckets = subword_buckets(text[start:start + BYTES_AT_ONCE])
         total += model.bucket_scores[buckets].sum(axis=0, dtype=np.float64)
         n += len(buckets)
-    return total / max(n, 1) + model.bias
+    scores, usual = np.split(total / max(n, 1), 2)
+    return scores + model.bias, usual + model.tolerance / max(len(text), 1) ** 0.5
+
+
+def _least_usual(own: np.ndarray, others: np.ndarray) -> float:
+    """Halfway from the lowest hundredth of a language's own texts to what those of others reach.
+
+    Where these do not lie apart, as far below that hundredth as it is below the median.
+    """
+    low, middle = np.quantile(own, [0.01, 0.5])
+    foreign = np.quantile(others, 0.9) if len(others) else np.inf
+    return float((low + foreign) / 2 if foreign < low else 2 * low - middle)
 
 
 def train(texts: list[bytes], languages: list[str], epochs: int = 8, rate: float = 4.0,
@@ -85,10 +106,11 @@ def train(texts: list[bytes], languages: list[str], epochs: int = 8, rate: float
     embeddings = random.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     weights = np.zeros((DIMENSIONS, len(names)), np.float32)
     bias = np.zeros(len(names), np.float32)
-    bags = {}
+    bags, seen = {}, np.full((1 << BUCKET_BITS, len(names)), 0.1)
     for i in order[len(held):]:
         buckets, counts = np.unique(subword_buckets(texts[i]), return_counts=True)
         bags[int(i)] = buckets, (counts / counts.sum()).astype(np.float32)
+        seen[buckets, target[i]] += counts
     for epoch in range(epochs):
         step = np.float32(rate * (1 - epoch / epochs))
         for i in random.permutation(list(bags)):
@@ -100,10 +122,15 @@ def train(texts: list[bytes], languages: list[str], epochs: int = 8, rate: float
             weights -= step * np.outer(mean, error)
             bias -= np.float32(0.01) * step * error
             embeddings[buckets] -= step * np.outer(shares, back)
-    model = LanguageModel(names, embeddings @ weights, bias, 1.0, 0.0)
+    shares = seen / seen.sum(axis=0)
+    usual = np.log(shares)
+    spread = np.sqrt((shares * usual ** 2).sum(axis=0) - (shares * usual).sum(axis=0) ** 2)
+    table = np.hstack([embeddings @ weights, usual.astype(np.float32)])
+    model = LanguageModel(names, table, bias, 1.0, 0.0, np.full(len(names), -np.inf), 3 * spread)
     if not len(held):
         return model
-    scores, truth = np.stack([text_scores(texts[i], model) for i in held]), target[held]
+    scores, usual = map(np.stack, zip(*(text_scores(texts[i], model) for i in held), strict=True))
+    truth = target[held]
     losses = {t: -np.log(_softmax(scores / t)[np.arange(len(held)), truth] + 1e-12).mean()
               for t in np.geomspace(0.1, 10, 41)}
     temperature = float(min(losses, key=losses.get))
@@ -111,7 +138,11 @@ def train(texts: list[bytes], languages: list[str], epochs: int = 8, rate: float
     right, best = top.argmax(axis=1) == truth, top.max(axis=1)
     limits = [0.0, *np.sort(best)]
     reject_below = next((x for x in limits if right[best >= x].mean() >= precision), 0.0)
-    return LanguageModel(names, model.bucket_scores, bias, temperature, float(reject_below))
+    own = usual[np.arange(len(held)), truth]
+    # A language without held-out texts has the limit of all.
+    least = np.array([_least_usual(usual[truth == k, k] if (truth == k).any() else own, usual[truth != k, k])
+                      for k in range(len(names))])
+    return replace(model, temperature=temperature, reject_below=float(reject_below), least_usual=least)
 
 
 def fit_language_model(labelled: DataFrame, max_docs: int = 6000, text: str = "text",
@@ -138,38 +169,42 @@ def fit_language_model(labelled: DataFrame, max_docs: int = 6000, text: str = "t
     fitted = sample.select("doc_id", "lang", "body").repartition(1).mapInArrow(fit, "model binary")
     found = fitted.first()
     return pickle.loads(found["model"]) if found else LanguageModel(
-        [], np.zeros((1 << BUCKET_BITS, 0)), np.zeros(0), 1.0, 0.0)
+        [], np.zeros((1 << BUCKET_BITS, 0)), np.zeros(0), 1.0, 0.0, np.zeros(0), np.zeros(0))
 
 
 def _judged(docs: DataFrame, model: LanguageModel, text: str) -> DataFrame:
     """Whole rows in ``row`` with ``lang_pred``, ``score`` and ``rejected``."""
     def predict(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            langs, scores = [], []
+            langs, scores, rejected = [], [], []
             for body in frame.column("body"):
                 data = body.as_buffer().to_pybytes() if body.is_valid else b""
                 if model.languages and has_letter(data):
-                    chances = _softmax(text_scores(data, model) / model.temperature)
-                    langs.append(model.languages[int(chances.argmax())])
-                    scores.append(float(chances.max()))
+                    found, usual = text_scores(data, model)
+                    chances = _softmax(found / model.temperature)
+                    best = int(chances.argmax())
+                    langs.append(model.languages[best])
+                    scores.append(float(chances[best]))
+                    rejected.append(bool(chances[best] < model.reject_below or usual[best] < model.least_usual[best]))
                 else:
                     langs.append(UNKNOWN)
                     scores.append(0.0)
+                    rejected.append(True)
             yield pa.RecordBatch.from_arrays(
-                [frame.column("row"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                ["row", "lang_pred", "score"])
+                [frame.column("row"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
+                 pa.array(rejected, pa.bool_())], ["row", "lang_pred", "score", "rejected"])
 
     rows = as_row(docs, body=docs[text])
-    schema = rows.select("row").schema.add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(predict, schema).withColumn(
-        "rejected", (F.col("lang_pred") == UNKNOWN) | (F.col("score") < model.reject_below))
+    schema = rows.select("row").schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    return rows.mapInArrow(predict, schema)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Adds ``lang_pred``, ``score`` (calibrated, 0 to 1) and ``rejected`` to every row.
 
     Only the text is looked at. Null texts and texts without a letter are ``und`` with
-    score 0 and rejected. Input columns of these names are replaced, all others kept.
+    score 0 and rejected. Texts unlike the predicted language, such as those in a language that
+    was not learned and encoded data, are rejected too. Input columns of these names are replaced, all others kept.
     """
     return with_results(_judged(docs, model, text), docs.columns,
                         {c: F.col(c) for c in ("lang_pred", "score", "rejected")})
