@@ -4,12 +4,14 @@ The model is an interpolated modified Kneser-Ney n-gram model over bytes. Its co
 tables that grow with the corpus, and probabilities come from joins with them. Documents
 are dealt into shards: only the distinct n-grams of a shard are joined with the model, not
 those of every document, and come back to the shard's texts. A document is good if its
-perplexity is not above a quantile of the trusted documents in its language.
+perplexity is not above a quantile of the trusted documents in its language, each of these
+being scored by a model that has not seen it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -26,6 +28,8 @@ ORDER = 5
 BYTES_AT_ONCE = 1 << 22
 #: Text bytes in a shard, on average.
 SHARD_BYTES = 1 << 24
+#: Parts of the trusted documents; each is scored with the counts of the others.
+FOLDS = 3
 
 
 def ngrams(text: bytes) -> Iterator[np.ndarray]:
@@ -141,9 +145,17 @@ def _perplexities(texts: pa.Table, chances: pa.Table) -> pa.Table:
     return texts.drop_columns(["shard", "packed"]).append_column("perplexity", pa.array(found, pa.float64()))
 
 
-def perplexities(texts: DataFrame, counts: DataFrame) -> DataFrame:
-    """``texts`` (``doc_key``, ``body`` and others) with ``perplexity`` under the model instead of ``body``."""
-    chances = kneser_ney(counts, stored(ngram_counts(texts.select("body")), "all_ngrams"))
+def _summed(counts: list[DataFrame]) -> DataFrame:
+    """One table of counts from several."""
+    return stored(reduce(DataFrame.union, counts).groupBy("gram").agg(F.sum("n").alias("n")), "ngram_counts")
+
+
+def perplexities(texts: DataFrame, counts: DataFrame, own: DataFrame | None = None) -> DataFrame:
+    """``texts`` (``doc_key``, ``body`` and others) with ``perplexity`` under the model instead of ``body``.
+
+    ``own`` has the n-grams of the texts, where they are known already.
+    """
+    chances = kneser_ney(counts, own or stored(ngram_counts(texts.select("body")), "all_ngrams"))
     size = texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     shards = F.pmod("doc_key", F.lit(max(1, ceil(size / SHARD_BYTES)))).alias("shard")
     body = F.coalesce("body", F.lit("")).cast("binary")
@@ -170,7 +182,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     """Adds ``perplexity``, ``limit`` and ``good`` to every document.
 
     ``trusted_ids`` has one column with the ids of trusted documents: the model is trained on
-    all of them, and ``limit`` is the ``quantile`` of their perplexities in each language.
+    all of them, and ``limit`` is the ``quantile`` of their perplexities in each language, taken
+    from models without the part of them that is scored. Copies of a text are in the same part.
 
     * Null and empty texts have perplexity null and are not good.
     * A language without trusted documents, null included, has the limit of all of them.
@@ -181,12 +194,16 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     key = F.xxhash64(docs[doc_id], docs[text])
     texts = docs.select(docs[doc_id].alias("doc_id"), docs[lang].alias("lang"), key.alias("doc_key"),
                         docs[text].alias("body"))
-    counts = stored(ngram_counts(texts.join(trusted, "doc_id", "left_semi").select("body")), "ngram_counts")
-    scores = stored(perplexities(texts, counts), "perplexities")
-    known = scores.join(trusted, "doc_id", "left_semi")
+    known = texts.join(trusted, "doc_id", "left_semi")
+    folds = [known.where(F.pmod(F.xxhash64("body"), F.lit(FOLDS)) == k) for k in range(FOLDS)]
+    counts = [stored(ngram_counts(fold.select("body")), "ngram_counts") for fold in folds]
+    scores = stored(perplexities(texts, _summed(counts)), "perplexities")
+    unseen = stored(reduce(DataFrame.union, [
+        perplexities(fold, _summed(counts[:k] + counts[k + 1:]), counts[k]).select("lang", "perplexity")
+        for k, fold in enumerate(folds)]), "unseen_perplexities")
     limit = F.percentile_approx("perplexity", quantile, 10_000)
-    overall = known.agg(limit).first()[0]
-    limits = stored(known.where("lang IS NOT NULL").groupBy(F.col("lang").alias("known_lang"))
+    overall = unseen.agg(limit).first()[0]
+    limits = stored(unseen.where("lang IS NOT NULL").groupBy(F.col("lang").alias("known_lang"))
                     .agg(limit.alias("limit")), "limits")
     by_key = scores.groupBy("doc_key").agg(F.max("perplexity").alias("perplexity"))
     judged = (as_row(docs, doc_key=key, lang=docs[lang]).join(by_key, "doc_key")
