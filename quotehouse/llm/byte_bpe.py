@@ -154,13 +154,13 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def text_slices(frame: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+def text_slices(frame: pa.RecordBatch, column: str, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The batch in slices of bounded text length, one row at least."""
     sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(frame.column(column)), 0)
                       .to_numpy(zero_copy_only=False))
     start = 0
     while start < frame.num_rows:
-        limit = BYTES_AT_ONCE + (sizes[start - 1] if start else 0)
+        limit = size + (sizes[start - 1] if start else 0)
         stop = max(start + 1, int(np.searchsorted(sizes, limit, "right")))
         yield frame.slice(start, stop - start)
         start = stop

@@ -18,6 +18,7 @@ from quotehouse.llm.repeats import remove_repeats
 from quotehouse.llm.secrets import find_secrets, fit_forest, made_up_findings
 from quotehouse.llm.simhash import near_duplicate_groups
 from quotehouse.llm.tables import read_table
+from quotehouse.llm.word_lexicon import decode_to_text, encode_with_lexicon, write_lexicon
 
 #: How the byte-level vocabulary cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -97,3 +98,15 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     definition = tokenizer_from_file(tokenizer_file("byte_bpe_50k.json"))
     return pack_documents(read_table(spark, tables_dir, "documents"), definition,
                           END_OF_DOCUMENT, size=2048, with_ids=False)
+
+
+def lexicon_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts of every document, looked up in a lexicon of frequent words, with digests
+    of its ids and of the text they decode to."""
+    definition = tokenizer_from_file(tokenizer_file("byte_bpe_50k.json"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    tokens = encode_with_lexicon(docs, definition, write_lexicon(docs, definition))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decode_to_text(tokens, definition).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
