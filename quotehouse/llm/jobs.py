@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotehouse.llm.byte_bpe import (decode_ids, encode_texts, tokenizer_from_file,
                                      tokenizer_from_ranks)
+from quotehouse.llm.collocations import collocations
 from quotehouse.llm.language_id import fit_language_model, identify_languages
 from quotehouse.llm.line_dedup import drop_frequent_lines
 from quotehouse.llm.nearest import nearest_vectors
@@ -110,3 +111,8 @@ def lexicon_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_to_text(tokens, definition).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def telling_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of every language among those that occur 100 times."""
+    return collocations(read_table(spark, tables_dir, "documents").select("text", "lang"))
