@@ -19,6 +19,7 @@ from math import ceil, log2
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,10 +97,8 @@ def chunks_of_words(docs: DataFrame) -> DataFrame:
                     mark = pc.index(coded.dictionary, MARK).as_py()
                     counts = np.bincount(places)
                     counts[mark] = 0
-                    listed = coded.dictionary.to_pylist()
-                    listed[mark] = b""
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([chunk]), pa.array([lang.as_py()]), pa.array([listed], pa.list_(pa.binary())),
+                        [pa.array([chunk]), pa.array([lang.as_py()]), pa.array([coded.dictionary], pa.list_(pa.binary())),
                          pa.array([counts], LONGS), pa.array([np.where(places == mark, -1, places)], pa.list_(pa.int32()))],
                         ["chunk", "lang", "words", "counts", "ids"])
                     chunk += 1
@@ -107,13 +106,53 @@ def chunks_of_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(batches, "chunk long, lang string, words array<binary>, counts array<long>, ids array<int>")
 
 
-def numbered(rows: DataFrame) -> DataFrame:
-    """``rows`` with an ``id`` each, small enough that the largest is about their number."""
-    rows = stored(rows.withColumn("place", F.monotonically_increasing_id()), "frequent_words")
-    partition = F.shiftright("place", 33)
-    partitions = (rows.agg(F.max(partition)).first()[0] or 0) + 1
-    row = F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
-    return rows.withColumn("id", row * partitions + partition).drop("place")
+def count_words(chunks: DataFrame, ranges: int, min_count: int) -> DataFrame:
+    """Words that occur ``min_count`` times in all chunks of their language.
+
+    Rows without a ``chunk`` have the ``words`` of one ``lang`` with new ``ids`` and ``counts``, and
+    ``n``, the number of all words of that language that are in the same range of hashes. The others
+    have the new ids (``ids``) of the places (``pairs``) in the list of words of a chunk.
+    """
+    def deal(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in frames:
+            for chunk, lang, words, counts in zip(*frame.columns, strict=True):
+                listed = words.values
+                own = (hash_array(listed.to_numpy(zero_copy_only=False)) % np.uint64(ranges)).astype(np.int64)
+                order = np.argsort(own, kind="stable")
+                ends = pa.array(np.searchsorted(own[order], np.arange(ranges + 1)), pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, values) for values in (
+                    listed.take(pa.array(order)), counts.values.take(pa.array(order)), pa.array(order))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(ranges), pa.int64()), pa.array([chunk.as_py()] * ranges, pa.int64()),
+                     pa.array([lang.as_py()] * ranges), *lists], ["range", "chunk", "lang", "words", "counts", "places"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        number, rows, numbered = table["range"][0].as_py(), [], 0
+        for lang in table["lang"].unique():
+            own = table.filter(pc.equal(table["lang"], lang)).combine_chunks()
+            words, counts, places = (own[c].chunk(0).flatten() for c in ("words", "counts", "places"))
+            coded = words.dictionary_encode()
+            codes = coded.indices.to_numpy()
+            totals = np.bincount(codes, counts.to_numpy(), len(coded.dictionary)).astype(np.int64)
+            frequent = totals >= min_count
+            new = np.where(frequent, (numbered + np.cumsum(frequent) - 1) * ranges + number, -1)
+            numbered += int(frequent.sum())
+            rows.append((None, lang.as_py(), coded.dictionary.filter(pa.array(frequent)), None, new[frequent],
+                         totals[frequent], int(totals.sum())))
+            ids, places = new[codes], places.to_numpy()
+            ends = np.cumsum([0, *pc.list_value_length(own["words"]).to_pylist()])
+            for chunk, start, end in zip(own["chunk"].to_pylist(), ends[:-1], ends[1:], strict=True):
+                known = np.flatnonzero(ids[start:end] >= 0) + start
+                if len(known):
+                    rows.append((chunk, None, None, places[known], ids[known], None, None))
+        types = [pa.int64(), pa.string(), pa.list_(pa.binary()), LONGS, LONGS, LONGS, pa.int64()]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                        ["chunk", "lang", "words", "pairs", "ids", "counts", "n"])
+
+    dealt = chunks.select("chunk", "lang", "words", "counts").mapInArrow(
+        deal, "range long, chunk long, lang string, words array<binary>, counts array<long>, places array<long>")
+    return dealt.groupBy("range").applyInArrow(
+        merge, "chunk long, lang string, words array<binary>, pairs array<long>, ids array<long>, counts array<long>, n long")
 
 
 def pairs_in(ids: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -208,20 +247,16 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int) -> tuple[lis
     what stands before and after each cut.
     """
     chunks = stored(chunks_of_words(docs), "word_chunks")
-    words = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts"))).select(
-        "chunk", "lang", "pos", F.col("col.words").cast("string").alias("phrase"), F.col("col.counts").alias("a"))
-    counts = words.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where("a > 0")
-    counts = stored(counts, "word_counts")
-    sizes = stored(counts.groupBy("lang").agg(F.sum("a").alias("n")), "language_sizes")
-    none = F.expr("cast(array() as array<bigint>)")
-    known = numbered(counts.where(F.col("a") >= min_count)).select(
-        "id", "lang", "phrase", "a", none.alias("heads"), none.alias("tails"))
-    total = sizes.agg(F.sum("n")).first()[0] or 0
+    total = chunks.agg(F.sum(F.size("ids"))).first()[0] or 0
     ranges = 1 << max(0, ceil(log2(max(1, total) / MERGED_AT_ONCE)))
-    found = (words.join(known.select("lang", "phrase", "id"), ["lang", "phrase"]).groupBy("chunk")
-             .agg(F.collect_list(F.struct(F.col("pos").cast("long").alias("pairs"), "id")).alias("found"))
-             .select("chunk", "found.pairs", F.col("found.id").alias("ids")))
-    found = stored(found, "known_words")
+    found = stored(count_words(chunks, ranges, min_count), "word_counts")
+    by_language = found.where("chunk IS NULL")
+    sizes = by_language.groupBy("lang").agg(F.sum("n").alias("n"))
+    none = F.expr("cast(array() as array<bigint>)")
+    known = by_language.select("lang", F.explode(F.arrays_zip("words", "ids", "counts")).alias("w")).select(
+        F.col("w.ids").alias("id"), "lang", F.col("w.words").cast("string").alias("phrase"),
+        F.col("w.counts").alias("a"), none.alias("heads"), none.alias("tails"))
+    found = found.where("chunk IS NOT NULL")
     phrases, bits = [known], None
     for _ in range(2, longest + 1):
         chunks = stored(with_new_ids(chunks, found, bits), "phrase_chunks")

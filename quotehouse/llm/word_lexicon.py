@@ -26,6 +26,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
 from quotehouse.llm.byte_bpe import byte_characters, text_slices, token_bytes
+from quotehouse.llm.tables import stored
 from quotehouse.session import new_output_path
 
 #: Text bytes encoded at once in a task; each word that the lexicon lacks is merged once in them.
@@ -162,8 +163,11 @@ class Lexicon:
         return found
 
 
-def frequent_words(docs: DataFrame, most: int, text: str = "text") -> list[str]:
-    """The ``most`` frequent words between spaces of all documents, ties by the word itself."""
+def frequent_words(docs: DataFrame, share: float, text: str = "text") -> list[str]:
+    """Words between spaces that make up at least ``share`` of all that repeat in the documents.
+
+    There are at most ``1 / share`` of them, however large the corpus is.
+    """
     def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
             for part in text_slices(frame, "body", BYTES_AT_ONCE):
@@ -171,17 +175,19 @@ def frequent_words(docs: DataFrame, most: int, text: str = "text") -> list[str]:
                 yield pa.RecordBatch.from_arrays(words.value_counts().flatten(), ["word", "n"])
 
     counts = docs.select(docs[text].alias("body")).mapInArrow(count, "word string, n long")
-    total = counts.where("word <> ''").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    return [r.word for r in total.orderBy(F.desc("n"), "word").limit(most).collect()]
+    repeated = stored(counts.where("word <> ''").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"),
+                      "repeated_words")
+    total = repeated.agg(F.sum("n")).first()[0] or 0
+    return [r.word for r in repeated.where(F.col("n") >= share * total).select("word").collect()]
 
 
-def write_lexicon(docs: DataFrame, definition: str, most: int = 100_000, text: str = "text") -> str:
+def write_lexicon(docs: DataFrame, definition: str, share: float = 1e-6, text: str = "text") -> str:
     """Compile the frequent words of ``docs`` and ship them to all executors; gives the file's name.
 
-    ``most`` bounds the words taken from the corpus, and with them the file.
+    Only words that are at least ``share`` of the corpus are taken, which bounds the file.
     """
     spark, merger = docs.sparkSession, Merger(definition)
-    pieces = {w for word in frequent_words(docs, most, text) for w in merger.plain_words(" " + word)}
+    pieces = {w for word in frequent_words(docs, share, text) for w in merger.plain_words(" " + word)}
     words = sorted(w.encode() for w in pieces - {*merger.special})
     ids, sizes = merger.merged([w.decode() for w in words]) if words else (np.empty(0), np.empty(0))
     arrays = transducer(words) | {"ids": ids, "id_ends": np.concatenate([[0], np.cumsum(sizes)])}
