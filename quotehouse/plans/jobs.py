@@ -305,6 +305,15 @@ def land_market_list(spark, root, folder: str | None = None):
     return landing.land_crawls(spark, _wh(spark, root).table("answers"), folder)
 
 
+def detail_fetch_fanout(spark, root, folder: str | None = None):
+    """Land the crawls among the provider's answers with one detail document per listed asset."""
+    ensure_checkpoint_dir(spark)
+    folder = folder or new_output_path(spark, "landing")
+    answers = _wh(spark, root).table("answers")
+    landing.land_crawls(spark, answers, folder)
+    return landing.land_details(spark, answers, folder)
+
+
 def stg_markets(spark, root):
     out = stg_markets_op(raw_markets(_wh(spark, root)))
     out.createOrReplaceTempView("stg_markets")

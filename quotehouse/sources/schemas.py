@@ -91,6 +91,9 @@ MARKET_DATA_SCHEMA = StructType([
 # Landed market rows.
 MARKET_ROWS = (StructType().add("pull_id", "long").add("page", "integer").add("position", "integer")
                .add("landed_at", "timestamp").add("snapshot_date", "string").add("body", "string"))
+COIN_DOCS = (StructType().add("doc_id", "long").add("pull_id", "long").add("requested_id", "string")
+             .add("fetched_at", "timestamp").add("snapshot_date", "string").add("http_status", "integer")
+             .add("body", "string"))
 
 # Columns of the raw market table kept by the merge, in order.
 RAW_MARKET_SCHEMA = StructType([

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotehouse.operators.fact import high_water_mark
 from quotehouse.operators.history import integrity_problems
 from quotehouse.plans import jobs
-from quotehouse.plans.landing import LANDED_PAGES_SQL, land_crawls
+from quotehouse.plans.landing import LANDED_DETAILS_SQL, LANDED_PAGES_SQL, land_crawls, land_details
 from quotehouse.plans.raw_table import build_raw_table, child_table_path
 from quotehouse.sources.tables import Warehouse
 
@@ -111,6 +111,34 @@ def test_landed_pages_match_reference_sql(spark, request, folder):
     assert_same(got, duck_rows(root, LANDED_PAGES_SQL))
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_landed_details_match_reference_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = jobs.detail_fetch_fanout(spark, root).select("crawl_id", "requested_id", "doc_id").collect()
+    assert_same(got, duck_rows(root, LANDED_DETAILS_SQL))
+
+
+def test_each_listed_asset_is_looked_up_once(spark, scratch):
+    """Made-up answers: a list that repeats an asset, and documents with failed attempts."""
+    document = json.dumps({"id": "a", "symbol": "A"})
+    replies = [("coins/markets", 1, 1, 200, '[{"id": "a"}, {"id": "a"}, {"id": "b"}, {"id": "c"}, {"id": null}]'),
+               ("coins/markets", 2, 1, 200, "[]"), ("coins/a", 1, 1, 429, None), ("coins/a", 1, 2, 200, "{cut"),
+               ("coins/a", 1, 3, 200, document), ("coins/a", 1, 4, 200, "{}"), ("coins/unlisted", 1, 1, 200, document),
+               *[("coins/b", 1, n, 503, None) for n in range(1, 6)], ("coins/b", 1, 6, 200, document)]
+    answers = spark.createDataFrame(
+        [(i, 7, path, page, attempt, "2025-01-01", status, body)
+         for i, (path, page, attempt, status, body) in enumerate(replies)], ANSWERS)
+    land_crawls(spark, answers, scratch)
+    for _ in range(2):  # the second run looks nothing up again
+        found = land_details(spark, answers, scratch).orderBy("requested_id").collect()
+        assert [(r["requested_id"], r["doc_id"], r["http_status"], r["landed"]) for r in found] == [
+            ("a", 4, 200, True), ("b", None, 503, False), ("c", None, None, False)]
+    docs = spark.read.parquet(f"{scratch}/coin_docs").collect()
+    assert [(d["pull_id"], d["body"], d["snapshot_date"]) for d in docs] == [(-8, document, "2025-01-01")]
+    pulls = spark.read.parquet(f"{scratch}/pulls").where("resource = 'coin_metadata'").collect()
+    assert [(p["pull_id"], p["rows_reported"]) for p in pulls] == [(-8, 1)]
+
+
 def test_report_equals_whole_tables_on_new_days(spark, sf0001):
     got = jobs.desk_report(spark, sf0001)
     mark = high_water_mark(Warehouse(spark, sf0001).market_daily)
