@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,6 +91,58 @@ def rebuild_history(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     its row in the previous run, or the coin was absent from it; it ends at the
     run after its last run, or stays open.
     """
+    return _versions(snapshots.withColumn("valid_from", F.lit(None).cast("timestamp")), runs)
+
+
+def carry_history(open_versions: DataFrame, snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+    """What becomes of the ``open_versions`` in all ``runs``, and the versions these open.
+
+    One job for any number of runs, equal to ``apply_snapshot_run`` for each of them in turn.
+    ``snapshots`` and ``runs`` are as for ``rebuild_history``. An open version counts as the
+    coin's row before the first run. Coins with several open versions, which interrupted runs
+    leave behind, are few and taken run by run on their own.
+    """
+    several = (open_versions.groupBy("coin_id").agg(F.count("*").alias("n")).where("n > 1")
+               .select("coin_id"))
+    seeds = open_versions.join(several, "coin_id", "left_anti").select(
+        *ENRICHED_COLUMNS, F.lit(-1).alias("run_idx"), "valid_from")
+    later = snapshots.join(several, "coin_id", "left_anti").select(
+        *ENRICHED_COLUMNS, "run_idx", F.lit(None).cast("timestamp").alias("valid_from"))
+    return _versions(seeds.unionByName(later), runs).unionByName(_carry_several(
+        open_versions.join(several, "coin_id", "left_semi"), snapshots.join(several, "coin_id", "left_semi"), runs))
+
+
+def _carry_several(open_versions: DataFrame, snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+    """``carry_history`` for coins whose older open versions come back into play.
+
+    A run compares the newest open version only; when that closes, the one before it is next.
+    """
+    times = [(r["run_idx"], r["run_ts"]) for r in
+             runs.select("run_idx", F.unix_micros("run_ts").alias("run_ts")).orderBy("run_idx").collect()]
+
+    def carry(versions: pa.Table, sources: pa.Table) -> pa.Table:
+        still_open = sorted(versions.to_pylist(), key=lambda v: v["valid_from"])
+        by_run, closed = {s.pop("run_idx"): s for s in sources.to_pylist()}, []
+        for run, at in times:
+            source, current = by_run.get(run), still_open[-1] if still_open else None
+            if source and current and all(source[c] == current[c] for c in CHECKED_COLUMNS):
+                continue
+            if current:
+                closed.append(still_open.pop() | {"valid_to": at})
+            if source:
+                still_open.append(source | {"valid_from": at, "valid_to": None})
+        return pa.Table.from_pylist(closed + still_open, versions.schema)
+
+    in_micros = [F.unix_micros(c).alias(c) for c in ("valid_from", "valid_to")]
+    versions = open_versions.select(*ENRICHED_COLUMNS, *in_micros)
+    sources = snapshots.select(*ENRICHED_COLUMNS, "run_idx")
+    carried = versions.groupBy("coin_id").cogroup(sources.groupBy("coin_id")).applyInArrow(carry, versions.schema)
+    return carried.select(*ENRICHED_COLUMNS, *[F.timestamp_micros(c).alias(c) for c in ("valid_from", "valid_to")]
+                          ).select(*HISTORY_COLUMNS)
+
+
+def _versions(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+    """Versions from rows per coin and run; a row that has a ``valid_from`` keeps it."""
     by_coin = Window.partitionBy("coin_id").orderBy("run_idx")
     prev = snapshots.select(
         "*",
@@ -105,21 +158,28 @@ def rebuild_history(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     numbered = starts.withColumn(
         "_version", F.sum("_start").over(by_coin.rowsBetween(Window.unboundedPreceding, 0)))
     versions = numbered.groupBy("coin_id", "_version").agg(
-        F.min(F.struct("run_idx", *[F.col(c) for c in ENRICHED_COLUMNS if c != "coin_id"])).alias("first"),
+        F.min(F.struct("run_idx", "valid_from", *[F.col(c) for c in ENRICHED_COLUMNS if c != "coin_id"]))
+        .alias("first"),
         F.max("run_idx").alias("_last_idx"),
     )
-    run_start = runs.select(F.col("run_idx").alias("_start_idx"), F.col("run_ts").alias("valid_from"))
+    run_start = runs.select(F.col("run_idx").alias("_start_idx"), F.col("run_ts").alias("_start_ts"))
     run_end = runs.select((F.col("run_idx") - 1).alias("_last_idx"), F.col("run_ts").alias("valid_to"))
     out = (versions
-           .join(run_start, F.col("first.run_idx") == F.col("_start_idx"))
+           .join(run_start, F.col("first.run_idx") == F.col("_start_idx"), "left")
            .join(run_end, "_last_idx", "left"))
     return out.select(
         "coin_id",
         *[F.col("first").getField(c).alias(c) for c in ENRICHED_COLUMNS if c != "coin_id"],
-        "valid_from", "valid_to",
+        F.coalesce("first.valid_from", "_start_ts").alias("valid_from"), "valid_to",
     ).select(*HISTORY_COLUMNS)
 
 
+def history_as_of(history: DataFrame, run_ts: Column) -> DataFrame:
+    """The history as the run at ``run_ts`` left it; later runs only ever close and add versions."""
+    return history.where(F.col("valid_from") <= run_ts).withColumn(
+        "valid_to", F.when(F.col("valid_to") <= run_ts, F.col("valid_to")))
+
+
 def publish(history: DataFrame) -> DataFrame:
     """Every version with its status; the exact rank and ``last_updated`` dropped."""
     return history.select(

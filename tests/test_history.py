@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
-from quotehouse.operators.history import apply_snapshot_run, publish, rebuild_history
+from quotehouse.operators.history import (apply_snapshot_run, carry_history, history_as_of, publish,
+                                          rebuild_history)
 from quotehouse.operators.runs import run_days, run_sources, valid_runs
 from quotehouse.plans import history_runs, jobs
 from quotehouse.sources.schemas import ENRICHED_COLUMNS, HISTORY_COLUMNS, HISTORY_SCHEMA
@@ -115,3 +117,35 @@ def test_replay_equals_whole_history_loop(spark, sf0001, scratch):
         src = sources.where(F.col("run_day") == F.lit(run["run_day"])).select(*ENRICHED_COLUMNS)
         history = apply_snapshot_run(history, src, run["run_ts"]).checkpoint(eager=True)
     assert_same(replayed.collect(), history.collect())
+
+
+def test_many_runs_in_one_job_equal_one_run_after_the_other(spark):
+    """Made-up coins that change, leave and return; some begin with several open versions."""
+    random.seed(3)
+    start = dt.datetime(2024, 1, 1, 2, tzinfo=dt.timezone.utc)
+    times = [start + dt.timedelta(days=i) for i in range(1, 9)]
+
+    def row(coin):
+        return _row(coin, random.randint(1, 3), random.choice(["Top 10", "Top 50"]), random.choice([None, ("x",)]),
+                    random.choice([None, 1.0]))
+
+    coins = [f"coin{i}" for i in range(30)]
+    stored = spark.createDataFrame(
+        [(*row(c), start - dt.timedelta(days=k), None) for i, c in enumerate(coins) for k in range(i % 4)],
+        f"{SOURCE_SCHEMA}, valid_from timestamp, valid_to timestamp").select(*HISTORY_COLUMNS)
+    batches = [[row(c) for c in coins if random.random() < 0.6] for _ in times]
+    runs = spark.createDataFrame([*enumerate(times)], "run_idx int, run_ts timestamp")
+    snapshots = spark.createDataFrame([(*r, i) for i, batch in enumerate(batches) for r in batch],
+                                      f"{SOURCE_SCHEMA}, run_idx int")
+    carried = carry_history(stored, snapshots, runs).checkpoint()
+    history = stored
+    for at, batch in zip(times, batches, strict=True):
+        history = apply_snapshot_run(history, spark.createDataFrame(batch, SOURCE_SCHEMA), at).checkpoint()
+        assert_same(history_as_of(carried, F.lit(at)).collect(), history.collect())
+
+
+def test_steps_of_any_size_give_the_same_history(spark, sf0001, scratch):
+    wh = Warehouse(spark, sf0001)
+    at_once = history_runs.replay_daily(spark, wh, f"{scratch}/at_once")
+    in_steps = history_runs.replay_daily(spark, wh, f"{scratch}/in_steps", runs_per_job=3)
+    assert_same(in_steps.collect(), at_once.collect())
