@@ -1,16 +1,18 @@
 """Structured Streaming ingestion of landed market rows and detail documents.
 
 ``stream_ingest`` reads landed market rows as a file stream. Each micro-batch
-is first appended to a durable landing buffer (one partition per label date
-and batch id, so a replayed batch overwrites itself), then every label date
-the batch touched is re-derived from all buffered rows of that date: pull
-outcomes are decided against the static pulls table, loadable pulls are merged
-into the raw table (only those date partitions are rewritten) and rows of
-rejected or crashed pulls go to the quarantine. A pull counts once all the rows it
-reported have landed; ``settle_pulls`` takes in those that stay short. Because a date is always
-rebuilt from everything landed for it, a pull is judged on all of its rows,
-and the final raw table equals the batch merge for any split into micro-batches
-and across restarts. The stream's checkpoint records the files processed.
+is parsed once and appended, typed, to a durable buffer (one partition per label
+date and batch id, so a replayed batch overwrites itself). The buffer is the
+state of every pull: a pull is released once as many different rows have landed
+as it reported, however many copies there are. Only then are the label dates of
+the released pulls derived anew from their typed rows: pull outcomes are decided
+against the static pulls table, loadable pulls are merged into the raw table
+(only those date partitions are rewritten) and rows of rejected or crashed pulls
+go to the quarantine. ``settle_pulls`` takes in those that stay short. Because a
+date is always rebuilt from everything landed for it, a pull is judged on all of
+its rows, and the final raw table equals the batch merge for any split into
+micro-batches and across restarts. The stream's checkpoint records the files
+processed.
 
 ``stream_detail_latest`` keeps each asset's latest usable detail document with
 a streaming aggregation (state in the checkpoint) and rewrites a small sink
@@ -44,6 +46,13 @@ def _delete_partition(spark: SparkSession, table: str, column: str, value: str)
         fs.delete(path, True)
 
 
+def short_pulls(buffer: DataFrame, pulls: DataFrame) -> DataFrame:
+    """``label`` and ``pull_id`` of the pulls that lack rows they reported; copies do not count."""
+    landed = buffer.groupBy("label", "pull_id").agg(F.count_distinct("page", "position").alias("n"))
+    return (landed.join(pulls.select("pull_id", "rows_reported"), "pull_id").where("n < rows_reported")
+            .select("label", "pull_id"))
+
+
 def rebuild_dates(spark: SparkSession, buffer: DataFrame, pulls: DataFrame, labels: list[str],
                   raw_path: str, quarantine_path: str, settled: bool = False) -> None:
     """Re-derive the raw table and quarantine for ``labels`` from all buffered rows.
@@ -51,12 +60,11 @@ def rebuild_dates(spark: SparkSession, buffer: DataFrame, pulls: DataFrame, labe
     Pulls with fewer rows than they reported are left for later, unless ``settled`` says
     that no more will come.
     """
-    rows = parse_market_rows(buffer.where(F.col("snapshot_date").isin(labels)))
-    waiting = ~F.lit(settled) & F.coalesce(F.col("rows_landed") < F.col("rows_reported"), F.lit(False))
-    outcomes = market_pull_outcomes(pulls, rows).select(
-        "pull_id", "started_at", F.when(waiting, "waiting").otherwise(F.col("outcome")).alias("outcome"))
-    judged = (rows.join(outcomes, "pull_id", "left")
-              .where(F.col("outcome").isNull() | (F.col("outcome") != "waiting")).checkpoint(eager=True))
+    rows = buffer.where(F.col("label").isin(labels))
+    if not settled:
+        rows = rows.join(short_pulls(rows, pulls), ["label", "pull_id"], "left_anti")
+    outcomes = market_pull_outcomes(pulls, rows).select("pull_id", "started_at", "outcome")
+    judged = rows.join(outcomes, "pull_id", "left").checkpoint(eager=True)
 
     loaded = judged.where(F.col("outcome") == "loaded")
     merged = merge_market_rows(loaded).select(*RAW_MARKET_COLUMNS).checkpoint(eager=True)
@@ -96,18 +104,24 @@ def _file_stream(spark: SparkSession, schema, landing: str, max_files: int) -> D
     return reader.parquet(landing)
 
 
+def typed_rows(rows: DataFrame) -> DataFrame:
+    """Landed rows as the buffer keeps them."""
+    columns = dict.fromkeys(["label", "pull_id", "page", "position", "body", "is_object", "id_ok",
+                             "bad_columns", "ok", "last_updated", *RAW_MARKET_COLUMNS])
+    return parse_market_rows(rows).select(*columns)
+
+
 def read_buffer(spark: SparkSession, target_dir: str) -> DataFrame:
-    """All rows that the stream has taken in so far."""
-    schema = StructType([*MARKET_ROWS, StructField("batch_id", LongType())])
-    return read_stored(spark, f"{target_dir}/landed", schema).drop("batch_id")
+    """All rows that the stream has taken in so far, typed."""
+    schema = typed_rows(spark.createDataFrame([], MARKET_ROWS)).schema
+    return read_stored(spark, f"{target_dir}/landed",
+                       StructType([*schema, StructField("batch_id", LongType())]))
 
 
 def settle_pulls(spark: SparkSession, pulls: DataFrame, target_dir: str) -> None:
     """Take in the pulls that landed fewer rows than they reported, once no more rows will come."""
     buffer = read_buffer(spark, target_dir)
-    short = (buffer.groupBy("snapshot_date", "pull_id").agg(F.count("*").alias("n"))
-             .join(pulls.select("pull_id", "rows_reported"), "pull_id").where("n < rows_reported"))
-    labels = [r[0] for r in short.select("snapshot_date").distinct().collect()]
+    labels = [r[0] for r in short_pulls(buffer, pulls).select("label").distinct().collect()]
     if labels:
         rebuild_dates(spark, buffer, pulls, labels, f"{target_dir}/raw_markets", f"{target_dir}/quarantine",
                       settled=True)
@@ -124,14 +138,16 @@ def start_market_ingest(spark: SparkSession, landing: str, pulls: DataFrame, tar
     buffer_path = f"{target_dir}/landed"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        labels = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
-        if not labels:
-            return
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        (typed_rows(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot_date", "batch_id").parquet(buffer_path))
-        rebuild_dates(spark, read_buffer(spark, target_dir), pulls, labels,
-                      f"{target_dir}/raw_markets", f"{target_dir}/quarantine")
+         .partitionBy("label", "batch_id").parquet(buffer_path))
+        buffer = read_buffer(spark, target_dir)
+        new = buffer.where(F.col("batch_id") == batch_id).select("label", "pull_id").distinct()
+        touched = buffer.join(new, ["label", "pull_id"], "left_semi")
+        released = new.join(short_pulls(touched, pulls), ["label", "pull_id"], "left_anti")
+        labels = [r[0] for r in released.select("label").distinct().collect()]
+        if labels:
+            rebuild_dates(spark, buffer, pulls, labels, f"{target_dir}/raw_markets", f"{target_dir}/quarantine")
 
     stream = _file_stream(spark, landed_schema, landing, max_files_per_trigger)
     return (stream.writeStream.foreachBatch(process)

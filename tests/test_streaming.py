@@ -62,6 +62,24 @@ def test_half_landed_pulls_wait(spark, sf0001, scratch):
     assert land(rows.where("position % 2 = 1")) == rows.select(F.get_json_object("body", "$.id")).distinct().count()
 
 
+def test_copies_do_not_complete_a_pull(spark, sf0001, scratch):
+    wh = Warehouse(spark, sf0001)
+    pull = wh.pulls.where("resource = 'coins_markets' AND rows_reported > 10 AND mode = 'scheduled'").join(
+        jobs.merge_upsert(spark, sf0001).select("pull_id").distinct(), "pull_id", "left_semi").first()
+    rows = wh.market_rows.where(F.col("pull_id") == pull["pull_id"]).dropDuplicates(["page", "position"])
+    landing, target = f"{scratch}/landing", f"{scratch}/target"
+
+    def land(part):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        ingest.start_market_ingest(spark, landing, wh.pulls, target).awaitTermination()
+        return ingest.read_raw(spark, target).count()
+
+    half = rows.where("position % 2 = 0")
+    assert land(half) == 0
+    assert land(half.union(half)) == 0  # more rows than reported by now, half of the pull all the same
+    assert land(rows.where("position % 2 = 1")) == rows.select(F.get_json_object("body", "$.id")).distinct().count()
+
+
 def test_stream_latest_docs_equals_batch(spark, sf0001, scratch):
     wh = Warehouse(spark, sf0001)
     docs = wh.coin_docs
