@@ -21,8 +21,8 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 #: Text bytes encoded at once in a task.
 BYTES_AT_ONCE = 2 << 20
-#: Words remembered in a worker; beyond that it starts anew.
-WORDS_KEPT = 1_000_000
+#: Words remembered in a worker, some 40 MB; beyond that it starts anew.
+WORDS_KEPT = 250_000
 #: White space next to a space (or the mark below): such texts cannot be cut at every space.
 WIDE_SPACE = r"\x00| [\s\v\pZ\x{85}\x1C-\x1F]|[\s\v\pZ\x{85}\x1C-\x1F] |^ | $"
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
@@ -164,6 +164,7 @@ def text_slices(frame: pa.RecordBatch, column: str, size: int = BYTES_AT_ONCE) -
         stop = max(start + 1, int(np.searchsorted(sizes, limit, "right")))
         yield frame.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()  # other workers of the machine need it too
 
 
 def token_bytes(definition: str) -> list[bytes]:
@@ -173,7 +174,9 @@ def token_bytes(definition: str) -> list[bytes]:
     special = {t["id"]: t["content"].encode() for t in model["added_tokens"]}
     table = [b""] * (max([*model["model"]["vocab"].values(), *special]) + 1)
     for token, i in model["model"]["vocab"].items():
-        table[i] = special.get(i) or bytes(codes[c] for c in token)
+        table[i] = bytes(codes[c] for c in token) if i not in special else b""
+    for i, content in special.items():
+        table[i] = content
     return table
 
 
