@@ -68,28 +68,29 @@ def schema_change_log(loadable_rows: DataFrame) -> DataFrame:
     """
     fields = F.from_json(F.col("body"), "map<string,variant>")
     extra = F.map_filter(fields, lambda k, v: ~k.isin(MARKET_DECLARED_FIELDS))
-    kv = (loadable_rows.select("pull_id", "started_at", F.explode(extra).alias("field", "value"))
+    place = F.struct("started_at", "pull_id", "page", "position").alias("place")
+    kv = (loadable_rows.select(place, F.explode(extra).alias("field", "value"))
           .withColumn("_t", F.schema_of_variant("value"))
           .where(F.col("_t") != "VOID"))
     scalars = kv.where(~F.col("_t").startswith("OBJECT") & ~F.col("_t").startswith("ARRAY")).select(
-        "pull_id", "started_at", F.lit("coins_markets").alias("table_name"),
+        "place", F.lit("coins_markets").alias("table_name"),
         F.col("field").alias("column_name"), _json_type(F.col("_t")).alias("data_type"))
     lists = kv.where(F.col("_t").startswith("ARRAY")).select(
-        "pull_id", "started_at", F.concat(F.lit("coins_markets__"), "field").alias("table_name"),
+        "place", F.concat(F.lit("coins_markets__"), "field").alias("table_name"),
         F.lit("value").alias("column_name"), _element_type(F.col("_t")).alias("data_type"))
     inner = (kv.where(F.col("_t").startswith("OBJECT"))
-             .select("pull_id", "started_at", "field",
+             .select("place", "field",
                      F.explode(F.from_json(F.to_json("value"), "map<string,variant>")).alias("key", "v"))
              .withColumn("_it", F.schema_of_variant("v")).where(F.col("_it") != "VOID"))
     objects = inner.select(
-        "pull_id", "started_at", F.lit("coins_markets").alias("table_name"),
+        "place", F.lit("coins_markets").alias("table_name"),
         F.concat_ws("__", "field", "key").alias("column_name"),
         F.coalesce(_json_type(F.col("_it")), F.lit("string")).alias("data_type"))
     found = scalars.unionByName(lists).unionByName(objects).where(F.col("data_type").isNotNull())
     first = found.groupBy("table_name", "column_name").agg(
-        F.min(F.struct("started_at", "pull_id", "data_type")).alias("_f"))
+        F.min(F.struct("place", "data_type")).alias("_f"))
     return first.select("table_name", "column_name", F.col("_f.data_type").alias("data_type"),
-                        F.col("_f.pull_id").alias("first_pull_id"))
+                        F.col("_f.place.pull_id").alias("first_pull_id"))
 
 
 def evolve_child_tables(loadable_rows: DataFrame, field: str = "tags") -> DataFrame:

@@ -224,17 +224,27 @@ def nonempty_guard(spark, root):
     return quality.nonempty_guard(_wh(spark, root))
 
 
-def schema_change_log(spark, root):
-    return quality.schema_change_log(loadable_market_rows(_wh(spark, root)))
+def schema_change_log(spark, root, folder: str | None = None):
+    """What landed market data added to the declared schema.
+
+    The raw table under ``folder`` takes on the same columns and child tables; rows from before
+    a column came up read null there.
+    """
+    ensure_checkpoint_dir(spark)
+    wh = _wh(spark, root)
+    raw_table.build_raw_table(spark, wh, folder or new_output_path(spark, "raw_table"))
+    return quality.schema_change_log(loadable_market_rows(wh))
 
 
-def evolve_child_tables(spark, root):
-    """The ``tags`` child table, written beside a copy of the parent raw table."""
+def evolve_child_tables(spark, root, folder: str | None = None):
+    """The ``tags`` child table, written beside its parent: the typed rows of loadable pulls."""
     ensure_checkpoint_dir(spark)
-    base = new_output_path(spark, "raw")
-    child = quality.evolve_child_tables(loadable_market_rows(_wh(spark, root)))
-    child.write.parquet(f"{base}/coins_markets__tags")
-    return spark.read.parquet(f"{base}/coins_markets__tags")
+    base = folder or new_output_path(spark, "raw")
+    parent, child = f"{base}/coins_markets", f"{base}/coins_markets__tags"
+    columns = dict.fromkeys(["pull_id", "page", "position", *RAW_MARKET_COLUMNS, "tags"])
+    loadable_market_rows(_wh(spark, root)).select(*columns).write.parquet(parent)
+    quality.evolve_child_tables(spark.read.parquet(parent)).write.parquet(child)
+    return spark.read.parquet(child)
 
 
 def evolved_column_probe(spark, root):

@@ -139,6 +139,24 @@ def test_each_listed_asset_is_looked_up_once(spark, scratch):
     assert [(p["pull_id"], p["rows_reported"]) for p in pulls] == [(-8, 1)]
 
 
+def test_log_and_child_table_beside_the_evolved_tables(spark, scratch):
+    landed(spark, f"{scratch}/in", [
+        [{"id": "a"}],
+        [{"id": "a", "score": "high", "tags": ["x", None]}, {"id": "b", "links": {"site": "s"}}]])
+    log = jobs.schema_change_log(spark, f"{scratch}/in", f"{scratch}/raw").collect()
+    assert {tuple(r) for r in log} == {
+        ("coins_markets", "score", "string", 1), ("coins_markets", "links__site", "string", 1),
+        ("coins_markets__tags", "value", "string", 1)}
+    raw = spark.read.parquet(f"{scratch}/raw/coins_markets")
+    assert {(r["id"], r["score"], r["links__site"]) for r in raw.collect()} == {("a", "high", None), ("b", None, "s")}
+
+    child = jobs.evolve_child_tables(spark, f"{scratch}/in", f"{scratch}/tags")
+    parent = spark.read.parquet(f"{scratch}/tags/coins_markets")
+    assert parent.count() == 3
+    joined = child.join(parent, ["pull_id", "page", "position"]).orderBy("idx").collect()
+    assert [(r["id"], r["idx"], r["value"]) for r in joined] == [("a", 0, "x"), ("a", 1, None)]
+
+
 def test_report_equals_whole_tables_on_new_days(spark, sf0001):
     got = jobs.desk_report(spark, sf0001)
     mark = high_water_mark(Warehouse(spark, sf0001).market_daily)
