@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotehouse.llm.tables import as_row, packed_texts, stored, with_results
+from quotehouse.llm.tables import as_row, packed_texts, passing_tables, stored, with_results
 
 ORDER = 5
 #: Text bytes looked at once; bounds the memory that a very long text needs.
@@ -197,10 +197,14 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     known = texts.join(trusted, "doc_id", "left_semi")
     folds = [known.where(F.pmod(F.xxhash64("body"), F.lit(FOLDS)) == k) for k in range(FOLDS)]
     counts = [stored(ngram_counts(fold.select("body")), "ngram_counts") for fold in folds]
-    scores = stored(perplexities(texts, _summed(counts)), "perplexities")
-    unseen = stored(reduce(DataFrame.union, [
-        perplexities(fold, _summed(counts[:k] + counts[k + 1:]), counts[k]).select("lang", "perplexity")
-        for k, fold in enumerate(folds)]), "unseen_perplexities")
+    with passing_tables():
+        scores = stored(perplexities(texts, _summed(counts)), "perplexities", keep=True)
+    parts = []
+    for k, fold in enumerate(folds):
+        with passing_tables():
+            unseen = perplexities(fold, _summed(counts[:k] + counts[k + 1:]), counts[k])
+            parts.append(stored(unseen.select("lang", "perplexity"), "unseen_perplexities", keep=True))
+    unseen = reduce(DataFrame.union, parts)
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall = unseen.agg(limit).first()[0]
     limits = stored(unseen.where("lang IS NOT NULL").groupBy(F.col("lang").alias("known_lang"))

@@ -3,26 +3,66 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 import zstandard
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotehouse.session import new_output_path
 
 
+#: Folders of the tables stored since ``passing_tables`` began.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+def _file_system(path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path as it takes it."""
+    spark = SparkSession.active()
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def write_file(path: str, data: bytes) -> None:
+    """One file in storage that Spark reaches, such as the shared folder."""
+    files, place = _file_system(path)
+    out = files.create(place)
+    try:
+        out.write(data)
+    finally:
+        out.close()
+
+
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Tables that ``stored`` writes in this block are deleted at its end, but for those to keep."""
+    before = _passing.set([])
+    try:
+        yield
+    finally:
+        for path in _passing.get():
+            files, folder = _file_system(path)
+            files.delete(folder, True)
+        _passing.reset(before)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, keep: bool = False) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps then neither compute it again nor depend on the executors that made it.
+    ``keep`` lets the table outlast the block of ``passing_tables`` that it is written in.
     """
     path = new_output_path(df.sparkSession, job)
     df.write.parquet(path)
+    if not keep and _passing.get() is not None:
+        _passing.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -18,7 +18,6 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
 from quotehouse.llm.byte_bpe import byte_characters, text_slices, token_bytes
-from quotehouse.llm.tables import stored
+from quotehouse.llm.tables import stored, write_file
 from quotehouse.session import new_output_path
 
 #: Text bytes encoded at once in a task; each word that the lexicon lacks is merged once in them.
@@ -193,11 +192,11 @@ def write_lexicon(docs: DataFrame, definition: str, share: float = 1e-6, text: s
     arrays = transducer(words) | {"ids": ids, "id_ends": np.concatenate([[0], np.cumsum(sizes)])}
     table = pa.table({k: pa.array([v.astype(np.int32)], pa.list_(pa.int32())) for k, v in arrays.items()})
     folder = new_output_path(spark, "lexicon")
-    files, path = fs.FileSystem.from_uri(folder)
     name = f"lexicon-{folder.rpartition('/')[2]}.arrow"
-    files.create_dir(path)
-    with files.open_output_stream(f"{path}/{name}") as out, pa.ipc.new_file(out, table.schema) as writer:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_file(out, table.schema) as writer:
         writer.write_table(table)
+    write_file(f"{folder}/{name}", out.getvalue().to_pybytes())
     spark.sparkContext.addFile(f"{folder}/{name}")
     return name
 
