@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotehouse.llm.tables import as_row, stored, with_results
+from quotehouse.llm.tables import as_row, computed_once, stored, with_results
 
 #: ASCII white space that does not count at either end of a line.
 EDGE_SPACE = " \t\n\x0b\x0c\r"
@@ -54,6 +54,7 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     * Keys shorter than ``min_chars`` characters are never dropped.
     * Every row is a document of its own, also when its id or text repeats.
     * An empty table gives an empty table.
+    * The time for a text grows with its length, however many lines it has.
     """
     # Equal texts under one id lose the same lines, so this key needs no row number.
     rows = as_row(docs, doc_key=F.xxhash64(docs[doc_id], docs[text]), body=docs[text])
@@ -67,9 +68,13 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
         .join(frequent, "line_hash")
         .groupBy("doc_key").agg(F.collect_set("position").alias("dropped")))
     lines = lines_of(F.col("body"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
+
+    def without_dropped(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
     results = {text: F.when(F.col("dropped").isNull(), F.coalesce("body", F.lit("")))
-               .otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))}
+               .otherwise(computed_once(lines, without_dropped))}
     if with_counts:
         results["n_lines"] = F.size(lines).cast("long")
         results["n_dropped"] = F.coalesce(F.size("dropped"), F.lit(0)).cast("long")

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotehouse.llm.tables import as_row, with_results
+from quotehouse.llm.tables import as_row, computed_once, with_results
 
 MASK = "[REDACTED]"
 #: Characters around a candidate that count as its neighbourhood.
@@ -29,15 +29,20 @@ CREDENTIAL_WORDS = ["password", "passwd", "pwd", "secret", "token", "api_key", "
                     "api-key", "access_key", "private_key", "auth", "bearer", "credential"]
 HARMLESS_WORDS = ["commit", "sha1", "sha256", "md5", "checksum", "digest", "hash", "uuid", "guid",
                   "order", "invoice", "card", "phone", "tel", "isbn", "version", "build", "http"]
-#: Behind a credential word, = or : and perhaps an opening quote. The short tests spare most places the long one.
-_ASSIGNED = (r"(?<=[=:> \t\"'])(?<=[=:>][ \t]{0,3}[\"']?)(?<=(?i:" + "|".join(CREDENTIAL_WORDS) + r")s?(?:[_\-]\w{0,20})?"
-             r"[\"'\]]{0,2}[ \t]{0,3}[=:]{1,2}[=>]?[ \t]{0,3}[\"']?)")
+#: A name with a credential word in it, = or :, and perhaps an opening quote. The name is read from its first
+#: sign, and only where = or : follows, so that no part of a text is read over and over.
+_ASSIGNED = (r"(?<![\w+/\-])(?=[\w+/\-]++[\"'\]]*+[ \t]*+[=:])(?>[\w+/\-]*?(?i:" + "|".join(CREDENTIAL_WORDS)
+             + r")s?(?:[_\-][\w+/\-]*+)?(?=[\"'\] \t=:]))[\"'\]]*+[ \t]*+[=:]{1,2}+[=>]?+[ \t]*+[\"']?+")
+#: A URL up to the colon behind the user's name.
+_USER = r"://[^\s/:@]*+:"
 #: A value in quotes, or up to white space, a tag or the next parameter of a URL, without closing punctuation.
-_VALUE = (r"(?:(?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|[^\s\"'<&]+(?=&\w{1,40}=|</?[a-z])"
+_VALUE = (r"(?:(?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|[^\s\"'<&]+(?=&\w++=|</?[a-z])"
           r"|[^\s\"']*[^\s\"',;.)\]}])")
 CANDIDATE = "|".join([
-    r"(?<=:)(?<=://[^\s/:@]{0,80}:)[^\s/\"'<>]+(?=@)", _ASSIGNED + _VALUE,
+    _USER + r"[^\s/\"'<>]+(?=@)", _ASSIGNED + _VALUE,
     r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9]|" + KEY_PREFIX + r")[A-Za-z0-9+/_\-]{12,}={0,2}"])
+#: What stands before the value in a match of CANDIDATE.
+_HEAD = "^(?:" + _USER + "|" + _ASSIGNED + r")(?!\z)"
 #: Common parts of names and placeholders in texts and code.
 DICTIONARY = ["account", "address", "admin", "app", "build", "change", "class", "client", "code",
               "config", "data", "date", "default", "demo", "dummy", "example", "file", "get",
@@ -163,30 +168,53 @@ def fit_forest(findings: DataFrame, trees: int = 24, depth: int = 8) -> RandomFo
                                   seed=7).fit(vectors.select("features", "secret"))
 
 
+def _running_sums(numbers: Column) -> Column:
+    """The sum of all elements up to each one, by adding the array to itself shifted by 1, 2, 4 and so on."""
+    def add(sums: Column, power: Column) -> Column:
+        shift = F.pow(F.lit(2), power).cast("int")
+        shifted = F.slice(F.concat(F.array_repeat(F.lit(0).cast("long"), shift), sums), F.lit(1), F.size(sums))
+        return F.when(shift >= F.size(sums), sums).otherwise(F.zip_with(sums, shifted, lambda a, b: a + b))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(30)), numbers, add)
+
+
 def _places(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start``, ``value``, ``before`` and ``after`` for every place of a candidate in ``body``.
 
-    One pass over what stands between the candidates, so the cost does not grow with the square of a text.
+    ``before`` holds the whole name that the value is assigned to, also where that is longer than the
+    usual neighbourhood. The time for a text grows with its length, not with the square of it.
     """
-    place = "struct<start: long, value: string, before: string, after: string>"
     cut = (docs.where(F.col("body").rlike(CANDIDATE))
            .select("doc_id", F.split("body", CANDIDATE).alias("gaps"),
-                   F.regexp_extract_all("body", F.lit(CANDIDATE), F.lit(0)).alias("found"))
-           .select("doc_id", "gaps", "found", F.expr("slice(gaps, 2, size(gaps))").alias("next_gaps"),
-                   F.expr("slice(found, 2, size(found))").alias("next_found")))
-    places = F.expr(f"""aggregate(
-        arrays_zip(gaps, found, next_gaps, next_found),
-        named_struct('n', 0L, 'tail', '', 'places', cast(array() AS array<{place}>)),
-        (seen, x) -> named_struct(
-            'n', seen.n + char_length(x.gaps) + coalesce(char_length(x.found), 0),
-            'tail', right(concat(seen.tail, x.gaps, coalesce(x.found, '')), {NEAR_CHARS}),
-            'places', array_append(seen.places, named_struct(
-                'start', seen.n + char_length(x.gaps), 'value', x.found,
-                'before', right(concat(seen.tail, x.gaps), {NEAR_CHARS}),
-                'after', left(concat(coalesce(x.next_gaps, ''), coalesce(x.next_found, '')), {NEAR_CHARS})))),
-        seen -> seen.places)""")
+                   F.regexp_extract_all("body", F.lit(CANDIDATE), F.lit(0)).alias("found")))
+    both = cut.select(
+        "doc_id", "gaps", "found",
+        F.expr("slice(gaps, 2, size(gaps))").alias("next_gaps"),
+        F.expr("slice(found, 2, size(found))").alias("next_found"),
+        _running_sums(F.expr("zip_with(gaps, found, (g, f) -> "
+                             "cast(char_length(g) + coalesce(char_length(f), 0) AS long))")).alias("ends"))
+    tails = F.expr(f"zip_with(gaps, found, (g, f) -> right(concat(g, coalesce(f, '')), {NEAR_CHARS}))")
+
+    def places(tails: Column) -> Column:
+        def place(x: Column, i: Column) -> Column:
+            # A match has a character or more, so this many before it fill the neighbourhood.
+            earlier = F.slice(tails, F.greatest(i - NEAR_CHARS + 1, F.lit(1)), F.least(i, F.lit(NEAR_CHARS)))
+            return F.struct(
+                x["ends"].alias("end"), x["found"].alias("found"),
+                F.when(F.char_length(x["gaps"]) >= NEAR_CHARS, F.right(x["gaps"], F.lit(NEAR_CHARS)))
+                .otherwise(F.concat(F.array_join(earlier, ""), x["gaps"])).alias("context"),
+                F.left(F.concat(F.coalesce(x["next_gaps"], F.lit("")), F.coalesce(x["next_found"], F.lit(""))),
+                       F.lit(NEAR_CHARS)).alias("after"))
+        return F.transform(F.arrays_zip("gaps", "found", "next_gaps", "next_found", "ends"), place)
+
+    head = F.regexp_extract("found", _HEAD, 0)
     # What follows the last candidate is a gap without a value.
-    return cut.select("doc_id", F.explode(places).alias("place")).select("doc_id", "place.*").where("value IS NOT NULL")
+    return (both.select("doc_id", F.explode(computed_once(tails, places)).alias("place"))
+            .select("doc_id", "place.*").where("found IS NOT NULL")
+            .select("doc_id", (F.col("end") - F.char_length("found") + F.char_length(head)).alias("start"),
+                    F.regexp_replace("found", _HEAD, "").alias("value"),
+                    F.right(F.concat("context", head), F.greatest(F.lit(NEAR_CHARS), F.char_length(head)))
+                    .alias("before"), "after"))
 
 
 def find_secrets(docs: DataFrame, forest: RandomForestClassificationModel, text: str = "text",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -91,3 +91,11 @@ def with_results(df: DataFrame, columns: list[str], results: Mapping[str, Column
     kept = [results[c].alias(c) if c in results else F.col("row").getField(c).alias(c)
             for c in columns]
     return df.select(*kept, *[v.alias(k) for k, v in results.items() if k not in columns])
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once for a row.
+
+    A column that a lambda function refers to is otherwise computed again for every element.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
