@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from quotehouse.operators import analytics, fact, history, quality, quotes
+from quotehouse.operators import analytics, explain, fact, history, quality, quotes
 from quotehouse.operators.merge import (
     market_revisions as market_revisions_op,
     merge_market_rows,
@@ -139,6 +139,10 @@ def category_market_share(spark, root):
     return analytics.category_market_share(point_in_time_join(spark, root))
 
 
+def market_move_attribution(spark, root):
+    return explain.market_move_attribution(point_in_time_join(spark, root), _wh(spark, root).market_daily)
+
+
 def supply_events(spark, root, min_pct: float = 0.0):
     wh = _wh(spark, root)
     return analytics.supply_events(wh.market_daily, wh.coin_versions, min_pct)
@@ -308,6 +312,10 @@ def market_revisions(spark, root):
     return market_revisions_op(loadable_market_rows(_wh(spark, root)))
 
 
+def restated_figures(spark, root):
+    return explain.restated_figures(loadable_market_rows(_wh(spark, root)))
+
+
 def land_market_list(spark, root, folder: str | None = None):
     """Land the crawls among the provider's answers under ``folder``; returns their typed rows."""
     ensure_checkpoint_dir(spark)
