@@ -34,7 +34,7 @@ from quotehouse.operators.staging import (
     stg_markets as stg_markets_op,
     stg_metadata as stg_metadata_op,
 )
-from quotehouse.plans import daily_load, end_to_end, fact_table, history_runs, landing, raw_table, report
+from quotehouse.plans import daily_load, end_to_end, fact_table, history_runs, landing, market_store, raw_table, report
 from quotehouse.session import ensure_checkpoint_dir, new_output_path
 from quotehouse.sources.docs import parse_docs
 from quotehouse.sources.market import market_snapshot_scan as scan_op
@@ -338,13 +338,27 @@ def stg_markets(spark, root):
     return out
 
 
-def rows_per_snapshot(spark, root):
+def market_date_summaries(spark, root, store: str | None = None):
+    """Row count and largest assets of every date, after the market store in ``store`` took in what is new."""
+    ensure_checkpoint_dir(spark)
+    store = store or new_output_path(spark, "market_store")
+    market_store.extend_store(spark, _wh(spark, root), store)
+    return market_store.date_summaries(spark, store)
+
+
+def rows_per_snapshot(spark, root, store: str | None = None):
+    """Rows per date of the raw table; with a market store, from its summaries."""
+    if store:
+        return market_store.date_summaries(spark, store).select("snapshot_date", "row_count").orderBy("snapshot_date")
     return fact.rows_per_snapshot(raw_markets(_wh(spark, root)))
 
 
-def total_rows(spark, root):
+def total_rows(spark, root, store: str | None = None):
+    """Rows of the raw table and of the fact; with a market store, the first from its summaries."""
     wh = _wh(spark, root)
-    raw = raw_markets(wh).agg(F.count(F.lit(1)).alias("row_count")).select(
+    rows = (market_store.date_summaries(spark, store).agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"))
+            if store else raw_markets(wh).agg(F.count(F.lit(1)).alias("row_count")))
+    raw = rows.select(
         F.lit("raw_markets").alias("table_name"), "row_count")
     stored = wh.market_daily.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("market_daily").alias("table_name"), "row_count")
@@ -360,7 +374,10 @@ def max_snapshot_date(spark, root):
     return raw.unionByName(stored)
 
 
-def top_n_universe(spark, root, n: int = 250):
+def top_n_universe(spark, root, n: int = 250, store: str | None = None):
+    """The ``n`` largest assets of each date; with a market store, from its stored lists."""
+    if store:
+        return market_store.stored_top_n(spark, store, n)
     return fact.top_n_universe(raw_markets(_wh(spark, root)), n)
 
 
