@@ -21,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotehouse.functions.columns import utc_date, version_status
+from quotehouse.functions.columns import MICROS_PER_DAY, version_status
 from quotehouse.operators.staging import EmptyBatchError
 from quotehouse.sources.schemas import CHECKED_COLUMNS, ENRICHED_COLUMNS, HISTORY_COLUMNS
 
 TOP_BUCKETS = ["Top 10", "Top 50", "Top 100"]
 FAR_FUTURE = dt.datetime(9999, 12, 31)
+#: End of an open version among ends in microseconds.
+_OPEN = 2**63 - 1
 
 
 def any_checked_differs(left: str, right: str, columns: list[str] = CHECKED_COLUMNS) -> Column:
@@ -285,30 +287,48 @@ def dimension_churn(history: DataFrame, as_of: dt.datetime | None = None, days:
         F.coalesce("coins", F.lit(0)).cast("bigint").alias("coins"))
 
 
+def _in_force_from(history: DataFrame) -> DataFrame:
+    """``coin_id``, ``at`` and ``version``: what is in force from ``at`` on, until ``version.until``.
+
+    Times are microseconds. There is an entry for every start of a version, and one where a
+    version ends before another that began earlier, which is then in force again.
+    """
+    versions = history.select(
+        "coin_id", F.unix_micros("valid_from").alias("at"), F.struct(
+            F.unix_micros("valid_from").alias("since"), "symbol", "name", "categories", "market_cap_rank_bucket",
+            F.coalesce(F.unix_micros("valid_to"), F.lit(_OPEN)).alias("until")).alias("version")).where(
+        F.col("coin_id").isNotNull() & (F.col("at") < F.col("version.until")))
+    before = Window.partitionBy("coin_id").orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
+    outlived = (versions.withColumn("longest", F.max("version.until").over(before))
+                .where(F.col("longest") > F.col("version.until"))
+                .select("coin_id", F.col("version.until").alias("end")).distinct())
+    again = (outlived.join(versions, "coin_id")
+             .where((F.col("at") <= F.col("end")) & (F.col("version.until") > F.col("end")))
+             .groupBy("coin_id", F.col("end").alias("at")).agg(F.max("version").alias("version")))
+    return versions.unionByName(again)
+
+
 def point_in_time_join(fact: DataFrame, history: DataFrame) -> DataFrame:
     """Each fact row with the version in force at the end of its day.
 
     A version ``[valid_from, valid_to)`` is in force at the end of day ``d``
-    (instant ``E = d + 1`` at midnight UTC) when ``valid_from < E <= valid_to``,
-    i.e. for days ``utc_date(valid_from)`` through ``utc_date(valid_to) - 1``.
-    Versions are expanded to those days (clipped to the fact's date span), the
-    latest ``valid_from`` wins per coin and day, and the fact is left-joined on
-    ``(coin_id, day)``: linear in the data, no per-coin pairing.
+    (instant ``E = d + 1`` at midnight UTC) when ``valid_from < E <= valid_to``;
+    of several, the one that began last counts. Versions and fact rows of a coin
+    are put in one order of time, and the last version is carried forward to the
+    rows after it: one shuffle, whatever the length of the versions.
     """
-    span = fact.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
-    lo, hi = span[0], span[1]
-    if lo is None:
-        lo = hi = dt.date(1970, 1, 1)
-    first_day = F.greatest(utc_date("valid_from"), F.lit(lo))
-    last_day = F.least(
-        F.coalesce(F.date_sub(utc_date("valid_to"), 1), F.lit(hi)), F.lit(hi))
-    days = history.where(first_day <= last_day).select(
-        "coin_id",
-        F.explode(F.sequence(first_day, last_day)).alias("snapshot_date"),
-        F.struct("valid_from", "symbol", "name", "categories", "market_cap_rank_bucket").alias("v"))
-    in_force = days.groupBy("coin_id", "snapshot_date").agg(F.max("v").alias("v"))
-    out = fact.join(in_force, ["coin_id", "snapshot_date"], "left")
-    return out.select(*fact.columns, "v.symbol", "v.name", "v.categories", "v.market_cap_rank_bucket")
+    day_end = (F.unix_date("snapshot_date").cast("long") + 1) * MICROS_PER_DAY
+    changes = _in_force_from(history).select(
+        "coin_id", F.col("at").alias("_at"), F.struct("at", "version").alias("_change"))
+    # A version that begins at the very end of a day comes after that day's rows, which have no change.
+    so_far = (Window.partitionBy("coin_id").orderBy("_at", F.col("_change.at").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = fact.withColumns({"_at": day_end, "_is_row": F.lit(True)})
+    carried = (rows.unionByName(changes, allowMissingColumns=True)
+               .withColumn("_last", F.max("_change").over(so_far).getField("version")).where("_is_row"))
+    in_force = F.when(F.col("_at") <= F.col("_last.until"), F.col("_last"))
+    return carried.withColumn("_last", in_force).select(
+        *fact.columns, "_last.symbol", "_last.name", "_last.categories", "_last.market_cap_rank_bucket")
 
 
 def symbol_collisions(current: DataFrame) -> DataFrame:

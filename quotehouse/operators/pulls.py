@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quotehouse.functions.columns import label_date
 from quotehouse.session import ensure_checkpoint_dir
-from quotehouse.sources.market import parse_market_rows
+from quotehouse.operators.typed_landing import typed_market_rows
 from quotehouse.sources.tables import Warehouse
 
 MARKETS = "coins_markets"
@@ -79,13 +79,13 @@ def metadata_pull_outcomes(pulls: DataFrame, parsed_docs: DataFrame) -> DataFram
 def market_outcomes(wh: Warehouse) -> DataFrame:
     """Outcome of every market pull of a warehouse, computed once per handle.
 
-    Deciding outcomes parses every landed body; the result has one row per
+    Deciding outcomes reads every landed row; the result has one row per
     pull, so it is checkpointed (to the shared folder) and reused by every
-    later step of the same job instead of parsing the landing again.
+    later step of the same job.
     """
     if "market_outcomes" not in wh.memo:
         ensure_checkpoint_dir(wh.spark)
-        outcomes = market_pull_outcomes(wh.pulls, parse_market_rows(wh.market_rows))
+        outcomes = market_pull_outcomes(wh.pulls, typed_market_rows(wh))
         wh.memo["market_outcomes"] = outcomes.checkpoint(eager=True)
     return wh.memo["market_outcomes"]
 
@@ -98,7 +98,7 @@ def loaded_market_pulls(wh: Warehouse) -> DataFrame:
 
 def loadable_market_rows(wh: Warehouse) -> DataFrame:
     """Parsed rows of loadable market pulls (copies kept) with the pull's start time."""
-    rows = parse_market_rows(wh.market_rows)
+    rows = typed_market_rows(wh)
     return rows.join(loaded_market_pulls(wh).drop("pull_label"), "pull_id")
 
 

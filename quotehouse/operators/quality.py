@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotehouse.functions.columns import label_date, utc_date
 from quotehouse.operators.pulls import METADATA, MARKETS, market_outcomes
+from quotehouse.operators.typed_landing import typed_market_rows
 from quotehouse.sources.docs import DOCS_CTES, parse_docs
 from quotehouse.sources.market import LANDED_MARKET_ROWS_SQL, parse_market_rows
 from quotehouse.sources.schemas import MARKET_DECLARED_FIELDS
@@ -35,7 +36,7 @@ def type_contract_check(rows: DataFrame) -> DataFrame:
 
 def quarantine_reasons(wh: Warehouse) -> DataFrame:
     """Every landed row of a pull that is not loadable, with the first matching reason."""
-    parsed = parse_market_rows(wh.market_rows)
+    parsed = typed_market_rows(wh)
     outcomes = market_outcomes(wh).select("pull_id", "outcome", "finished_at")
     rows = parsed.join(outcomes, "pull_id", "left")
     reason = (F.when(F.col("outcome") == "crashed", "crashed_pull")
@@ -191,7 +192,7 @@ def detail_fetch_failures(docs: DataFrame) -> DataFrame:
 
 def metadata_fanout(wh: Warehouse) -> DataFrame:
     """Did each detail pull fetch every asset of the market batch it looked up?"""
-    parsed = parse_market_rows(wh.market_rows)
+    parsed = typed_market_rows(wh)
     outcomes = market_outcomes(wh)
     batches = outcomes.where((F.col("outcome") == "loaded") & (F.col("mode") != "watch")).select(
         F.col("pull_id").alias("batch_pull"), F.col("started_at").alias("_bs"),

@@ -23,8 +23,9 @@ from quotehouse.operators.pulls import (
     METADATA,
     loaded_market_pulls,
 )
+from quotehouse.operators.typed_landing import typed_market_rows
 from quotehouse.sources.docs import DOCS_CTES, SLIM_COLUMNS, parse_docs
-from quotehouse.sources.market import LANDED_MARKET_ROWS_SQL, parse_market_rows
+from quotehouse.sources.market import LANDED_MARKET_ROWS_SQL
 from quotehouse.sources.schemas import ENRICHED_COLUMNS, FACT_COLUMNS, STAGED_METADATA_COLUMNS
 from quotehouse.sources.tables import Warehouse
 
@@ -42,7 +43,7 @@ def raw_markets(wh: Warehouse, before: dt.datetime | None = None) -> DataFrame:
     pulls = loaded_market_pulls(wh).drop("pull_label")
     if before is not None:
         pulls = pulls.where(F.col("started_at") < _ts(before))
-    return merge_market_rows(parse_market_rows(wh.market_rows).join(pulls, "pull_id"))
+    return merge_market_rows(typed_market_rows(wh).join(pulls, "pull_id"))
 
 
 def stg_markets(raw: DataFrame) -> DataFrame:

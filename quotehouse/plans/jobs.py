@@ -10,6 +10,7 @@ new location, and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,14 @@ from quotehouse.sources.tables import Warehouse
 RUN_HOUR = 2
 
 
+#: Spark setting: a shared folder in which typed market rows are kept, one subfolder per warehouse.
+TYPED_FOLDER = "spark.quotehouse.typedFolder"
+
+
 def _wh(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root)
+    kept = spark.conf.get(TYPED_FOLDER, None)
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return Warehouse(spark, root, typed_folder=f"{kept.rstrip('/')}/{name}" if kept else None)
 
 
 def _run_time(day: dt.date) -> dt.datetime:

@@ -27,12 +27,14 @@ class Warehouse:
     """A folder of Parquet tables plus the session that reads it.
 
     ``first_label`` and ``last_label`` limit the landed tables to a range of label dates.
+    ``typed_folder`` keeps the typed market rows from job to job; it belongs to this warehouse alone.
     """
 
     spark: SparkSession
     root: str
     first_label: str | None = None
     last_label: str | None = None
+    typed_folder: str | None = None
     memo: dict = field(default_factory=dict, compare=False, hash=False, repr=False)
 
     def path(self, name: str) -> str:
@@ -46,16 +48,18 @@ class Warehouse:
 
         All rows of a pull carry its label, so no pull is cut; the filter reaches the scan.
         """
-        return Warehouse(self.spark, self.root, first, last)
+        return Warehouse(self.spark, self.root, first, last, self.typed_folder)
 
-    def landed(self, name: str) -> DataFrame:
-        rows = self.table(name)
+    def within_labels(self, rows: DataFrame, label: str) -> DataFrame:
         if self.first_label is not None:
-            rows = rows.where(F.col("snapshot_date") >= F.lit(self.first_label))
+            rows = rows.where(F.col(label) >= F.lit(self.first_label))
         if self.last_label is not None:
-            rows = rows.where(F.col("snapshot_date") <= F.lit(self.last_label))
+            rows = rows.where(F.col(label) <= F.lit(self.last_label))
         return rows
 
+    def landed(self, name: str) -> DataFrame:
+        return self.within_labels(self.table(name), "snapshot_date")
+
     @property
     def pulls(self) -> DataFrame:
         return self.landed("pulls")

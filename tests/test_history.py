@@ -7,8 +7,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from quotehouse.operators.history import (apply_snapshot_run, carry_history, history_as_of, publish,
-                                          rebuild_history)
+from quotehouse.operators.history import (apply_snapshot_run, carry_history, history_as_of, point_in_time_join,
+                                          publish, rebuild_history)
 from quotehouse.operators.runs import run_days, run_sources, valid_runs
 from quotehouse.plans import history_runs, jobs
 from quotehouse.sources.schemas import ENRICHED_COLUMNS, HISTORY_COLUMNS, HISTORY_SCHEMA
@@ -149,3 +149,31 @@ def test_steps_of_any_size_give_the_same_history(spark, sf0001, scratch):
     at_once = history_runs.replay_daily(spark, wh, f"{scratch}/at_once")
     in_steps = history_runs.replay_daily(spark, wh, f"{scratch}/in_steps", runs_per_job=3)
     assert_same(in_steps.collect(), at_once.collect())
+
+
+def test_version_at_the_end_of_a_day(spark):
+    """Versions that overlap, nest, begin together, are empty or belong to no coin."""
+    random.seed(3)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def moment():
+        return start + dt.timedelta(hours=12 * random.randint(0, 24))
+
+    versions = [(random.choice(["a", "b", "c", None]), f"s{i}", None, None, None, moment(),
+                 random.choice([moment(), moment(), moment(), None]), None, None) for i in range(60)]
+    days = [(coin, (start + dt.timedelta(days=d)).date(), float(d))
+            for coin in ("a", "b", "c", "unknown", None) for d in range(-1, 14)]
+    days += [days[3], ("a", None, 0.0)]
+    history = spark.createDataFrame(versions, "coin_id string, symbol string, name string, categories array<string>, "
+                                    "max_supply double, valid_from timestamp, valid_to timestamp, "
+                                    "market_cap_rank bigint, market_cap_rank_bucket string")
+    fact = spark.createDataFrame(days, "coin_id string, snapshot_date date, price_usd double")
+
+    def symbol(coin, day):
+        end = dt.datetime.combine(day, dt.time(), dt.timezone.utc) + dt.timedelta(days=1) if day else None
+        return max(((v[5], v[1]) for v in versions if coin and day and v[0] == coin and v[5] < end
+                    and (v[6] is None or v[6] >= end)), default=(None, None))[1]
+
+    got = point_in_time_join(fact, history).select("coin_id", "snapshot_date", "price_usd", "symbol").collect()
+    assert_same(got, [(*row, symbol(*row[:2])) for row in days])
+    assert point_in_time_join(fact, history.limit(0)).where("symbol IS NULL").count() == len(days)
