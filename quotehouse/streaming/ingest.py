@@ -33,6 +33,10 @@ from quotehouse.sources.market import MERGE_UPSERT_SQL, parse_market_rows
 from quotehouse.sources.schemas import MARKET_ROWS, RAW_MARKET_COLUMNS, RAW_MARKET_SCHEMA
 from quotehouse.sources.tables import Warehouse
 
+#: Landed file bytes in a micro-batch, at most. Every batch derives what it touches anew, so many
+#: small ones would write the same dates again and again.
+BYTES_PER_BATCH = 4 << 30
+
 LATEST_DOC_COLUMNS = ["id", "symbol", "name", "categories", "max_supply", "last_updated",
                       "fetched_at", "doc_id"]
 
@@ -90,13 +94,16 @@ def rebuild_dates(spark: SparkSession, buffer: DataFrame, pulls: DataFrame, labe
          .partitionBy("label").parquet(quarantine_path))
 
 
-def _file_stream(spark: SparkSession, schema, landing: str, max_files: int) -> DataFrame:
+def _file_stream(spark: SparkSession, schema, landing: str, max_files: int | None) -> DataFrame:
     """File stream over a landing folder, or over one landed file.
 
+    A micro-batch takes up to ``max_files`` files, or ``BYTES_PER_BATCH`` without that number.
+
     A file source needs a folder or a glob; a single file is turned into a glob
     that matches exactly that file (its last character as a one-letter class).
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(schema).option(*limit)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(landing)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile():
@@ -128,7 +135,7 @@ def settle_pulls(spark: SparkSession, pulls: DataFrame, target_dir: str) -> None
 
 
 def start_market_ingest(spark: SparkSession, landing: str, pulls: DataFrame, target_dir: str,
-                        max_files_per_trigger: int = 1):
+                        max_files_per_trigger: int | None = None):
     """Start the ingest stream from ``landing`` (Parquet files of landed rows) into ``target_dir``.
 
     ``target_dir`` holds ``checkpoint``, ``landed`` (the buffer), ``raw_markets``

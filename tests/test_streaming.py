@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from quotehouse.plans import jobs
@@ -92,3 +94,13 @@ def test_stream_latest_docs_equals_batch(spark, sf0001, scratch):
     got = spark.read.parquet(f"{target}/latest").select(*ingest.LATEST_DOC_COLUMNS).collect()
     batch = ingest.latest_docs(docs).select(*ingest.LATEST_DOC_COLUMNS).collect()
     assert_same(got, batch)
+
+
+def test_many_small_files_are_taken_in_together(spark, sf0001, scratch):
+    wh = Warehouse(spark, sf0001)
+    wh.market_rows.repartition(6).write.parquet(f"{scratch}/rows")
+    market = f"{scratch}/market"
+    ingest.start_market_ingest(spark, f"{scratch}/rows", wh.pulls, market).awaitTermination()
+    assert [p.name for p in Path(f"{market}/checkpoint/commits").glob("[0-9]*")] == ["0"]
+    ingest.settle_pulls(spark, wh.pulls, market)
+    assert_same(ingest.read_raw(spark, market).collect(), jobs.merge_upsert(spark, sf0001).collect())
