@@ -90,7 +90,7 @@ def test_stream_latest_docs_equals_batch(spark, sf0001, scratch):
         docs.where((F.col("doc_id") >= lo) & (F.col("doc_id") < hi)).coalesce(1).write.parquet(
             f"{landing}/part-{i}")
     target = f"{scratch}/latest"
-    ingest.start_detail_latest(spark, f"{landing}/*", target).awaitTermination()
+    ingest.start_detail_latest(spark, f"{landing}/*", target, max_files_per_trigger=1).awaitTermination()
     got = spark.read.parquet(f"{target}/latest").select(*ingest.LATEST_DOC_COLUMNS).collect()
     batch = ingest.latest_docs(docs).select(*ingest.LATEST_DOC_COLUMNS).collect()
     assert_same(got, batch)
@@ -99,8 +99,11 @@ def test_stream_latest_docs_equals_batch(spark, sf0001, scratch):
 def test_many_small_files_are_taken_in_together(spark, sf0001, scratch):
     wh = Warehouse(spark, sf0001)
     wh.market_rows.repartition(6).write.parquet(f"{scratch}/rows")
-    market = f"{scratch}/market"
+    wh.coin_docs.repartition(6).write.parquet(f"{scratch}/docs")
+    market, details = f"{scratch}/market", f"{scratch}/details"
     ingest.start_market_ingest(spark, f"{scratch}/rows", wh.pulls, market).awaitTermination()
-    assert [p.name for p in Path(f"{market}/checkpoint/commits").glob("[0-9]*")] == ["0"]
+    ingest.start_detail_latest(spark, f"{scratch}/docs", details).awaitTermination()
+    for target in (market, details):
+        assert [p.name for p in Path(f"{target}/checkpoint/commits").glob("[0-9]*")] == ["0"]
     ingest.settle_pulls(spark, wh.pulls, market)
     assert_same(ingest.read_raw(spark, market).collect(), jobs.merge_upsert(spark, sf0001).collect())
