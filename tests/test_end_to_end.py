@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from quotehouse.operators.staging import EmptyBatchError
 from quotehouse.plans import jobs
-from quotehouse.sources.tables import Warehouse
+from quotehouse.plans.daily_load import LoadTargets, daily_market_load, load_days
+from quotehouse.sources.tables import Warehouse, read_evolving
+
+from compare import assert_same
 
 
 def test_every_day_in_order_with_growing_tables(spark, sf0001, scratch):
@@ -25,3 +29,20 @@ def test_every_day_in_order_with_growing_tables(spark, sf0001, scratch):
     assert applied and all(s < a for s in skipped for a in applied)
     published = spark.table("dim_coin")
     assert published.where(F.col("status") == "active").count() == loaded[-1]["open_versions"]
+
+
+def test_days_loaded_at_once_equal_one_load_after_the_other(spark, sf0001, scratch):
+    wh = Warehouse(spark, sf0001)
+    labels = [r[0] for r in wh.pulls.select("snapshot_date").distinct().orderBy("snapshot_date").collect()][:4]
+    whole, daily = LoadTargets.under(f"{scratch}/whole"), LoadTargets.under(f"{scratch}/daily")
+    at_once, one_by_one = load_days(spark, wh.labelled(labels[0], labels[-1]), whole), []
+    for label in labels:
+        try:
+            one_by_one += daily_market_load(spark, wh, daily, label).collect()
+        except EmptyBatchError:
+            at_once = at_once.where(F.col("snapshot_date") != label)
+    assert one_by_one
+    assert_same(at_once.drop("snapshot_date").collect(), one_by_one)
+    for path in ("raw_markets", "metadata", "schema_log"):
+        found, expected = (read_evolving(spark, getattr(t, path)) for t in (whole, daily))
+        assert_same(found.select(*expected.columns).collect(), expected.collect())
