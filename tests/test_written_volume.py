@@ -1,10 +1,11 @@
-"""Landed bodies are large, so jobs write them well compressed."""
+"""Landed bodies are large, so jobs write them well compressed and shuffle them rarely."""
 
 from __future__ import annotations
 
 from pathlib import Path
 
 from quotehouse.operators.typed_landing import typed_market_rows
+from quotehouse.plans.raw_table import without_rejected
 from quotehouse.sources.tables import Warehouse
 
 
@@ -12,3 +13,13 @@ def test_typed_rows_are_written_with_zstd(spark, sf0001, scratch):
     typed_market_rows(Warehouse(spark, sf0001, typed_folder=f"{scratch}/typed")).count()
     files = [*Path(f"{scratch}/typed").rglob("*.parquet")]
     assert files and all(f.name.endswith(".zstd.parquet") for f in files)
+
+
+def test_leaving_out_rejected_pulls_shuffles_no_rows(spark, sf0001, scratch):
+    rows = Warehouse(spark, sf0001).market_rows
+    broken = rows.groupBy("pull_id").count().orderBy("pull_id").limit(2).select("pull_id").checkpoint()
+    accepted = without_rejected(rows, broken, f"{scratch}/rejected")
+    ids = [r[0] for r in broken.collect()]
+    assert accepted.count() == rows.where(~rows["pull_id"].isin(ids)).count() < rows.count()
+    plan = accepted._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
