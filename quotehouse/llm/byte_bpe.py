@@ -1,7 +1,8 @@
 """Byte-level BPE over Arrow batches: ids with character offsets, and the way back.
 
-The tokenizers library does the encoding. A text is cut at single spaces, where no token
-can reach across, so that a word that occurs again is looked up instead of encoded again.
+Texts are encoded by ranks with the tiktoken library, or by a tokenizer definition with the
+tokenizers library. For the latter a text is cut at single spaces, where no token can reach
+across, so that a word that occurs again is looked up instead of encoded again.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 #: Text bytes encoded at once in a task.
 BYTES_AT_ONCE = 2 << 20
+#: Ids decoded at once in a task.
+IDS_AT_ONCE = 1 << 20
 #: Words remembered in a worker, some 40 MB; beyond that it starts anew.
 WORDS_KEPT = 250_000
 #: White space next to a space (or the mark below): such texts cannot be cut at every space.
@@ -29,6 +33,11 @@ WORD_START = re.compile(r"(?<=\S)(?= \S)")
 LETTERS = re.compile(" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+")
 #: Signs after a letter are words of their own; a mark stands for the missing space.
 SIGNS, MARK = r"([A-Za-z])([.,;:!?)]+)", "\0"
+#: How split patterns leave the last white space of several to the word after it, and the same
+#: for texts that are cut before that one. No step back is needed then, at any length.
+LAST_SPACE_APART, ALL_SPACE = r"|\s+(?!\S)|\s+", r"|\s+"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LAST_SPACE = re.compile(rf"(?<=[{SPACE}])(?=[{SPACE}][^{SPACE}])")
 
 
 def byte_characters() -> list[str]:
@@ -148,6 +157,37 @@ class WordEncoder:
         return ids, np.diff(before[offsets + np.concatenate([[0], np.cumsum(sizes)])])
 
 
+class RankEncoder:
+    """Encodes texts by ranks: of all neighbours, those whose union has the lowest id merge first."""
+
+    def __init__(self, definition: str, split_pattern: str):
+        tokens = _token_bytes(definition)
+        self.widths = np.fromiter(map(len, tokens), np.int64)
+        self.cut = split_pattern.endswith(LAST_SPACE_APART)
+        if self.cut:
+            split_pattern = split_pattern.removesuffix(LAST_SPACE_APART) + ALL_SPACE
+        ranks = {token: rank for rank, token in enumerate(tokens) if token}
+        self.ids_of = tiktoken.Encoding("ranks", pat_str=split_pattern, mergeable_ranks=ranks,
+                                        special_tokens={}).encode_ordinary
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number of ids of each text; none may be null."""
+        found, lengths = [np.empty(0, np.int32)], []
+        cut = pa.compute.and_(pa.compute.match_substring_regex(texts, f"[{SPACE}][{SPACE}]"), self.cut)
+        for text, is_cut in zip(texts.to_pylist(), cut.to_pylist(), strict=True):
+            parts = [np.array(self.ids_of(part), np.int32)
+                     for part in (LAST_SPACE.split(text) if is_cut else [text])]
+            found += parts
+            lengths.append(sum(map(len, parts)))
+        return np.concatenate(found), np.array(lengths, np.int64)
+
+
+@lru_cache(maxsize=2)
+def rank_encoder(definition: str, split_pattern: str) -> RankEncoder:
+    """The encoder of this worker process, kept from task to task."""
+    return RankEncoder(definition, split_pattern)
+
+
 @lru_cache(maxsize=2)
 def word_encoder(definition: str) -> WordEncoder:
     """The encoder of this worker process, kept from task to task."""
@@ -155,9 +195,10 @@ def word_encoder(definition: str) -> WordEncoder:
 
 
 def text_slices(frame: pa.RecordBatch, column: str, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of bounded text length, one row at least."""
-    sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(frame.column(column)), 0)
-                      .to_numpy(zero_copy_only=False))
+    """The batch in slices of bounded text length, or number of list elements, one row at least."""
+    values = frame.column(column)
+    length = pa.compute.list_value_length if pa.types.is_list(values.type) else pa.compute.binary_length
+    sizes = np.cumsum(pa.compute.fill_null(length(values), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < frame.num_rows:
         limit = size + (sizes[start - 1] if start else 0)
@@ -198,14 +239,16 @@ def _character_starts(texts: pa.StringArray, widths: np.ndarray, ends: np.ndarra
 
 
 def encode_texts(docs: DataFrame, definition: str, text: str = "text",
-                 doc_id: str = "doc_id", with_starts: bool = True) -> DataFrame:
+                 doc_id: str = "doc_id", with_starts: bool = True,
+                 split_pattern: str | None = None) -> DataFrame:
     """``doc_id``, token ``ids`` and, if wanted, the character offset ``starts`` of each token.
 
+    For a definition from ``tokenizer_from_ranks``, its ``split_pattern`` makes this much faster.
     A token that begins inside a character has the offset of that character. Null and
     empty texts have no tokens; repeated rows each get their row.
     """
     def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition)
+        encoder = rank_encoder(definition, split_pattern) if split_pattern else word_encoder(definition)
         for frame in frames:
             for part in text_slices(frame, "body"):
                 body = pa.compute.fill_null(part.column("body"), "")
@@ -224,6 +267,14 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text",
             .mapInArrow(batches, schema))
 
 
+def joined_tokens(ids: pa.ListArray, table: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes of each list of ids by the ``table`` of all tokens; null for a null list."""
+    ends = ids.offsets.to_numpy()
+    values = ids.values.slice(ends[0], ends[-1] - ends[0])  # those of a slice alone
+    tokens = pa.ListArray.from_arrays(pa.array(ends - ends[0]), table.take(values))
+    return pa.compute.if_else(ids.is_valid(), pa.compute.binary_join(tokens, b""), None)
+
+
 def decode_ids(tokens: DataFrame, definition: str, as_text: bool = True) -> DataFrame:
     """Adds ``decoded`` (bytes) and, if ``as_text``, ``text`` to a table with a column ``ids``.
 
@@ -234,16 +285,15 @@ def decode_ids(tokens: DataFrame, definition: str, as_text: bool = True) -> Data
     schema = tokens.drop("decoded", "text").schema
 
     def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _token_bytes(definition)
+        table = pa.array(_token_bytes(definition), pa.binary())
         for frame in frames:
-            decoded = [None if ids is None else b"".join(map(table.__getitem__, ids.tolist()))
-                       for ids in (i.values.to_numpy() if i.is_valid else None
-                                   for i in frame.column("ids"))]
-            found = frame.append_column("decoded", pa.array(decoded, pa.binary()))
-            if as_text:
-                texts = [None if d is None else d.decode("utf-8", "replace") for d in decoded]
-                found = found.append_column("text", pa.array(texts, pa.string()))
-            yield found
+            for part in text_slices(frame, "ids", IDS_AT_ONCE):
+                decoded = joined_tokens(part.column("ids"), table)
+                found = part.append_column("decoded", decoded)
+                if as_text:
+                    texts = [None if d is None else d.decode("utf-8", "replace") for d in decoded.to_pylist()]
+                    found = found.append_column("text", pa.array(texts, pa.string()))
+                yield found
 
     names = schema.names[:]
     schema.add("decoded", "binary")

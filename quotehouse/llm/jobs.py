@@ -65,7 +65,8 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of every document with digests of its ids and of the text they decode to."""
     definition = tokenizer_from_ranks(tokenizer_file("byte_bpe_50k.tiktoken"), SPLIT_PATTERN)
     docs = read_table(spark, tables_dir, "documents")
-    decoded = decode_ids(encode_texts(docs, definition, with_starts=False), definition, as_text=False)
+    tokens = encode_texts(docs, definition, with_starts=False, split_pattern=SPLIT_PATTERN)
+    decoded = decode_ids(tokens, definition, as_text=False)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"),
