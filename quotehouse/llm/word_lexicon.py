@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from quotehouse.llm.byte_bpe import byte_characters, text_slices, token_bytes
+from quotehouse.llm.byte_bpe import (IDS_AT_ONCE, byte_characters, joined_tokens, text_slices,
+                                     token_bytes)
 from quotehouse.llm.tables import stored, write_file
 from quotehouse.session import new_output_path
 
 #: Text bytes encoded at once in a task; each word that the lexicon lacks is merged once in them.
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 2 << 20
+#: Text bytes whose words are counted at once in a task.
+COUNTED_AT_ONCE = 8 << 20
 #: Words held as Python strings at once.
 WORDS_AT_ONCE = 1 << 17
 #: White space, letters and numbers up to U+02C1, the last character that ``WORDS`` knows.
@@ -169,7 +172,7 @@ def frequent_words(docs: DataFrame, share: float, text: str = "text") -> list[st
     """
     def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            for part in text_slices(frame, "body", BYTES_AT_ONCE):
+            for part in text_slices(frame, "body", COUNTED_AT_ONCE):
                 words = pc.split_pattern(part.column("body"), " ").flatten()
                 yield pa.RecordBatch.from_arrays(words.value_counts().flatten(), ["word", "n"])
 
@@ -261,11 +264,9 @@ def decode_to_text(tokens: DataFrame, definition: str) -> DataFrame:
     def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(token_bytes(definition), pa.binary())
         for frame in frames:
-            ids = frame.column("ids")
-            parts = pa.ListArray.from_arrays(ids.offsets, table.take(ids.values))
-            texts = [None if t is None else t.decode("utf-8", "replace")
-                     for t in pc.binary_join(parts, b"").to_pylist()]
-            known = pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
-            yield frame.append_column("text", known)
+            for part in text_slices(frame, "ids", IDS_AT_ONCE):
+                texts = [None if t is None else t.decode("utf-8", "replace")
+                         for t in joined_tokens(part.column("ids"), table).to_pylist()]
+                yield part.append_column("text", pa.array(texts, pa.string()))
 
     return rest.mapInArrow(batches, StructType([*rest.schema, StructField("text", StringType())]))

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from quotehouse.llm import collocations as phrases
 from quotehouse.llm import jobs
 from quotehouse.llm import word_lexicon as lexicon
-from quotehouse.llm.byte_bpe import tokenizer_from_file
+from quotehouse.llm.byte_bpe import text_slices, tokenizer_from_file
 from quotehouse.llm.periodic_runs import collapse_runs, runs_of
 
 #: Columns besides text and lang have names that the operators use themselves.
@@ -177,6 +177,20 @@ def test_ids_do_not_depend_on_the_lexicon(spark, share):
     assert [r.text for r in lexicon.decode_to_text(cut, definition).collect()] == [None, "", "�"]
 
 
+def test_decoding_holds_few_ids_at_once():
+    """The memory that decoding takes depends neither on the rows of a batch nor on their place in it."""
+    definition = tokenizer_from_file(jobs.tokenizer_file("byte_bpe_50k.json"))
+    table = pa.array(lexicon.token_bytes(definition), pa.binary())
+    ids = pa.array([[262] * 1000, None, [], *[[262] * 1000] * 3000], pa.list_(pa.int32()))
+    slices = [p.column("ids") for p in text_slices(pa.record_batch([ids], ["ids"]), "ids", 1 << 20)]
+    assert [len(s) for s in slices] == [1050, 1048, 905]
+    for part in slices:
+        before = pa.total_allocated_bytes()
+        found = lexicon.joined_tokens(part, table)
+        assert pa.total_allocated_bytes() - before < 6 << 20
+        assert found.to_pylist() == [None if i is None else b" the" * len(i) for i in part.to_pylist()]
+
+
 def test_round_trip_query(spark, tmp_path):
     docs = some_documents(spark)
     docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
