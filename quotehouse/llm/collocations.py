@@ -28,7 +28,7 @@ from quotehouse.llm.byte_bpe import text_slices
 from quotehouse.llm.tables import stored
 
 #: Text bytes whose phrases are counted in one filter, and those cut into words at once.
-CHUNK_BYTES, BYTES_AT_ONCE = 24 << 20, 2 << 20
+CHUNK_BYTES, BYTES_AT_ONCE = 8 << 20, 2 << 20
 #: Phrases in a range of merged filters, on average and at most.
 MERGED_AT_ONCE = 1 << 21
 #: Pieces end at these signs; a byte that no text has marks their place.
@@ -246,10 +246,10 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int) -> tuple[lis
     Columns: ``id``, ``lang``, ``phrase``, ``a`` (its count), ``heads`` and ``tails``: the counts of
     what stands before and after each cut.
     """
-    chunks = stored(chunks_of_words(docs), "word_chunks")
+    chunks = stored(chunks_of_words(docs), "word_chunks", large_rows=True)
     total = chunks.agg(F.sum(F.size("ids"))).first()[0] or 0
     ranges = 1 << max(0, ceil(log2(max(1, total) / MERGED_AT_ONCE)))
-    found = stored(count_words(chunks, ranges, min_count), "word_counts")
+    found = stored(count_words(chunks, ranges, min_count), "word_counts", large_rows=True)
     by_language = found.where("chunk IS NULL")
     sizes = by_language.groupBy("lang").agg(F.sum("n").alias("n"))
     none = F.expr("cast(array() as array<bigint>)")
@@ -259,11 +259,11 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int) -> tuple[lis
     found = found.where("chunk IS NOT NULL")
     phrases, bits = [known], None
     for _ in range(2, longest + 1):
-        chunks = stored(with_new_ids(chunks, found, bits), "phrase_chunks")
+        chunks = stored(with_new_ids(chunks, found, bits), "phrase_chunks", large_rows=True)
         bits = max(1, int(phrases[-1].agg(F.max("id")).first()[0] or 0).bit_length())
         if bits > 31:
             raise ValueError("too many frequent phrases for one integer a pair; raise min_count")
-        found = stored(count_pairs(chunks, bits, ranges, min_count), "phrase_counts")
+        found = stored(count_pairs(chunks, bits, ranges, min_count), "phrase_counts", large_rows=True)
         pairs = found.where("chunk IS NULL").select(F.explode(F.arrays_zip("pairs", "ids", "counts")).alias("p")).select(
             F.col("p.ids").alias("id"), F.col("p.counts").alias("a"), F.shiftright("p.pairs", bits).alias("left"),
             F.col("p.pairs").bitwiseAND(F.lit((1 << bits) - 1)).alias("right"))

@@ -10,7 +10,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotehouse.llm import collocations as phrases
@@ -18,6 +20,7 @@ from quotehouse.llm import jobs
 from quotehouse.llm import word_lexicon as lexicon
 from quotehouse.llm.byte_bpe import text_slices, tokenizer_from_file
 from quotehouse.llm.periodic_runs import collapse_runs, runs_of
+from quotehouse.llm.tables import stored
 
 #: Columns besides text and lang have names that the operators use themselves.
 DOCS = "doc_id long, text string, lang string, ids string, chunk string, runs string"
@@ -177,6 +180,17 @@ def test_ids_do_not_depend_on_the_lexicon(spark, share):
     assert [r.text for r in lexicon.decode_to_text(cut, definition).collect()] == [None, "", "�"]
 
 
+def test_large_rows_are_stored_a_few_at_once(spark):
+    values = F.expr("transform(sequence(1, 500000), i -> xxhash64(id, i))")
+    rows = spark.range(0, 12, 1, 1).select("id", values.alias("numbers"))
+    table = stored(rows, "large_rows", large_rows=True)
+    digest = F.xxhash64("id", "numbers")
+    assert sorted(table.select(digest).collect()) == sorted(rows.select(digest).collect())
+    file = pq.ParquetFile(table.inputFiles()[0].removeprefix("file://"))
+    groups = [file.metadata.row_group(g) for g in range(file.num_row_groups)]
+    assert max(g.total_byte_size for g in groups) < 32 << 20
+
+
 def test_decoding_holds_few_ids_at_once():
     """The memory that decoding takes depends neither on the rows of a batch nor on their place in it."""
     definition = tokenizer_from_file(jobs.tokenizer_file("byte_bpe_50k.json"))
