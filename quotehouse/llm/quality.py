@@ -11,17 +11,17 @@ being scored by a model that has not seen it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotehouse.llm.tables import as_row, packed_texts, passing_tables, stored, with_results
+from quotehouse.llm.tables import packed_texts, passing_tables, stored
 
 ORDER = 5
 #: Text bytes looked at once; bounds the memory that a very long text needs.
@@ -69,111 +69,118 @@ def batch_counts(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarra
         yield np.unique(np.concatenate(waiting), return_counts=True)
 
 
-def ngram_counts(texts: DataFrame) -> DataFrame:
-    """``gram`` and ``n`` over all rows of ``texts`` (one text column), summed in every task first."""
-    column = texts.columns[0]
-
-    def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[tuple[np.ndarray, np.ndarray]] = []
-        for frame in frames:
-            for found in batch_counts(t.as_buffer().to_pybytes() for t in frame.column(column) if t.is_valid):
-                parts.append(found)
-                if len(parts) == 16:
-                    parts = [_counted(parts)]
-                    if len(parts[0][0]) > BYTES_AT_ONCE:  # passed on, so that memory stays bounded
-                        yield pa.RecordBatch.from_arrays([*map(pa.array, parts.pop())], ["gram", "n"])
-        if parts:
-            yield pa.RecordBatch.from_arrays([*map(pa.array, _counted(parts))], ["gram", "n"])
-
-    return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _discount(counts: DataFrame) -> Column:
-    """Discount for ``n`` of 1, 2 and 3 or more, from how many n-grams have counts of 1 to 4."""
-    row = counts.agg(*[F.count_if(F.col("n") == c) for c in range(1, 5)]).first()
-    n = [max(1, found) for found in row]
-    y = n[0] / (n[0] + 2 * n[1])
-    # Never nothing, or a small corpus would leave no probability for what it lacks.
-    first, second, more = (min(max(0.1, k - (k + 1) * y * n[k] / n[k - 1]), k) for k in (1, 2, 3))
-    return F.when(F.col("n") == 1, first).when(F.col("n") == 2, second).otherwise(more)
+def _shard_ngrams(shard: tuple[pa.Scalar], texts: pa.Table, trusted: pa.Table) -> pa.Table:
+    """Distinct n-grams of the texts of a shard; ``n`` counts them in trusted texts alone."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    is_trusted = pc.is_in(texts["doc_id"], trusted["doc_id"])
+    parts = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for packed, weight in ((texts["packed"].filter(is_trusted), 1), (texts["packed"].filter(pc.invert(is_trusted)), 0)):
+        for grams, counts in batch_counts(unpack(p.as_buffer()) for p in packed):
+            parts.append((grams, counts * weight))
+            if len(parts) == 16:
+                parts = [_counted(parts)]
+    grams, counts = _counted(parts)
+    return pa.table({"shard": np.full(len(grams), shard[0].as_py(), np.int32), "gram": grams, "n": counts})
 
 
-def kneser_ney(counts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``gram`` and ``chance`` of its last byte after the others, for each ``gram`` of ``wanted``.
+def _discounted(counts: DataFrame, models: list[str]) -> dict[str, Column]:
+    """What each model takes from its counts of 1, 2 and 3 or more.
 
-    ``counts`` has ``gram`` and ``n``. The highest order uses the counts themselves, lower ones
-    the number of different bytes in front. What discounting takes away goes to the next lower
-    order, and at last to all 256 bytes alike.
+    It follows from how many n-grams have counts of 1 to 4.
+    """
+    row = counts.agg(*[F.count_if(F.col(m) == c) for m in models for c in range(1, 5)]).first()
+    taken = {}
+    for i, m in enumerate(models):
+        n = [max(1, found) for found in row[4 * i:4 * i + 4]]
+        y = n[0] / (n[0] + 2 * n[1])
+        # Never nothing, or a small corpus would leave no probability for what it lacks.
+        first, second, more = (min(max(0.1, k - (k + 1) * y * n[k] / n[k - 1]), k) for k in (1, 2, 3))
+        taken[m] = (F.when(F.col(m) == 0, 0.0).when(F.col(m) == 1, first).when(F.col(m) == 2, second)
+                    .otherwise(more))
+    return taken
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """For each ``gram`` of ``counts``, the chance of its last byte after the others.
+
+    Each other column of ``counts`` is a model, with 0 for n-grams that it lacks, and becomes a
+    column of chances. The highest order uses the counts themselves, lower ones the number of
+    different bytes in front. What discounting takes away goes to the next lower order, and at
+    last to all 256 bytes alike.
     """
-    levels = [(counts, wanted.select("gram").distinct())]
+    models = counts.columns[1:]
+    levels = [counts]
     for order in range(ORDER - 1, 0, -1):
         shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1)).alias("gram")
-        higher, asked = levels[-1]
-        levels.append((stored(higher.groupBy(shorter).agg(F.count("*").alias("n")), "ngram_counts"),
-                       asked.select(shorter).distinct()))
+        levels.append(stored(levels[-1].groupBy(shorter).agg(
+            *[F.count_if(F.col(m) > 0).alias(m) for m in models]), "ngram_counts"))
     chances = None
-    for order, (seen, asked) in enumerate(reversed(levels), 1):
-        taken = _discount(seen)
-        seen = seen.withColumn("taken", taken)
-        contexts = seen.groupBy(F.shiftright("gram", 8).alias("context")).agg(
-            F.sum("n").alias("total"), F.sum("taken").alias("left"))
-        rows = (asked.withColumn("context", F.shiftright("gram", 8))
-                .join(seen, "gram", "left").join(contexts, "context", "left"))
+    for order, seen in enumerate(reversed(levels), 1):
+        taken = _discounted(seen, models)
+        context = F.shiftright("gram", 8).alias("context")
+        contexts = seen.groupBy(context).agg(
+            *[F.sum(m).alias(f"{m}_total") for m in models], *[F.sum(taken[m]).alias(f"{m}_left") for m in models])
+        rows = seen.select("*", context).join(contexts, "context")
         if chances is None:
-            rows = rows.withColumn("lower", F.lit(1 / 256))
+            rows = rows.select("*", *[F.lit(1 / 256).alias(f"{m}_lower") for m in models])
         else:
-            rows = (rows.withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1)))
-                    .join(chances.select(F.col("gram").alias("shorter"), F.col("chance").alias("lower")),
-                          "shorter"))
-        own = F.coalesce(F.col("n") - F.col("taken"), F.lit(0.0))
-        chance = F.when(F.col("total").isNull(), F.col("lower")).otherwise(
-            (own + F.col("left") * F.col("lower")) / F.col("total"))
-        chances = stored(rows.select("gram", chance.alias("chance")), "ngram_chances")
+            shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1)).alias("shorter")
+            rows = rows.select("*", shorter).join(chances.select(
+                F.col("gram").alias("shorter"), *[F.col(m).alias(f"{m}_lower") for m in models]), "shorter")
+        chances = stored(rows.select("gram", *[F.coalesce(F.try_divide(
+            F.col(m) - taken[m] + F.col(f"{m}_left") * F.col(f"{m}_lower"), F.col(f"{m}_total")),
+            F.col(f"{m}_lower")).alias(m) for m in models]), "ngram_chances")
     return chances
 
 
 def _perplexities(texts: pa.Table, chances: pa.Table) -> pa.Table:
-    """The texts of a shard with ``perplexity`` instead of ``packed``."""
+    """The texts of a shard with ``perplexity`` and ``unseen`` instead of ``packed``."""
     unpack = zstandard.ZstdDecompressor().decompress
     grams = pd.Index(chances["gram"].to_numpy())
-    surprise = -np.log(chances["chance"].to_numpy())
+    surprises = [-np.log(chances[c].to_numpy()) for c in ("chance", "unseen")]
     found = []
     for packed in texts["packed"]:
         data = unpack(packed.as_buffer())
-        total = sum(float(surprise[grams.get_indexer(part)].sum()) for part in ngrams(data))
-        found.append(float(np.exp(total / len(data))) if data else None)
-    return texts.drop_columns(["shard", "packed"]).append_column("perplexity", pa.array(found, pa.float64()))
-
-
-def _summed(counts: list[DataFrame]) -> DataFrame:
-    """One table of counts from several."""
-    return stored(reduce(DataFrame.union, counts).groupBy("gram").agg(F.sum("n").alias("n")), "ngram_counts")
-
-
-def perplexities(texts: DataFrame, counts: DataFrame, own: DataFrame | None = None) -> DataFrame:
-    """``texts`` (``doc_key``, ``body`` and others) with ``perplexity`` under the model instead of ``body``.
-
-    ``own`` has the n-grams of the texts, where they are known already.
+        totals = np.zeros(2)
+        for part in ngrams(data):
+            places = grams.get_indexer(part)
+            totals += [s[places].sum() for s in surprises]
+        found.append(np.exp(totals / len(data)).tolist() if data else (None, None))
+    texts = texts.drop_columns(["shard", "packed"])
+    for i, name in enumerate(("perplexity", "unseen")):
+        texts = texts.append_column(name, pa.array([f[i] for f in found], pa.float64()))
+    return texts
+
+
+def perplexities(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``texts`` (``doc_id``, ``doc_key``, ``body`` and others) with perplexities instead of ``body``.
+
+    ``perplexity`` is that under the model of all texts with an id in ``trusted`` (``doc_id``, without
+    nulls), ``unseen`` that under the model without the part of them that the text would be in.
     """
-    chances = kneser_ney(counts, own or stored(ngram_counts(texts.select("body")), "all_ngrams"))
     size = texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    shards = F.pmod("doc_key", F.lit(max(1, ceil(size / SHARD_BYTES)))).alias("shard")
+    # All texts of a shard are in the same part. The ids of trusted ones go to the shards that may have them:
+    # texts are many times larger, and move only to their shard.
+    spread = max(1, ceil(size / SHARD_BYTES / FOLDS))
+    by_id = F.pmod(F.xxhash64("doc_id"), F.lit(spread)) * FOLDS
+    shard = (F.when(F.col("doc_id").isNull(), F.pmod("doc_key", F.lit(spread)) * FOLDS).otherwise(by_id)
+             + F.pmod(F.xxhash64("body"), F.lit(FOLDS))).cast("int")
     body = F.coalesce("body", F.lit("")).cast("binary")
-    dealt = packed_texts(texts.withColumn("body", body)).select("*", shards).repartition("shard")
-
-    def distinct(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
-        for frame in frames:
-            numbers = frame.column("shard").to_numpy()
-            for shard in np.unique(numbers):
-                packed = frame.column("packed").filter(pa.array(numbers == shard))
-                for grams, _ in batch_counts(unpack(p.as_buffer()) for p in packed):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(grams), shard)), pa.array(grams)], ["shard", "gram"])
-
-    # The shuffle of the texts serves both sides.
-    looked_up = dealt.mapInArrow(distinct, "shard long, gram long").distinct().join(chances, "gram")
-    schema = texts.drop("body").schema.add("perplexity", "double")
+    dealt = packed_texts(texts.select(*[c for c in texts.columns if c != "body"], shard.alias("shard"),
+                                      body.alias("body")))
+    ids = (trusted.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))).alias("fold"))
+           .select("doc_id", (by_id + F.col("fold")).cast("int").alias("shard")))
+    grams = stored(
+        dealt.select("shard", "doc_id", "packed").groupBy("shard").cogroup(ids.groupBy("shard"))
+        .applyInArrow(_shard_ngrams, "shard int, gram long, n long").groupBy("gram")
+        .agg(F.collect_list("shard").alias("shards"), F.sum("n").alias("chance"),
+             *[F.sum(F.when(F.col("shard") % FOLDS != k, F.col("n")).otherwise(0)).alias(f"without_{k}")
+               for k in range(FOLDS)]), "ngrams")
+    looked_up = (grams.select("gram", "shards").join(kneser_ney(grams.drop("shards")), "gram")
+                 .select("*", F.explode("shards").alias("shard"))
+                 .select("shard", "gram", "chance", F.get(F.array(*[f"without_{k}" for k in range(FOLDS)]),
+                                                          F.col("shard") % FOLDS).alias("unseen")))
+    schema = texts.drop("body").schema.add("perplexity", "double").add("unseen", "double")
     return dealt.groupBy("shard").cogroup(looked_up.groupBy("shard")).applyInArrow(_perplexities, schema)
 
 
@@ -190,29 +197,25 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     * Without any trusted document every text is as probable as any, and all are good.
     * Input columns of these names are replaced, all others kept, and so is every row.
     """
-    trusted = trusted_ids.select(trusted_ids[0].alias("doc_id")).dropna().distinct()
+    id_type = docs.schema[doc_id].dataType
+    trusted = trusted_ids.select(trusted_ids[0].cast(id_type).alias("doc_id")).dropna().distinct()
     key = F.xxhash64(docs[doc_id], docs[text])
     texts = docs.select(docs[doc_id].alias("doc_id"), docs[lang].alias("lang"), key.alias("doc_key"),
                         docs[text].alias("body"))
-    known = texts.join(trusted, "doc_id", "left_semi")
-    folds = [known.where(F.pmod(F.xxhash64("body"), F.lit(FOLDS)) == k) for k in range(FOLDS)]
-    counts = [stored(ngram_counts(fold.select("body")), "ngram_counts") for fold in folds]
     with passing_tables():
-        scores = stored(perplexities(texts, _summed(counts)), "perplexities", keep=True)
-    parts = []
-    for k, fold in enumerate(folds):
-        with passing_tables():
-            unseen = perplexities(fold, _summed(counts[:k] + counts[k + 1:]), counts[k])
-            parts.append(stored(unseen.select("lang", "perplexity"), "unseen_perplexities", keep=True))
-    unseen = reduce(DataFrame.union, parts)
+        scores = stored(perplexities(texts, trusted), "perplexities", keep=True)
+    unseen = scores.join(trusted, "doc_id", "left_semi").select("lang", F.col("unseen").alias("perplexity"))
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall = unseen.agg(limit).first()[0]
     limits = stored(unseen.where("lang IS NOT NULL").groupBy(F.col("lang").alias("known_lang"))
                     .agg(limit.alias("limit")), "limits")
     by_key = scores.groupBy("doc_key").agg(F.max("perplexity").alias("perplexity"))
-    judged = (as_row(docs, doc_key=key, lang=docs[lang]).join(by_key, "doc_key")
-              .join(limits, F.col("lang") == F.col("known_lang"), "left")
+    # Columns stay apart, so that texts are not shuffled for a caller who does not select them.
+    rows = docs.select(*[docs[c].alias(f"column_{i}") for i, c in enumerate(docs.columns)],
+                       key.alias("doc_key"), docs[lang].alias("own_lang"))
+    judged = (rows.join(by_key, "doc_key").join(limits, F.col("own_lang") == F.col("known_lang"), "left")
               .withColumn("limit", F.coalesce("limit", F.lit(float("inf") if overall is None else overall))))
-    return with_results(judged, docs.columns, {
-        "perplexity": F.col("perplexity"), "limit": F.col("limit"),
-        "good": F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False))})
+    results = {"perplexity": F.col("perplexity"), "limit": F.col("limit"),
+               "good": F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False))}
+    return judged.select(*[results.get(c, F.col(f"column_{i}")).alias(c) for i, c in enumerate(docs.columns)],
+                         *[value.alias(c) for c, value in results.items() if c not in docs.columns])
