schema_change_log: list added columns in one pass over stored rows

Symptom: after writing the raw table, the log joined all typed rows with their pulls a second time and read every JSON body three times, once each for plain values, lists and objects.
Evidence: the plan had three scans, three joins and three JSON parses for the log; on 454,842 market rows its stage read 1,501,839 shuffled rows and took 19 s of task time.
Fix: the log reads the rows that the raw table step has already stored, and one pass finds plain values, lists and the members of objects.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1491 -> 1053 s, shuffle 5.24 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.30 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 8091 -> 4751 s, shuffle 32.81 -> 24.32 GB, spill 0.00 -> 0.00 GB, read 20.84 -> 20.21 GB, longest task 73 -> 52 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 1599 -> 1012 s, shuffle 5.24 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.30 GB, longest task 46 -> 36 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -73,21 +73,21 @@ def schema_change_log(loadable_rows: DataFrame) -> DataFrame:
     kv = (loadable_rows.select(place, F.explode(extra).alias("field", "value"))
           .withColumn("_t", F.schema_of_variant("value"))
           .where(F.col("_t") != "VOID"))
-    scalars = kv.where(~F.col("_t").startswith("OBJECT") & ~F.col("_t").startswith("ARRAY")).select(
-        "place", F.lit("coins_markets").alias("table_name"),
-        F.col("field").alias("column_name"), _json_type(F.col("_t")).alias("data_type"))
-    lists = kv.where(F.col("_t").startswith("ARRAY")).select(
-        "place", F.concat(F.lit("coins_markets__"), "field").alias("table_name"),
-        F.lit("value").alias("column_name"), _element_type(F.col("_t")).alias("data_type"))
-    inner = (kv.where(F.col("_t").startswith("OBJECT"))
-             .select("place", "field",
-                     F.explode(F.from_json(F.to_json("value"), "map<string,variant>")).alias("key", "v"))
-             .withColumn("_it", F.schema_of_variant("v")).where(F.col("_it") != "VOID"))
-    objects = inner.select(
-        "place", F.lit("coins_markets").alias("table_name"),
-        F.concat_ws("__", "field", "key").alias("column_name"),
-        F.coalesce(_json_type(F.col("_it")), F.lit("string")).alias("data_type"))
-    found = scalars.unionByName(lists).unionByName(objects).where(F.col("data_type").isNotNull())
+    # An object stands for its members, any other value for itself, so one pass finds all columns.
+    is_object, is_list = F.col("_t").startswith("OBJECT"), F.col("_t").startswith("ARRAY")
+    members = F.when(is_object, F.from_json(F.to_json("value"), "map<string,variant>")).otherwise(
+        F.create_map("field", "value"))
+    found = (kv.select("place", "field", "_t", F.explode(members).alias("key", "v"))
+             .withColumn("_it", F.schema_of_variant("v")).where(F.col("_it") != "VOID")
+             .select("place",
+                     F.when(is_list, F.concat(F.lit("coins_markets__"), "field"))
+                     .otherwise("coins_markets").alias("table_name"),
+                     F.when(is_list, "value").when(is_object, F.concat_ws("__", "field", "key"))
+                     .otherwise(F.col("field")).alias("column_name"),
+                     F.when(is_list, _element_type(F.col("_t")))
+                     .when(is_object, F.coalesce(_json_type(F.col("_it")), F.lit("string")))
+                     .otherwise(_json_type(F.col("_t"))).alias("data_type"))
+             .where(F.col("data_type").isNotNull()))
     first = found.groupBy("table_name", "column_name").agg(
         F.min(F.struct("place", "data_type")).alias("_f"))
     return first.select("table_name", "column_name", F.col("_f.data_type").alias("data_type"),

@@ -244,7 +244,7 @@ def schema_change_log(spark, root, folder: str | None = None):
     ensure_checkpoint_dir(spark)
     wh = _wh(spark, root)
     raw_table.build_raw_table(spark, wh, folder or new_output_path(spark, "raw_table"))
-    return quality.schema_change_log(loadable_market_rows(wh))
+    return quality.schema_change_log(raw_table.rows_with_added_values(wh))
 
 
 def evolve_child_tables(spark, root, folder: str | None = None):

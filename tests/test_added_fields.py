@@ -157,6 +157,22 @@ def test_log_and_child_table_beside_the_evolved_tables(spark, scratch):
     assert [(r["id"], r["idx"], r["value"]) for r in joined] == [("a", 0, "x"), ("a", 1, None)]
 
 
+def test_log_takes_one_pass_over_the_stored_rows(spark, scratch):
+    """Made-up objects: a repeated id, nulls, empty and mixed lists, and fields that change their kind."""
+    landed(spark, f"{scratch}/in", [
+        [{"id": "a", "none": None, "empty": [], "mixed": [1, "a"], "parts": {"x": None, "y": [1], "w": 1.5}},
+         {"id": "a"}, {"id": "a", "mixed": True, "nothing": {}}],
+        [{"id": "b", "empty": ["s"], "mixed": {"z": 2}, "parts": {"x": 1, "w": "later"}}]])
+    log = jobs.schema_change_log(spark, f"{scratch}/in", f"{scratch}/raw")
+    assert sorted(map(tuple, log.collect())) == [
+        ("coins_markets", "mixed", "boolean", 0), ("coins_markets", "mixed__z", "double", 1),
+        ("coins_markets", "parts__w", "double", 0), ("coins_markets", "parts__x", "double", 1),
+        ("coins_markets", "parts__y", "string", 0), ("coins_markets__empty", "value", "string", 0),
+        ("coins_markets__mixed", "value", "string", 0)]
+    plan = log._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Join" not in plan and "Union" not in plan
+
+
 def test_report_equals_whole_tables_on_new_days(spark, sf0001):
     got = jobs.desk_report(spark, sf0001)
     mark = high_water_mark(Warehouse(spark, sf0001).market_daily)
