op5_nearest_vectors: score and sort only vectors that can be among the best

Symptom: finding the nearest vectors took almost all of its CPU in Python, in the comparison of one block of queries with one block of vectors.
Evidence: on 51,282 vectors of 64 numbers the one-bit codes left about 4,700 of 7,300 vectors for each query; summing their products row by row and sorting them all took most of that time.
Fix: a matrix product of the vectors that the codes left first drops those behind by more than rounding explains; only the others are scored as before and sorted, so scores and ties stay the same. The rotation is made once for a block.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 246 -> 158 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9134 -> 3885 s, shuffle 8.59 -> 8.59 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 89 -> 46 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 0.6 GB of input CPU 221 -> 170 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -76,6 +76,21 @@ def _matrix(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
+def possibly_best(vectors: np.ndarray, near: np.ndarray, query: np.ndarray, k: int,
+                  longest: float) -> np.ndarray:
+    """The places in ``near`` whose vectors may have one of the ``k`` highest scores, ties included.
+
+    A matrix product is quick, but its last digits depend on a vector's place, which would break
+    ties at random. It therefore only leaves out vectors that are behind by more than rounding
+    explains. ``longest`` is the greatest norm of the vectors.
+    """
+    if len(near) <= k:
+        return near
+    quick = vectors.take(near, axis=0) @ query
+    rounding = 2 * len(query) * np.finfo(np.float64).eps * longest * np.linalg.norm(query)
+    return near[~(quick < np.partition(quick, -k)[-k] - rounding)]
+
+
 def best_in_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
     """The ``k`` best vectors of a block for each query, by exact inner product."""
     if not queries.num_rows or not block.num_rows:
@@ -89,10 +104,11 @@ def best_in_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
     scale = norm / aligned / np.sqrt(dimension)
     spread = (BOUND * norm * np.sqrt(np.maximum(0, 1 - aligned**2)) / aligned
               / np.sqrt(max(dimension - 1, 1)))
+    turn, longest = rotation(dimension), norm.max()
     found = []
     for start in range(0, len(asked), 256):
         part = asked[start:start + 256]
-        estimates = (part @ rotation(dimension)).astype(np.float32) @ signs.T * scale
+        estimates = (part @ turn).astype(np.float32) @ signs.T * scale
         for query, own, guess in zip(part, asked_ids[start:start + 256], estimates, strict=True):
             guess[ids == own] = -np.inf
             highest = guess + spread * np.linalg.norm(query)
@@ -103,6 +119,7 @@ def best_in_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
             least = exact[-k] if len(exact) >= k else -np.inf
             near = np.flatnonzero((highest >= least - 1e-9 * abs(least)) & (ids != own)) \
                 if np.isfinite(least) else np.flatnonzero(ids != own)
+            near = possibly_best(vectors, near, query, k, longest)
             scores = (vectors[near] * query).sum(axis=1)
             top = np.lexsort((ids[near], -scores))[:k]
             found.append((np.full(len(top), own), ids[near][top], scores[top]))
