@@ -12,7 +12,7 @@ from quotehouse.operators.fact import high_water_mark
 from quotehouse.operators.history import integrity_problems
 from quotehouse.plans import jobs
 from quotehouse.plans.landing import LANDED_DETAILS_SQL, LANDED_PAGES_SQL, land_crawls, land_details
-from quotehouse.plans.raw_table import build_raw_table, child_table_path
+from quotehouse.plans.raw_table import body_texts, build_raw_table, child_table_path
 from quotehouse.sources.tables import Warehouse
 
 from compare import assert_same, duck_rows
@@ -54,6 +54,20 @@ def test_types_freeze_with_the_first_accepted_pull(spark, scratch):
     assert {(r["pull_id"], r["idx"], r["value"]) for r in tags} == {(1, 0, "x"), (1, 1, None)}
 
 
+def test_texts_of_a_body_are_each_read_once(spark):
+    # Made-up bodies; the second has a list for an image, the third names that repeat inside a date.
+    day = "2024-01-02T00:00:00Z"
+    bodies = [f'{{"image": "i", "ath_date": "{day}", "atl_date": "yesterday"}}',
+              f'{{"image": ["i"], "ath_date": 20240102, "atl_date": "{day}"}}',
+              f'{{"ath_date": {{"q": {{"a": 1, "a": 2}}, "r": 3}}, "image": "k", "atl_date": "{day}"}}',
+              '{"image": null}', "{}", "", None]
+    rows = body_texts(spark.createDataFrame([*enumerate(bodies * 2)], "position int, body string"))
+    found = [(r["image"], r["ath_date"] is not None, r["atl_date"] is not None)
+             for r in rows.orderBy("position").collect()]
+    assert found == 2 * [("i", True, False), (None, False, True), ("k", False, True), *[(None, False, False)] * 4]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 3
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_raw_table_keeps_the_rows_of_the_merge(spark, request, folder):
     root = request.getfixturevalue(folder)
